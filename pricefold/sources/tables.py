@@ -30,10 +30,19 @@ class WriteResult:
 class ParquetTables:
     """Named Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, T.StructType],
+        attached: dict[str, str] | None = None,
+    ):
+        """``attached`` maps a table to an existing Parquet path that serves as
+        its first version, read in place and never written."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self.attached = dict(attached or {})
         self.fs = FileSystem(spark, self.root)
 
     # -- layout -----------------------------------------------------------
@@ -49,23 +58,29 @@ class ParquetTables:
                 out.append((int(parts[1]), parts[0], parts[2], name))
         return sorted(out)
 
-    def live_folders(self, table: str) -> list[str]:
-        versions = self._versions(table)
-        start = 0
+    def live_folders(self, table: str, exclude_tag: str | None = None) -> list[str]:
+        """Paths that make up the table: the newest base and the deltas after it.
+        ``exclude_tag`` leaves out one run's writes, giving the table as it
+        stood before that run."""
+        versions = [v for v in self._versions(table) if v[2] != exclude_tag]
+        start, has_base = 0, False
         for i, (_, kind, _, _) in enumerate(versions):
             if kind == "base":
-                start = i
-        return [f"{self._dir(table)}/{name}" for _, _, _, name in versions[start:]]
+                start, has_base = i, True
+        paths = [f"{self._dir(table)}/{name}" for _, _, _, name in versions[start:]]
+        if not has_base and table in self.attached:
+            paths.insert(0, self.attached[table])
+        return paths
 
     def committed_tags(self, table: str) -> set[str]:
         return {tag for _, _, tag, _ in self._versions(table)}
 
     # -- reads ------------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, exclude_tag: str | None = None) -> DataFrame:
         """The table as of now. The file list is fixed when this is called, so
         the DataFrame is a frozen copy that later appends do not change."""
         schema = self.schemas[table]
-        folders = self.live_folders(table)
+        folders = self.live_folders(table, exclude_tag)
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
