@@ -58,11 +58,15 @@ class ParquetTables:
                 out.append((int(parts[1]), parts[0], parts[2], name))
         return sorted(out)
 
-    def live_folders(self, table: str, exclude_tag: str | None = None) -> list[str]:
+    def live_folders(self, table: str, exclude_tag: str | None = None, exclude_prefix: str | None = None) -> list[str]:
         """Paths that make up the table: the newest base and the deltas after it.
         ``exclude_tag`` leaves out one run's writes, giving the table as it
-        stood before that run."""
-        versions = [v for v in self._versions(table) if v[2] != exclude_tag]
+        stood before that run; ``exclude_prefix`` leaves out every run whose
+        tag starts with it."""
+        versions = [
+            v for v in self._versions(table)
+            if v[2] != exclude_tag and not (exclude_prefix and v[2].startswith(exclude_prefix))
+        ]
         start, has_base = 0, False
         for i, (_, kind, _, _) in enumerate(versions):
             if kind == "base":
@@ -76,11 +80,11 @@ class ParquetTables:
         return {tag for _, _, tag, _ in self._versions(table)}
 
     # -- reads ------------------------------------------------------------
-    def read(self, table: str, exclude_tag: str | None = None) -> DataFrame:
+    def read(self, table: str, exclude_tag: str | None = None, exclude_prefix: str | None = None) -> DataFrame:
         """The table as of now. The file list is fixed when this is called, so
         the DataFrame is a frozen copy that later appends do not change."""
         schema = self.schemas[table]
-        folders = self.live_folders(table, exclude_tag)
+        folders = self.live_folders(table, exclude_tag, exclude_prefix)
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)

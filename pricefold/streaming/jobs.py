@@ -1,7 +1,9 @@
 """Streaming jobs over landed line files."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricefold.operators import deltas, feeds
@@ -36,11 +38,23 @@ def _start(df_writer, checkpoint: str) -> StreamingQuery:
 # -- prices -----------------------------------------------------------------------
 
 
-def snapshot_new_prices(rows: DataFrame, prices_before: DataFrame) -> DataFrame:
-    """Rows new against the table and against rows of earlier snapshots in the
-    same batch: for a key without NULLs only the earliest snapshot's rows are
-    kept (all of its repeats); a row with a NULL key part matches nothing."""
+STREAM_TAG = "stream-"
+STREAM_KEYS = "stream_price_keys"
+STREAM_KEYS_SCHEMA = T.StructType(
+    [T.StructField(c, T.TimestampNTZType() if c == "price_update_date" else T.StringType()) for c in PRICE_KEY]
+    + [T.StructField("snapshot", T.StringType())]
+)
+
+
+def snapshot_new_prices(rows: DataFrame, prices_before: DataFrame, streamed_keys: DataFrame) -> DataFrame:
+    """Rows whose key is neither in the table as it stood before the stream nor
+    among keys the stream appended for an earlier snapshot. Within the batch,
+    a key without NULLs keeps only its earliest snapshot's rows (all repeats);
+    a row with a NULL key part matches nothing and is always kept."""
     candidates = rows.join(prices_before.select(*PRICE_KEY), PRICE_KEY, "left_anti")
+    earlier = streamed_keys.select(*PRICE_KEY, F.col("snapshot").alias("_s")).alias("k")
+    cond = [candidates[c] == earlier[c] for c in PRICE_KEY] + [earlier["_s"] < candidates["snapshot"]]
+    candidates = candidates.join(earlier, cond, "left_anti")
     complete = F.lit(True)
     for c in PRICE_KEY:
         complete = complete & F.col(c).isNotNull()
@@ -50,16 +64,25 @@ def snapshot_new_prices(rows: DataFrame, prices_before: DataFrame) -> DataFrame:
 
 def import_prices_stream(lines: DataFrame, tables: ParquetTables, checkpoint: str) -> StreamingQuery:
     """Append each micro-batch's new price rows, and placeholder products for
-    its new codes, to the target tables."""
+    its new codes, to the target tables. The keys the stream appended, with
+    their snapshot, are kept as state so that a snapshot split over several
+    batches keeps all repeats of its new keys."""
+    tables.schemas.setdefault(STREAM_KEYS, STREAM_KEYS_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
+        tag = f"{STREAM_TAG}{batch_id}"
         rows = deltas.with_item_code(feeds.strict_price_rows(batch))
         items_before = tables.read("product_dim", exclude_tag=tag)
-        prices_before = tables.read("price_facts", exclude_tag=tag)
+        prices_before = tables.read("price_facts", exclude_prefix=STREAM_TAG)
+        streamed = tables.read(STREAM_KEYS, exclude_tag=tag)
         tables.append("product_dim", deltas.placeholder_items(deltas.new_item_codes(rows, items_before)), tag)
-        added = snapshot_new_prices(rows.select("snapshot", *PRICE_COLUMNS), prices_before).select(*PRICE_COLUMNS)
-        tables.append("price_facts", added, tag)
+        added = snapshot_new_prices(rows.select("snapshot", *PRICE_COLUMNS), prices_before, streamed)
+        added = added.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tables.append("price_facts", added.select(*PRICE_COLUMNS), tag)
+            tables.append(STREAM_KEYS, added.select(*PRICE_KEY, "snapshot"), tag)
+        finally:
+            added.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -84,21 +107,26 @@ def streamed_history(spark: SparkSession, history_path: str) -> DataFrame:
 
 def new_item_alerts_stream(lines: DataFrame, items: DataFrame, alerts: ParquetTables, checkpoint: str) -> StreamingQuery:
     """One alert per code absent from ``items``: its first snapshot, the smallest
-    line id there and that row's chain. Alerts already raised are the state
-    that keeps a code from alerting twice, whatever the batch boundaries."""
+    line id there and that row's chain. The alert table is the state: each
+    batch merges its codes' earliest rows into it by code, so a code has one
+    alert whatever the batch boundaries."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id}"
-        rows = deltas.with_item_code(feeds.strict_price_rows(batch))
-        first = (
-            rows.groupBy("item_code")
-            .agg(F.min(F.struct("snapshot", "line_id", "chain_id")).alias("_f"))
+        rows = deltas.with_item_code(feeds.strict_price_rows(batch)).join(items.select("item_code"), "item_code", "left_anti")
+        fresh = rows.select("item_code", F.struct("snapshot", "line_id", "chain_id").alias("_f"))
+        raised = alerts.read("alerts", exclude_tag=tag).select(
+            "item_code", F.struct(F.col("first_snapshot").alias("snapshot"), F.col("first_line_id").alias("line_id"),
+                                  "chain_id").alias("_f")
+        )
+        merged = (
+            raised.unionByName(fresh)
+            .groupBy("item_code")
+            .agg(F.min("_f").alias("_f"))
             .select("item_code", F.col("_f.snapshot").alias("first_snapshot"),
                     F.col("_f.line_id").alias("first_line_id"), F.col("_f.chain_id").alias("chain_id"))
         )
-        raised = alerts.read("alerts", exclude_tag=tag).select("item_code")
-        fresh = first.join(items.select("item_code"), "item_code", "left_anti").join(raised, "item_code", "left_anti")
-        alerts.append("alerts", fresh, tag)
+        alerts.replace("alerts", merged, tag)
 
     return _start(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
