@@ -41,7 +41,7 @@ class ParquetTables:
         its first version, read in place and never written."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas = schemas
+        self.schemas = dict(schemas)
         self.attached = dict(attached or {})
         self.fs = FileSystem(spark, self.root)
 
