@@ -36,13 +36,24 @@ def has_shape(line: Column, n_fields: int) -> Column:
     return line.rlike(shape_pattern(n_fields))
 
 
-def quoted_fields(line: Column) -> Column:
-    """Array of the line's fields with quotes resolved; an empty field is NULL.
+def raw_fields(line: Column) -> Column:
+    """The line's well-formed fields, quotes still in place, in one regex pass.
 
-    Only meaningful for lines that pass :func:`has_shape`. Each match consumes
-    its leading separator, so empty fields never produce empty matches.
+    Each match consumes its leading separator, so empty fields never produce
+    empty matches. A malformed stretch of the line matches nothing, so the
+    fields tile the whole line exactly when the line is well-formed.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(r"\|(" + FIELD_PATTERN + r")(?=\||$)"), 1)
+    return F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(r"\|(" + FIELD_PATTERN + r")(?=\||$)"), 1)
+
+
+def tiles_line(raw: Column, line: Column, n_fields: int) -> Column:
+    """True when ``raw`` (from :func:`raw_fields`) is exactly ``n_fields``
+    well-formed fields making up the whole line; equivalent to :func:`has_shape`."""
+    return (F.size(raw) == n_fields) & (F.array_join(raw, "|") == line)
+
+
+def unquoted(raw: Column) -> Column:
+    """Fields with quotes resolved; an empty field is NULL."""
 
     def unquote(field: Column) -> Column:
         inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
@@ -51,6 +62,12 @@ def quoted_fields(line: Column) -> Column:
     return F.transform(raw, lambda x: F.nullif(unquote(x), F.lit("")))
 
 
+def quoted_fields(line: Column) -> Column:
+    """Array of the line's fields with quotes resolved; an empty field is NULL.
+    Only meaningful for lines that pass :func:`has_shape`."""
+    return unquoted(raw_fields(line))
+
+
 def plain_fields(line: Column) -> Column:
     """Array of fields split on every '|', quotes meaning nothing."""
     return F.split(line, r"\|", -1)

@@ -36,31 +36,44 @@ def store_file_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_store_file(F.col("file_name")))
 
 
+def with_fields(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Lines with ``_shaped`` (exactly ``n_fields`` well-formed fields) and
+    ``_f`` (the unquoted fields of a shaped line).
+
+    The regex runs once per line: a one-element explode is a barrier the
+    optimizer does not inline through, so later filters and projections on
+    the fields reuse its result instead of scanning the line again.
+    """
+    raw = fields.raw_fields(F.col("line"))
+    return (
+        lines.select(*lines.columns, F.explode(F.array(raw)).alias("_raw"))
+        .withColumn("_shaped", fields.tiles_line(F.col("_raw"), F.col("line"), n_fields))
+        .withColumn("_f", F.when(F.col("_shaped"), fields.unquoted(F.col("_raw"))))
+        .drop("_raw")
+    )
+
+
 def _judged_price_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Price-file lines with their fields and a verdict; blank lines only on request.
 
     ``reason`` is NULL for a valid (or blank) line. The verdict uses the whole
     line, so a projection of a few columns keeps exactly the same rows.
     """
-    f = fields.quoted_fields(F.col("line"))
     price = F.get(F.col("_f"), PRICE_FIELDS.index("item_price"))
     qty = F.get(F.col("_f"), PRICE_FIELDS.index("qty"))
     when_ = F.get(F.col("_f"), PRICE_FIELDS.index(PRICE_TIME_FIELD))
     bad_number = (price.isNotNull() & ~fields.is_decimal(price)) | (qty.isNotNull() & ~fields.is_decimal(qty))
     bad_time = when_.isNotNull() & fields.timestamp_or_null(when_).isNull()
-    shaped = fields.has_shape(F.col("line"), len(PRICE_FIELDS))
     routed = price_file_lines(lines)
     if not keep_blank:
         routed = routed.where(F.col("line") != "")
-    return (
-        routed.withColumn("_shaped", shaped | (F.col("line") == ""))
-        .withColumn("_f", F.when(F.col("_shaped"), f))
-        .withColumn(
-            "reason",
-            F.when(~F.col("_shaped"), REASON_FIELD_COUNT)
-            .when(bad_number, REASON_BAD_NUMBER)
-            .when(bad_time, REASON_BAD_TIMESTAMP),
-        )
+    blank = F.col("line") == ""
+    return with_fields(routed, len(PRICE_FIELDS)).withColumn(
+        "reason",
+        F.when(blank, None)
+        .when(~F.col("_shaped"), REASON_FIELD_COUNT)
+        .when(bad_number, REASON_BAD_NUMBER)
+        .when(bad_time, REASON_BAD_TIMESTAMP),
     )
 
 
@@ -94,11 +107,9 @@ def malformed_price_lines(lines: DataFrame) -> DataFrame:
 
 def strict_store_rows(lines: DataFrame) -> DataFrame:
     """Valid store rows (exactly 7 well-formed fields) of every store file."""
-    f = fields.quoted_fields(F.col("line"))
     return (
-        store_file_lines(lines)
-        .where((F.col("line") != "") & fields.has_shape(F.col("line"), len(STORE_FIELDS)))
-        .withColumn("_f", f)
+        with_fields(store_file_lines(lines).where(F.col("line") != ""), len(STORE_FIELDS))
+        .where(F.col("_shaped"))
         .select("line_id", "snapshot", "file_name", *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(STORE_FIELDS)])
     )
 
