@@ -2,27 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricefold.sources.lines import read_lines_table
+from pricefold.sources.lines import read_lines_table, spread
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Spread lines over the session's cores when the scan yields fewer splits.
-
-    Parsing is the CPU-heavy step and runs per task, so a lines table that
-    arrives as one large row group would otherwise parse on one core. A
-    large table already scans as many splits and is left as it is, without
-    a shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, "line_id")
-
-
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark, read_lines_table(spark, f"{data_dir}/price_lines.parquet"))
 

@@ -21,6 +21,20 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
+def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Spread lines over the session's cores when the scan yields fewer splits.
+
+    Parsing is the CPU-heavy step and runs per task, so lines that arrive as
+    one large row group (or one small micro-batch file) would otherwise parse
+    on one core. Lines that already scan as many splits are left as they
+    are, without a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "line_id")
+
+
 def read_landing_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``<root>/*/output/`` as lines, header lines dropped.
 

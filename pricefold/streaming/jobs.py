@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricefold.operators import deltas, feeds
 from pricefold.schemas import HISTORY_COLUMNS, LINES_SCHEMA, PRICE_COLUMNS, PRICE_KEY
 from pricefold.sources.history import HistoryTable
+from pricefold.sources.lines import spread
 from pricefold.sources.tables import ParquetTables
 
 
@@ -71,18 +72,20 @@ def import_prices_stream(lines: DataFrame, tables: ParquetTables, checkpoint: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"{STREAM_TAG}{batch_id}"
-        rows = deltas.with_item_code(feeds.strict_price_rows(batch))
+        rows = deltas.with_item_code(feeds.strict_price_rows(spread(batch.sparkSession, batch)))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         items_before = tables.read("product_dim", exclude_tag=tag)
         prices_before = tables.read("price_facts", exclude_prefix=STREAM_TAG)
         streamed = tables.read(STREAM_KEYS, exclude_tag=tag)
-        tables.append("product_dim", deltas.placeholder_items(deltas.new_item_codes(rows, items_before)), tag)
         added = snapshot_new_prices(rows.select("snapshot", *PRICE_COLUMNS), prices_before, streamed)
         added = added.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            tables.append("product_dim", deltas.placeholder_items(deltas.new_item_codes(rows, items_before)), tag)
             tables.append("price_facts", added.select(*PRICE_COLUMNS), tag)
             tables.append(STREAM_KEYS, added.select(*PRICE_KEY, "snapshot"), tag)
         finally:
             added.unpersist()
+            rows.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -113,7 +116,9 @@ def new_item_alerts_stream(lines: DataFrame, items: DataFrame, alerts: ParquetTa
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id}"
-        rows = deltas.with_item_code(feeds.strict_price_rows(batch)).join(items.select("item_code"), "item_code", "left_anti")
+        rows = deltas.with_item_code(feeds.strict_price_rows(spread(batch.sparkSession, batch))).join(
+            items.select("item_code"), "item_code", "left_anti"
+        )
         fresh = rows.select("item_code", F.struct("snapshot", "line_id", "chain_id").alias("_f"))
         raised = alerts.read("alerts", exclude_tag=tag).select(
             "item_code", F.struct(F.col("first_snapshot").alias("snapshot"), F.col("first_line_id").alias("line_id"),
@@ -154,7 +159,7 @@ def price_drop_alerts_stream(lines: DataFrame, state: ParquetTables, checkpoint:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id}"
-        rows = deltas.with_item_code(feeds.strict_price_rows(batch)).where(
+        rows = deltas.with_item_code(feeds.strict_price_rows(spread(batch.sparkSession, batch))).where(
             F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull()
         ).select("line_id", *SERIES, "price_update_date", "item_price")
         state.append("observations", rows, tag)
@@ -187,7 +192,7 @@ def latest_price_stream(lines: DataFrame, results: ParquetTables, checkpoint: st
     replaces a newer one and replaying a batch changes nothing."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = feeds.strict_price_rows(batch).where(
+        rows = feeds.strict_price_rows(spread(batch.sparkSession, batch)).where(
             F.col("chain_id").isNotNull() & F.col("store_id").isNotNull()
             & F.col("item_code").isNotNull() & F.col("price_update_date").isNotNull()
         ).select(*SERIES, "price_update_date", "snapshot", "line_id", "item_price")
