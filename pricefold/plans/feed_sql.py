@@ -162,3 +162,38 @@ LEFT JOIN w a ON a.item_code = p.item_code AND a.attr = 'item_name'
 LEFT JOIN w b ON b.item_code = p.item_code AND b.attr = 'manufacture_name'
 LEFT JOIN w c ON c.item_code = p.item_code AND c.attr = 'manufacture_country'
 """
+
+PRICE_FILE_LINES_SQL = "SELECT line_id, snapshot, file_name, line FROM price_lines WHERE NOT contains(file_name, 'store')"
+
+CHOSEN_STORE_LINES_SQL = f"""
+SELECT l.line_id, l.snapshot, l.file_name, l.line FROM store_lines l
+JOIN ({STORE_FILE_CHOICE_SQL}) c USING (snapshot, file_name)
+"""
+
+ROWS_WITH_CODE_SQL = f"SELECT * FROM ({VALID_PRICE_ROWS_SQL}) WHERE item_code IS NOT NULL"
+
+STORE_ROWS_WITH_KEY_SQL = f"SELECT * FROM ({CHOSEN_STORE_ROWS_SQL}) WHERE chain_id IS NOT NULL AND store_id IS NOT NULL"
+
+PROJECTED_PRICES_SQL = f"""
+SELECT line_id, chain_id, sub_chain_id, store_id, item_id, item_price, qty, item_code, price_update_date
+FROM ({ROWS_WITH_CODE_SQL})
+"""
+
+STORE_KEYS_SQL = "SELECT chain_id, store_id FROM store_dim"
+
+DISTINCT_ITEM_CODES_SQL = f"SELECT DISTINCT item_code FROM ({ROWS_WITH_CODE_SQL})"
+
+PLACEHOLDER_ITEMS_SQL = f"""
+SELECT item_code, 'None' AS item_name, 'None' AS manufacture_name, 'None' AS manufacture_country,
+       'None' AS manufacture_item_desc FROM ({DISTINCT_ITEM_CODES_SQL})
+"""
+
+DELTA_COUNT_SQL = f"SELECT count(*) AS n FROM ({NEW_PRICES_SQL})"
+
+STORE_TABLE_SQL = "SELECT chain_id, chain_name, store_id, store_name, store_address, store_city, store_zipcode FROM store_dim"
+
+PRODUCTS_TWICE_SQL = """
+SELECT item_code, item_name, manufacture_name, manufacture_country, manufacture_item_desc FROM product_dim
+UNION ALL
+SELECT item_code, item_name, manufacture_name, manufacture_country, manufacture_item_desc FROM product_dim
+"""

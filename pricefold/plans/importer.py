@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricefold.operators import deltas, feeds, stores
 from pricefold.plans import inputs
 from pricefold.schemas import ITEMS_SCHEMA, PRICE_COLUMNS, PRICES_SCHEMA, STORE_FIELDS, STORES_SCHEMA
-from pricefold.sources.tables import ParquetTables
+from pricefold.sources.tables import ParquetTables, frozen_copy
 from pricefold.workspace import run_dir
 
 TABLE_SCHEMAS = {"product_dim": ITEMS_SCHEMA, "price_facts": PRICES_SCHEMA, "store_dim": STORES_SCHEMA}
@@ -42,16 +42,22 @@ def import_items_and_prices(
     tag: str,
     report: ImportReport | None = None,
     after_step: Callable[[str], None] | None = None,
+    freeze_dir: str | None = None,
 ) -> ImportReport:
     """Append placeholder products for unseen codes, then unseen price rows.
 
     Lines are routed by file name; malformed lines and rows without a code are
     dropped. A new price key seen k times in the delivery is appended k times;
-    a row with a NULL key part is appended on every run.
+    a row with a NULL key part is appended on every run. Parquet tables are
+    read as frozen file lists already; for a database target pass
+    ``freeze_dir`` to judge against a Parquet copy taken at the start.
     """
     report = report or ImportReport()
     items_before = tables.read("product_dim", exclude_tag=tag)
     prices_before = tables.read("price_facts", exclude_tag=tag)
+    if freeze_dir is not None:
+        # A database table can change under a running job; judge against a copy.
+        prices_before = frozen_copy(prices_before, f"{freeze_dir}/price_facts-{tag}")
     rows = deltas.with_item_code(feeds.strict_price_rows(price_lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         placeholders = deltas.placeholder_items(deltas.new_item_codes(rows, items_before))

@@ -125,3 +125,10 @@ class ParquetTables:
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def frozen_copy(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and read it back: a copy that later
+    changes to the source (a database table, say) cannot alter."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

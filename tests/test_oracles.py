@@ -10,6 +10,7 @@ from pricefold.plans import (
     feed_sql,
     history,
     importer,
+    operator_jobs,
     pipeline_sql,
     report_sql,
     reports,
@@ -73,6 +74,19 @@ CASES = [
     (reports.snapshot_completeness, report_sql.SNAPSHOT_COMPLETENESS_SQL),
     (reports.price_update_latency, report_sql.PRICE_UPDATE_LATENCY_SQL),
     (reports.price_outliers, report_sql.PRICE_OUTLIERS_SQL),
+    (operator_jobs.price_file_scan, feed_sql.PRICE_FILE_LINES_SQL),
+    (operator_jobs.store_file_scan, feed_sql.CHOSEN_STORE_LINES_SQL),
+    (operator_jobs.filter_item_code, feed_sql.ROWS_WITH_CODE_SQL),
+    (operator_jobs.filter_store_key, feed_sql.STORE_ROWS_WITH_KEY_SQL),
+    (operator_jobs.project_prices, feed_sql.PROJECTED_PRICES_SQL),
+    (operator_jobs.project_keys, feed_sql.STORE_KEYS_SQL),
+    (operator_jobs.distinct_item_codes, feed_sql.DISTINCT_ITEM_CODES_SQL),
+    (operator_jobs.placeholder_items, feed_sql.PLACEHOLDER_ITEMS_SQL),
+    (operator_jobs.delta_count, feed_sql.DELTA_COUNT_SQL),
+    (operator_jobs.top_values, feed_sql.TIED_TOP_VALUES_SQL),
+    (operator_jobs.jdbc_scan, feed_sql.STORE_TABLE_SQL),
+    (operator_jobs.jdbc_append, feed_sql.PRODUCTS_TWICE_SQL),
+    (operator_jobs.parquet_snapshot, pipeline_sql.PRICE_FACTS_SQL),
     (streaming_jobs.stream_import_prices, streaming_sql.STREAMED_PRICES_SQL),
     (streaming_jobs.stream_load_history, streaming_sql.STREAMED_HISTORY_SQL),
     (streaming_jobs.stream_new_item_alerts, streaming_sql.NEW_ITEM_ALERTS_SQL),
