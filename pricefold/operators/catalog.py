@@ -112,3 +112,33 @@ def approx_price_quartiles(prices: DataFrame, categories: DataFrame, accuracy: i
     return rows.groupBy("category").agg(F.count("*").alias("n_rows"), q.alias("_q")).select(
         "category", "n_rows", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
     )
+
+
+def price_history_per_item_chain(prices: DataFrame) -> DataFrame:
+    """A product's daily price per chain: rows, stores and min / mean / max price."""
+    return (
+        prices.where(F.col("chain_id").isNotNull() & F.col("item_price").isNotNull()
+                     & F.col("price_update_date").isNotNull())
+        .groupBy("item_code", "chain_id", F.to_date("price_update_date").alias("day"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("store_id").alias("n_stores"),
+            F.min("item_price").alias("min_price"),
+            F.avg("item_price").alias("avg_price"),
+            F.max("item_price").alias("max_price"),
+        )
+    )
+
+
+def manufacturer_price_trend(prices: DataFrame, items: DataFrame) -> DataFrame:
+    """Weekly mean price per manufacturer with each item weighted equally: the
+    mean over its items of each item's mean price that week."""
+    rows = prices.where(F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull()).join(
+        manufacturer_of_code(items).where(F.col("manufacturer").isNotNull()), "item_code"
+    )
+    per_item = rows.groupBy(
+        "manufacturer", F.to_date(F.date_trunc("week", "price_update_date")).alias("week_start"), "item_code"
+    ).agg(F.avg("item_price").alias("_p"), F.count("*").alias("_n"))
+    return per_item.groupBy("manufacturer", "week_start").agg(
+        F.count("*").alias("n_items"), F.sum("_n").alias("n_rows"), F.avg("_p").alias("avg_item_price")
+    )

@@ -262,3 +262,21 @@ FROM v JOIN m USING (item_code) WHERE median_price > 0 AND (item_price / median_
 """
 
 del CANONICAL_VALUES_SQL
+
+PRICE_HISTORY_PER_ITEM_CHAIN_SQL = """
+SELECT item_code, chain_id, CAST(price_update_date AS DATE) AS day, count(*) AS n_rows,
+       count(DISTINCT store_id) AS n_stores, min(item_price) AS min_price, avg(item_price) AS avg_price,
+       max(item_price) AS max_price
+FROM price_facts WHERE chain_id IS NOT NULL AND item_price IS NOT NULL AND price_update_date IS NOT NULL
+GROUP BY ALL
+"""
+
+MANUFACTURER_PRICE_TREND_SQL = f"""
+SELECT manufacturer, week_start, count(*) AS n_items, sum(n) AS n_rows, avg(p) AS avg_item_price FROM (
+  SELECT m.manufacturer, CAST(date_trunc('week', p.price_update_date) AS DATE) AS week_start, p.item_code,
+         avg(p.item_price) AS p, count(*) AS n
+  FROM price_facts p JOIN {_MAKER} m ON m.item_code = p.item_code
+  WHERE p.item_price IS NOT NULL AND p.price_update_date IS NOT NULL AND m.manufacturer IS NOT NULL
+  GROUP BY ALL)
+GROUP BY ALL
+"""

@@ -225,3 +225,13 @@ def near_duplicate_item_names(spark: SparkSession, data_dir: str, threshold: flo
     return similarity.similar_pairs(names, "item_code", "form", threshold).select(
         F.col("key_a").alias("code_a"), F.col("key_b").alias("code_b"), "similarity"
     )
+
+
+def price_history_per_item_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A product's daily price in each chain, for the price-over-time view."""
+    return catalog.price_history_per_item_chain(_prices(spark, data_dir))
+
+
+def manufacturer_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean item price per manufacturer, to follow competing manufacturers."""
+    return catalog.manufacturer_price_trend(_prices(spark, data_dir), inputs.table(spark, data_dir, "product_dim"))

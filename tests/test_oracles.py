@@ -74,6 +74,8 @@ CASES = [
     (reports.snapshot_completeness, report_sql.SNAPSHOT_COMPLETENESS_SQL),
     (reports.price_update_latency, report_sql.PRICE_UPDATE_LATENCY_SQL),
     (reports.price_outliers, report_sql.PRICE_OUTLIERS_SQL),
+    (reports.price_history_per_item_chain, report_sql.PRICE_HISTORY_PER_ITEM_CHAIN_SQL),
+    (reports.manufacturer_price_trend, report_sql.MANUFACTURER_PRICE_TREND_SQL),
     (operator_jobs.price_file_scan, feed_sql.PRICE_FILE_LINES_SQL),
     (operator_jobs.store_file_scan, feed_sql.CHOSEN_STORE_LINES_SQL),
     (operator_jobs.filter_item_code, feed_sql.ROWS_WITH_CODE_SQL),
