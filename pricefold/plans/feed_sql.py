@@ -197,3 +197,30 @@ SELECT item_code, item_name, manufacture_name, manufacture_country, manufacture_
 UNION ALL
 SELECT item_code, item_name, manufacture_name, manufacture_country, manufacture_item_desc FROM product_dim
 """
+
+STORE_VERSIONS_SQL = f"""
+WITH obs AS (
+  SELECT chain_id, store_id, snapshot,
+         arg_max(chain_name, line_id) AS chain_name, arg_max(store_name, line_id) AS store_name,
+         arg_max(store_address, line_id) AS store_address, arg_max(store_city, line_id) AS store_city,
+         arg_max(store_zipcode, line_id) AS store_zipcode
+  FROM (SELECT * REPLACE (coalesce(chain_name, chr(0)) AS chain_name, coalesce(store_name, chr(0)) AS store_name,
+                          coalesce(store_address, chr(0)) AS store_address, coalesce(store_city, chr(0)) AS store_city,
+                          coalesce(store_zipcode, chr(0)) AS store_zipcode)
+        FROM ({CHOSEN_STORE_ROWS_SQL}) WHERE chain_id IS NOT NULL AND store_id IS NOT NULL)
+  GROUP BY ALL),
+marked AS (
+  SELECT *, lag((chain_name, store_name, store_address, store_city, store_zipcode))
+              OVER (PARTITION BY chain_id, store_id ORDER BY snapshot) AS prev
+  FROM obs),
+starts AS (
+  SELECT * FROM marked
+  WHERE prev IS NULL OR prev IS DISTINCT FROM (chain_name, store_name, store_address, store_city, store_zipcode))
+SELECT chain_id, store_id, snapshot AS valid_from,
+       lead(snapshot) OVER (PARTITION BY chain_id, store_id ORDER BY snapshot) AS valid_to,
+       lead(snapshot) OVER (PARTITION BY chain_id, store_id ORDER BY snapshot) IS NULL AS is_current,
+       nullif(chain_name, chr(0)) AS chain_name, nullif(store_name, chr(0)) AS store_name,
+       nullif(store_address, chr(0)) AS store_address, nullif(store_city, chr(0)) AS store_city,
+       nullif(store_zipcode, chr(0)) AS store_zipcode
+FROM starts
+"""
