@@ -117,6 +117,15 @@ class ParquetTables:
         observed during the write, not by a second job."""
         return self._write(table, df, "delta", tag, keep_empty=False)
 
+    def compact(self, table: str, tag: str, files: int | None = None) -> WriteResult:
+        """Rewrite the table's base and deltas as one new base, so reads list
+        one folder again after many appends. Readers keep the old folders
+        until the new base is committed."""
+        current = self.read(table)
+        if files:
+            current = current.repartition(files)
+        return self.replace(table, current, tag)
+
     def replace(self, table: str, df: DataFrame, tag: str) -> WriteResult:
         """Write ``df`` as the table's new version, switched to only when complete.
         ``df`` may read the table itself: the old version's files stay in place."""

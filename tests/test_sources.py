@@ -98,3 +98,13 @@ def test_enhance_scans_history_once(spark, small_dir):
     plan = plan_text(voting.enhance_items(items, history))
     assert plan.count("feed_history.parquet") == 1
     assert TABLE_SCHEMAS["product_dim"] == ITEMS_SCHEMA
+
+
+def test_compact_keeps_rows_and_collapses_folders(spark, tmp_path):
+    t = ParquetTables(spark, str(tmp_path / "c"), {"items": ITEMS_SCHEMA})
+    for i in range(3):
+        t.append("items", spark.createDataFrame([(str(i), "a", "b", "c", "d")], ITEMS_SCHEMA), f"run{i}")
+    assert len(t.live_folders("items")) == 3
+    t.compact("items", "compact1")
+    assert len(t.live_folders("items")) == 1
+    assert sorted(r.item_code for r in t.read("items").collect()) == ["0", "1", "2"]
