@@ -52,14 +52,16 @@ def tiles_line(raw: Column, line: Column, n_fields: int) -> Column:
     return (F.size(raw) == n_fields) & (F.array_join(raw, "|") == line)
 
 
-def unquoted(raw: Column) -> Column:
-    """Fields with quotes resolved; an empty field is NULL."""
+def unquote(field: Column) -> Column:
+    """One raw field with quotes resolved; an empty field is NULL. Unquoted
+    fields, the common case, pass through with a single test."""
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    return F.when(field.startswith('"'), F.nullif(inner, F.lit(""))).when(field != "", field)
 
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(raw, lambda x: F.nullif(unquote(x), F.lit("")))
+def unquoted(raw: Column) -> Column:
+    """All fields with quotes resolved; an empty field is NULL."""
+    return F.transform(raw, unquote)
 
 
 def quoted_fields(line: Column) -> Column:

@@ -36,54 +36,61 @@ def store_file_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_store_file(F.col("file_name")))
 
 
-def with_fields(lines: DataFrame, n_fields: int) -> DataFrame:
-    """Lines with ``_shaped`` (exactly ``n_fields`` well-formed fields) and
-    ``_f`` (the unquoted fields of a shaped line).
+def _once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """Add ``columns``, each computed exactly once per row.
 
-    The regex runs once per line: a one-element explode is a barrier the
-    optimizer does not inline through, so later filters and projections on
-    the fields reuse its result instead of scanning the line again.
+    A one-element ``inline`` is a barrier the optimizer does not inline
+    through, so expressions reading these columns several times reuse the
+    value instead of recomputing it (a regex scan of the whole line, say).
     """
-    raw = fields.raw_fields(F.col("line"))
-    return (
-        lines.select(*lines.columns, F.explode(F.array(raw)).alias("_raw"))
-        .withColumn("_shaped", fields.tiles_line(F.col("_raw"), F.col("line"), n_fields))
-        .withColumn("_f", F.when(F.col("_shaped"), fields.unquoted(F.col("_raw"))))
-        .drop("_raw")
-    )
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
+def with_fields(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Lines with ``_shaped`` (exactly ``n_fields`` well-formed fields) and
+    ``_f0`` .. ``_f<n-1>``: the fields with quotes resolved, NULL when empty
+    or when the line is not well-formed. One regex scan per line."""
+    cols = list(lines.columns)
+    raw = _once(lines, cols, _raw=fields.raw_fields(F.col("line")))
+    shaped = _once(raw, cols + ["_raw"], _shaped=fields.tiles_line(F.col("_raw"), F.col("line"), n_fields))
+    split = [F.when(F.col("_shaped"), fields.unquote(F.get(F.col("_raw"), i))).alias(f"_f{i}") for i in range(n_fields)]
+    return shaped.select(*cols, "_shaped", *split)
 
 
 def _judged_price_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
-    """Price-file lines with their fields and a verdict; blank lines only on request.
+    """Price-file lines with a verdict and their 12 typed fields.
 
     ``reason`` is NULL for a valid (or blank) line. The verdict uses the whole
-    line, so a projection of a few columns keeps exactly the same rows.
+    line, so a projection of a few columns keeps exactly the same rows. Every
+    field is unquoted and every value parsed once per line.
     """
-    price = F.get(F.col("_f"), PRICE_FIELDS.index("item_price"))
-    qty = F.get(F.col("_f"), PRICE_FIELDS.index("qty"))
-    when_ = F.get(F.col("_f"), PRICE_FIELDS.index(PRICE_TIME_FIELD))
-    bad_number = (price.isNotNull() & ~fields.is_decimal(price)) | (qty.isNotNull() & ~fields.is_decimal(qty))
-    bad_time = when_.isNotNull() & fields.timestamp_or_null(when_).isNull()
     routed = price_file_lines(lines)
     if not keep_blank:
         routed = routed.where(F.col("line") != "")
-    blank = F.col("line") == ""
-    return with_fields(routed, len(PRICE_FIELDS)).withColumn(
-        "reason",
-        F.when(blank, None)
+    split = with_fields(routed, len(PRICE_FIELDS))
+    p, q, t = (F.col(f"_f{PRICE_FIELDS.index(n)}") for n in ("item_price", "qty", PRICE_TIME_FIELD))
+    parsed = _once(
+        split,
+        split.columns,
+        _stamp=fields.timestamp_or_null(t),
+        _numbers_ok=(p.isNull() | fields.is_decimal(p)) & (q.isNull() | fields.is_decimal(q)),
+    )
+    reason = (
+        F.when(F.col("line") == "", None)
         .when(~F.col("_shaped"), REASON_FIELD_COUNT)
-        .when(bad_number, REASON_BAD_NUMBER)
-        .when(bad_time, REASON_BAD_TIMESTAMP),
+        .when(~F.col("_numbers_ok"), REASON_BAD_NUMBER)
+        .when(t.isNotNull() & F.col("_stamp").isNull(), REASON_BAD_TIMESTAMP)
     )
 
+    def typed(position: int, name: str) -> Column:
+        if name in PRICE_NUMERIC_FIELDS:
+            return F.col(f"_f{position}").try_cast("double").alias(name)
+        if name == PRICE_TIME_FIELD:
+            return F.col("_stamp").alias(name)
+        return F.col(f"_f{position}").alias(name)
 
-def _typed_field(name: str, position: int) -> Column:
-    raw = F.get(F.col("_f"), position)
-    if name in PRICE_NUMERIC_FIELDS:
-        return raw.try_cast("double").alias(name)
-    if name == PRICE_TIME_FIELD:
-        return fields.timestamp_or_null(raw).alias(name)
-    return raw.alias(name)
+    return _once(parsed, list(lines.columns), reason=reason, **{n: typed(i, n) for i, n in enumerate(PRICE_FIELDS)})
 
 
 def strict_price_rows(lines: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def strict_price_rows(lines: DataFrame) -> DataFrame:
     real date-time. Empty fields are NULL; text is kept exactly.
     """
     return _judged_price_lines(lines).where(F.col("reason").isNull()).select(
-        "line_id", "snapshot", "file_name", *[_typed_field(n, i) for i, n in enumerate(PRICE_FIELDS)]
+        "line_id", "snapshot", "file_name", *PRICE_FIELDS
     )
 
 
@@ -110,7 +117,7 @@ def strict_store_rows(lines: DataFrame) -> DataFrame:
     return (
         with_fields(store_file_lines(lines).where(F.col("line") != ""), len(STORE_FIELDS))
         .where(F.col("_shaped"))
-        .select("line_id", "snapshot", "file_name", *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(STORE_FIELDS)])
+        .select("line_id", "snapshot", "file_name", *[F.col(f"_f{i}").alias(n) for i, n in enumerate(STORE_FIELDS)])
     )
 
 
@@ -161,8 +168,8 @@ def file_quality_report(lines: DataFrame) -> DataFrame:
     judged = _judged_price_lines(lines, keep_blank=True)
     blank = F.col("line") == ""
     valid = ~blank & F.col("reason").isNull()
-    code = F.get(F.col("_f"), PRICE_FIELDS.index("item_code"))
-    when_ = F.get(F.col("_f"), PRICE_FIELDS.index(PRICE_TIME_FIELD))
+    code = F.col("item_code")
+    when_ = F.col(PRICE_TIME_FIELD)
     return judged.groupBy("snapshot", "file_name").agg(
         F.count("*").alias("n_lines"),
         F.count_if(blank).alias("n_blank"),
