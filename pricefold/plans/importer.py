@@ -58,7 +58,9 @@ def import_items_and_prices(
     if freeze_dir is not None:
         # A database table can change under a running job; judge against a copy.
         prices_before = frozen_copy(prices_before, f"{freeze_dir}/price_facts-{tag}")
-    rows = deltas.with_item_code(feeds.strict_price_rows(price_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both deltas read the parsed rows; keep only the columns they need.
+    rows = deltas.project_prices(deltas.with_item_code(feeds.strict_price_rows(price_lines)))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         placeholders = deltas.placeholder_items(deltas.new_item_codes(rows, items_before))
         report.rows_added["product_dim"] = tables.append("product_dim", placeholders, tag).rows

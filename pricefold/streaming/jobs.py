@@ -32,8 +32,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(df_writer, checkpoint: str) -> StreamingQuery:
-    return df_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# How a stream is triggered unless the caller says otherwise: consume every
+# file that has landed, then stop. Pass for example {"processingTime": "5 minutes"}
+# to keep a job running as deliveries arrive.
+DEFAULT_TRIGGER = {"availableNow": True}
+
+
+def _start(df_writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    return df_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 # -- prices -----------------------------------------------------------------------
@@ -63,7 +69,12 @@ def snapshot_new_prices(rows: DataFrame, prices_before: DataFrame, streamed_keys
     return keyed.unionByName(candidates.where(~complete))
 
 
-def import_prices_stream(lines: DataFrame, tables: ParquetTables, checkpoint: str) -> StreamingQuery:
+def import_prices_stream(
+    lines: DataFrame,
+    tables: ParquetTables,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append each micro-batch's new price rows, and placeholder products for
     its new codes, to the target tables. The keys the stream appended, with
     their snapshot, are kept as state so that a snapshot split over several
@@ -87,18 +98,23 @@ def import_prices_stream(lines: DataFrame, tables: ParquetTables, checkpoint: st
             added.unpersist()
             rows.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint)
+    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 # -- history ----------------------------------------------------------------------
 
 
-def load_history_stream(lines: DataFrame, history_path: str, checkpoint: str) -> StreamingQuery:
+def load_history_stream(
+    lines: DataFrame,
+    history_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append each landed line, leniently parsed, to a snapshot-partitioned
     history through the exactly-once file sink."""
     rows = feeds.lenient_history_rows(lines).select(*HISTORY_COLUMNS)
     writer = rows.writeStream.format("parquet").partitionBy("snapshot").option("path", history_path)
-    return _start(writer, checkpoint)
+    return _start(writer, checkpoint, trigger)
 
 
 def streamed_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -108,7 +124,13 @@ def streamed_history(spark: SparkSession, history_path: str) -> DataFrame:
 # -- alerts -----------------------------------------------------------------------
 
 
-def new_item_alerts_stream(lines: DataFrame, items: DataFrame, alerts: ParquetTables, checkpoint: str) -> StreamingQuery:
+def new_item_alerts_stream(
+    lines: DataFrame,
+    items: DataFrame,
+    alerts: ParquetTables,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """One alert per code absent from ``items``: its first snapshot, the smallest
     line id there and that row's chain. The alert table is the state: each
     batch merges its codes' earliest rows into it by code, so a code has one
@@ -133,7 +155,7 @@ def new_item_alerts_stream(lines: DataFrame, items: DataFrame, alerts: ParquetTa
         )
         alerts.replace("alerts", merged, tag)
 
-    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint)
+    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 SERIES = ["chain_id", "store_id", "item_code"]
@@ -152,7 +174,13 @@ def drop_alerts(observations: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def price_drop_alerts_stream(lines: DataFrame, state: ParquetTables, checkpoint: str, threshold: float = 0.85) -> StreamingQuery:
+def price_drop_alerts_stream(
+    lines: DataFrame,
+    state: ParquetTables,
+    checkpoint: str,
+    threshold: float = 0.85,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Keep every series' observations as state; per batch, recompute the
     alerts of the series it touched, so a late row is placed by its update
     time and can change its successor's alert."""
@@ -169,10 +197,15 @@ def price_drop_alerts_stream(lines: DataFrame, state: ParquetTables, checkpoint:
         kept = state.read("drop_alerts").join(touched, SERIES, "left_anti")
         state.replace("drop_alerts", kept.unionByName(recomputed), tag)
 
-    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint)
+    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def listing_counts_stream(lines: DataFrame, results: ParquetTables, checkpoint: str) -> StreamingQuery:
+def listing_counts_stream(
+    lines: DataFrame,
+    results: ParquetTables,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Rows per chain and hour of update time as a streaming aggregate. No
     watermark: a row of any lateness updates its window. The state is one
     counter per chain and hour; each batch republishes the whole result."""
@@ -183,10 +216,15 @@ def listing_counts_stream(lines: DataFrame, results: ParquetTables, checkpoint:
         out = batch.select("chain_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
         results.replace("listing_counts", out, f"stream-{batch_id}")
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, trigger)
 
 
-def latest_price_stream(lines: DataFrame, results: ParquetTables, checkpoint: str) -> StreamingQuery:
+def latest_price_stream(
+    lines: DataFrame,
+    results: ParquetTables,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Upsert each batch into a table of the latest price per series. Merging
     takes the greatest (update time, snapshot, line id), so a late row never
     replaces a newer one and replaying a batch changes nothing."""
@@ -199,7 +237,7 @@ def latest_price_stream(lines: DataFrame, results: ParquetTables, checkpoint: st
         merged = latest_rows(results.read("latest_prices").unionByName(rows))
         results.replace("latest_prices", merged, f"stream-{batch_id}")
 
-    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint)
+    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
