@@ -208,36 +208,39 @@ def previous_known_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     its series strictly before the row's time, and the smallest non-NULL
     price at that time.
 
-    Both sides are unioned and sorted once per series; a delivered row sorts
-    before table points of the same time, so only strictly earlier points
-    reach it through a running ``last``.
+    The answer depends only on (series, time), so the window runs over
+    distinct points of both sides, however often a row repeats: a delivered
+    point sorts before a table point of the same time, so a running ``last``
+    sees strictly earlier table points only. The answers are then joined back
+    to the delivered rows on (series, time).
     """
     keys = SERIES + ["price_update_date"]
+    complete = (
+        F.col("chain_id").isNotNull() & F.col("store_id").isNotNull()
+        & F.col("item_code").isNotNull() & F.col("price_update_date").isNotNull()
+    )
+    point_type = "struct<t:timestamp_ntz,p:double>"
     known = (
-        prices.where(F.col("chain_id").isNotNull() & F.col("store_id").isNotNull()
-                     & F.col("item_code").isNotNull() & F.col("price_update_date").isNotNull())
+        prices.where(complete)
         .groupBy(*keys)
         .agg(F.min("item_price").alias("_kp"))
-        .select(*keys, F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("double").alias("item_price"),
-                F.lit(1).alias("_side"), F.struct(F.col("price_update_date").alias("t"), F.col("_kp").alias("p")).alias("_known"))
+        .select(*keys, F.lit(1).alias("_side"),
+                F.struct(F.col("price_update_date").alias("t"), F.col("_kp").alias("p")).alias("_known"))
     )
-    delivered = rows.where(
-        F.col("chain_id").isNotNull() & F.col("store_id").isNotNull()
-        & F.col("item_code").isNotNull() & F.col("price_update_date").isNotNull()
-    ).select(*keys, "line_id", "item_price", F.lit(0).alias("_side"),
-             F.lit(None).cast("struct<t:timestamp_ntz,p:double>").alias("_known"))
+    delivered = rows.where(complete)
+    asked = delivered.select(*keys).distinct().select(*keys, F.lit(0).alias("_side"), F.lit(None).cast(point_type).alias("_known"))
     w = Window.partitionBy(*SERIES).orderBy("price_update_date", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    prev = F.last("_known", ignorenulls=True).over(w)
-    return (
-        delivered.unionByName(known)
-        .withColumn("_prev", prev)
+    answers = (
+        asked.unionByName(known)
+        .withColumn("_prev", F.last("_known", ignorenulls=True).over(w))
         .where(F.col("_side") == 0)
-        .select(
-            "line_id", *keys, "item_price",
-            F.col("_prev.t").alias("prev_update"),
-            F.col("_prev.p").alias("prev_price"),
-            (F.col("item_price") - F.col("_prev.p")).alias("change"),
-        )
+        .select(*keys, "_prev")
+    )
+    return delivered.select("line_id", *keys, "item_price").join(answers, keys).select(
+        "line_id", *keys, "item_price",
+        F.col("_prev.t").alias("prev_update"),
+        F.col("_prev.p").alias("prev_price"),
+        (F.col("item_price") - F.col("_prev.p")).alias("change"),
     )
 
 
