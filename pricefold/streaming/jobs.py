@@ -161,6 +161,14 @@ def new_item_alerts_stream(
 SERIES = ["chain_id", "store_id", "item_code"]
 
 
+def _same_series(rows: DataFrame, series: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on the series key where NULL parts match NULL, as the
+    series grouping treats them."""
+    other = series.select(*[F.col(c).alias(f"_s_{c}") for c in SERIES])
+    cond = [rows[c].eqNullSafe(other[f"_s_{c}"]) for c in SERIES]
+    return rows.join(other, cond, how)
+
+
 def drop_alerts(observations: DataFrame, threshold: float) -> DataFrame:
     """Rows priced below ``threshold`` times the series' previous observation
     (order: update time, then line id)."""
@@ -193,8 +201,8 @@ def price_drop_alerts_stream(
         state.append("observations", rows, tag)
         observed = state.read("observations")
         touched = rows.select(*SERIES).distinct()
-        recomputed = drop_alerts(observed.join(touched, SERIES, "left_semi"), threshold)
-        kept = state.read("drop_alerts").join(touched, SERIES, "left_anti")
+        recomputed = drop_alerts(_same_series(observed, touched, "left_semi"), threshold)
+        kept = _same_series(state.read("drop_alerts"), touched, "left_anti")
         state.replace("drop_alerts", kept.unionByName(recomputed), tag)
 
     return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger)

@@ -25,6 +25,9 @@ def made_up_lines():
     ):
         for code, price, when in entries:
             rows.append((snap, f"Chain_{snap}.csv", price_line(code, price=price, when=when)))
+    # A series without a store id, whose price drops in a later snapshot.
+    rows.append(("2025-11-16_06_00_00", "Chain_x.csv", price_line("5", price="10.00", when="2025-11-15 10:00:00", store="")))
+    rows.append(("2025-11-16_10_00_00", "Chain_y.csv", price_line("5", price="5.00", when="2025-11-16 10:00:00", store="")))
     return [(i + 1, s, f, l) for i, (s, f, l) in enumerate(rows)]
 
 
@@ -101,6 +104,7 @@ def test_late_row_is_placed_by_update_time(spark, tmp_path):
     # Code 1 in time order: 10.00 (11-15 10h), 7.00 late (11-15 12h), 8.00, 6.00.
     got = sorted((r.prev_price, r.item_price) for r in drops if r.item_code == "1")
     assert got == [(8.0, 6.0), (10.0, 7.0)]
+    assert [(r.store_id, r.prev_price, r.item_price) for r in drops if r.item_code == "5"] == [(None, 10.0, 5.0)]
     latest = {r.item_code: r for r in run(spark, tmp_path, "late-latest", 3, alert_jobs(spark, "latest"))}
     assert latest["1"].item_price == 6.0 and latest["1"].price_update_date == datetime.datetime(2025, 11, 16, 9)
 
