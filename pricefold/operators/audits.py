@@ -16,7 +16,9 @@ def barcode_audit(items: DataFrame, rows: DataFrame) -> DataFrame:
     known = items.where(F.col("item_code").isNotNull()).select(
         "item_code", F.lit(True).alias("_p"), F.lit(0).alias("_n")
     )
-    seen = rows.where(F.col("item_code").isNotNull()).select("item_code", F.lit(False).alias("_p"), F.lit(1).alias("_n"))
+    seen = rows.where(F.col("item_code").isNotNull()).select(
+        "item_code", F.lit(False).alias("_p"), F.lit(1).alias("_n")
+    )
     return (
         known.unionByName(seen)
         .groupBy("item_code")

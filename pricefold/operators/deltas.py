@@ -11,7 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefold.schemas import ITEM_ATTRIBUTES, ITEM_COLUMNS, PLACEHOLDER, PRICE_COLUMNS, PRICE_KEY, STORE_FIELDS, STORE_KEY
+from pricefold.schemas import (
+    ITEM_ATTRIBUTES,
+    ITEM_COLUMNS,
+    PLACEHOLDER,
+    PRICE_COLUMNS,
+    PRICE_KEY,
+    STORE_FIELDS,
+    STORE_KEY,
+)
 
 
 def with_item_code(rows: DataFrame) -> DataFrame:

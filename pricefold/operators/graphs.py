@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         spread = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
+        jumped = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
         hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+            F.col("a.node").alias("node"), jumped.alias("label")
         )
         updated = hop.checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))

@@ -184,10 +184,12 @@ def promotion_periods(prices: DataFrame, discount: float = 0.95) -> DataFrame:
     )
     w = Window.partitionBy(*SERIES).orderBy("price_update_date")
     promo = F.col("price") < F.lit(discount) * F.col("regular_price")
+    # Consecutive promotional times share the difference of these two row numbers.
+    by_kind = Window.partitionBy(*SERIES, "_promo").orderBy("price_update_date")
     marked = (
         points.join(regular, SERIES)
         .withColumn("_promo", promo)
-        .withColumn("_run", F.row_number().over(w) - F.row_number().over(Window.partitionBy(*SERIES, "_promo").orderBy("price_update_date")))
+        .withColumn("_run", F.row_number().over(w) - F.row_number().over(by_kind))
     )
     return (
         marked.where("_promo")
@@ -228,7 +230,9 @@ def previous_known_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
                 F.struct(F.col("price_update_date").alias("t"), F.col("_kp").alias("p")).alias("_known"))
     )
     delivered = rows.where(complete)
-    asked = delivered.select(*keys).distinct().select(*keys, F.lit(0).alias("_side"), F.lit(None).cast(point_type).alias("_known"))
+    asked = delivered.select(*keys).distinct().select(
+        *keys, F.lit(0).alias("_side"), F.lit(None).cast(point_type).alias("_known")
+    )
     w = Window.partitionBy(*SERIES).orderBy("price_update_date", "_side").rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         asked.unionByName(known)
@@ -294,7 +298,9 @@ def assortment_overlap(prices: DataFrame) -> DataFrame:
         return F.flatten(
             F.transform(
                 chains,
-                lambda a: F.transform(F.filter(chains, lambda b: b > a), lambda b: F.struct(a.alias("chain_a"), b.alias("chain_b"))),
+                lambda a: F.transform(
+                    F.filter(chains, lambda b: b > a), lambda b: F.struct(a.alias("chain_a"), b.alias("chain_b"))
+                ),
             )
         )
 

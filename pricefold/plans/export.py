@@ -46,7 +46,8 @@ def sorted_item_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # The exports stated in plain SQL (DuckDB dialect); test oracles.
 SORTED_PRICES_SQL = """
 SELECT chain_id, sub_chain_id, store_id, item_id, item_price, qty, item_code, price_update_date
-FROM price_facts ORDER BY chain_id NULLS FIRST, store_id NULLS FIRST, item_code NULLS FIRST, price_update_date NULLS FIRST
+FROM price_facts
+ORDER BY chain_id NULLS FIRST, store_id NULLS FIRST, item_code NULLS FIRST, price_update_date NULLS FIRST
 """
 SORTED_STORES_SQL = """
 SELECT chain_id, chain_name, store_id, store_name, store_address, store_city, store_zipcode

@@ -141,7 +141,9 @@ def item_code_variant_collisions(spark: SparkSession, data_dir: str) -> DataFram
 def unnamed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products without a real name and the data available to name them."""
     return audits.unnamed_products(
-        inputs.table(spark, data_dir, "product_dim"), _valid(spark, data_dir), inputs.table(spark, data_dir, "feed_history")
+        inputs.table(spark, data_dir, "product_dim"),
+        _valid(spark, data_dir),
+        inputs.table(spark, data_dir, "feed_history"),
     )
 
 
