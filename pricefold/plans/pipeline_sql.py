@@ -1,14 +1,7 @@
 """The import, history and enhance jobs' results stated in plain SQL (DuckDB
 dialect) over the input tables; test oracles for the pipelines."""
 
-from pricefold.plans.feed_sql import (
-    CHOSEN_STORE_ROWS_SQL,
-    LENIENT_HISTORY_ROWS_SQL,
-    NEW_ITEM_CODES_SQL,
-    NEW_PRICES_SQL,
-    NEW_STORES_SQL,
-    VALID_PRICE_ROWS_SQL,
-)
+from pricefold.plans.feed_sql import LENIENT_HISTORY_ROWS_SQL, NEW_ITEM_CODES_SQL, NEW_PRICES_SQL, NEW_STORES_SQL
 
 _PRICE_COLUMNS = "chain_id, sub_chain_id, store_id, item_id, item_price, qty, item_code, price_update_date"
 _STORE_COLUMNS = "chain_id, chain_name, store_id, store_name, store_address, store_city, store_zipcode"
@@ -82,4 +75,3 @@ ENHANCED_ITEMS_SQL = _enhanced("SELECT * FROM product_dim", "SELECT * FROM feed_
 FULL_REFRESH_ITEMS_SQL = _enhanced(ITEMS_AFTER_IMPORT_SQL, HISTORY_AFTER_LOAD_SQL)
 PRICE_FACTS_SQL = f"SELECT {_PRICE_COLUMNS} FROM price_facts"
 
-del CHOSEN_STORE_ROWS_SQL, VALID_PRICE_ROWS_SQL

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from pricefold.functions.text import normal_form_text
 from pricefold.operators import graphs, similarity, sketches
 
@@ -92,4 +90,3 @@ def test_similarity_join_matches_all_pairs(spark):
                 assert key in got and abs(got[key] - j) < 1e-9
             else:
                 assert key not in got
-    assert F is not None
