@@ -170,18 +170,51 @@ def _same_series(rows: DataFrame, series: DataFrame, how: str) -> DataFrame:
 
 
 def drop_alerts(observations: DataFrame, threshold: float) -> DataFrame:
-    """Rows priced below ``threshold`` times the series' previous observation
-    (order: update time, then line id)."""
-    w = Window.partitionBy(*SERIES).orderBy("price_update_date", "line_id")
+    """Rows priced below ``threshold`` times the series' previous observation,
+    in the order of update time, then line id.
+
+    Repeated observations are the expected hot spot, so rows are first
+    reduced to one point per series and time (a partial aggregate): the first
+    row of a time follows the last row of the previous time, found with a
+    window over points only. Within one time, rows can alert against each
+    other only if their prices differ; just those times are ordered row by row.
+    """
+    point = ["chain_id", "store_id", "item_code", "price_update_date"]
+    out = ["line_id", *point, "prev_price", "item_price", "drop_ratio"]
+    points = observations.groupBy(*point).agg(
+        F.min("line_id").alias("_first_line"),
+        F.min_by("item_price", "line_id").alias("_first_price"),
+        F.max_by("item_price", "line_id").alias("_last_price"),
+        (F.min("item_price") != F.max("item_price")).alias("_mixed"),
+    )
+    w = Window.partitionBy(*SERIES).orderBy("price_update_date")
+    across = (
+        points.withColumn("prev_price", F.lag("_last_price").over(w))
+        .select(*point, F.col("_first_line").alias("line_id"), "prev_price", F.col("_first_price").alias("item_price"))
+    )
+    mixed = points.where("_mixed").select(*point)
+    within = (
+        _same_point(observations, mixed)
+        .withColumn("prev_price", F.lag("item_price").over(Window.partitionBy(*point).orderBy("line_id")))
+        .where(F.col("prev_price").isNotNull())
+        .select("line_id", *point, "prev_price", "item_price")
+    )
     return (
-        observations.withColumn("prev_price", F.lag("item_price").over(w))
+        across.unionByName(within)
         .where(F.col("prev_price") > 0)
         .withColumn("drop_ratio", F.col("item_price") / F.col("prev_price"))
         .where(F.col("drop_ratio") < threshold)
-        .select("line_id", *SERIES, "price_update_date", "prev_price", "item_price", "drop_ratio")
+        .select(*out)
     )
 
 
+def _same_point(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows at the given (series, time) points, NULL parts matching NULL."""
+    key = [*SERIES, "price_update_date"]
+    other = points.select(*[F.col(c).alias(f"_p_{c}") for c in key])
+    return rows.join(other, [rows[c].eqNullSafe(other[f"_p_{c}"]) for c in key], "left_semi")
+
+
 def price_drop_alerts_stream(
     lines: DataFrame,
     state: ParquetTables,
