@@ -122,3 +122,27 @@ def test_restart_neither_repeats_nor_skips(spark, tmp_path):
     jobs.run_to_end(jobs.import_prices_stream(stream, t, f"{out}/_checkpoint"))
     whole = run(spark, tmp_path, "whole", 1, import_job(spark))
     assert normalized(t.read("price_facts").collect()) == normalized(whole)
+
+
+def test_drop_alerts_match_row_by_row_order(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = []
+    for line_id in range(1, 400):
+        store = rng.choice(["1", "2", None])
+        when = datetime.datetime(2025, 11, 15) + datetime.timedelta(hours=rng.randint(0, 6))
+        price = rng.choice([10.0, 10.0, 10.0, 8.0, 5.0, 0.0])
+        rows.append((line_id, "c", store, rng.choice(["a", "b"]), when, price))
+    df = spark.createDataFrame(rows, "line_id long, chain_id string, store_id string, item_code string, "
+                                     "price_update_date timestamp_ntz, item_price double")
+    got = sorted((r.line_id, r.prev_price) for r in jobs.drop_alerts(df, 0.85).collect())
+    want = []
+    series = {}
+    for r in sorted(rows, key=lambda r: (r[4], r[0])):
+        key = (r[1], r[2], r[3])
+        prev = series.get(key)
+        if prev is not None and prev > 0 and r[5] / prev < 0.85:
+            want.append((r[0], prev))
+        series[key] = r[5]
+    assert got == sorted(want)
