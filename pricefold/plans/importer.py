@@ -43,6 +43,8 @@ def import_items_and_prices(
     report: ImportReport | None = None,
     after_step: Callable[[str], None] | None = None,
     freeze_dir: str | None = None,
+    null_safe: bool = False,
+    once_per_key: bool = False,
 ) -> ImportReport:
     """Append placeholder products for unseen codes, then unseen price rows.
 
@@ -51,6 +53,10 @@ def import_items_and_prices(
     a row with a NULL key part is appended on every run. Parquet tables are
     read as frozen file lists already; for a database target pass
     ``freeze_dir`` to judge against a Parquet copy taken at the start.
+
+    Two opt-in fixes: ``null_safe`` lets NULL key parts match NULL, so such
+    rows are not appended again on every run; ``once_per_key`` appends one row
+    per new key and delivery instead of one per occurrence.
     """
     report = report or ImportReport()
     items_before = tables.read("product_dim", exclude_tag=tag)
@@ -66,7 +72,7 @@ def import_items_and_prices(
         report.rows_added["product_dim"] = tables.append("product_dim", placeholders, tag).rows
         if after_step:
             after_step("product_dim")
-        added = deltas.new_prices(rows, prices_before).select(*PRICE_COLUMNS)
+        added = price_delta(rows, prices_before, null_safe, once_per_key).select(*PRICE_COLUMNS)
         report.rows_added["price_facts"] = tables.append("price_facts", added, tag).rows
         if after_step:
             after_step("price_facts")
@@ -75,6 +81,13 @@ def import_items_and_prices(
     return report
 
 
+def price_delta(rows: DataFrame, prices_before: DataFrame, null_safe: bool = False, once_per_key: bool = False):
+    """The price rows an import appends: new against the table before the run,
+    optionally null-safe and optionally one row per new key."""
+    delta = deltas.new_prices(rows, prices_before, null_safe=null_safe)
+    return deltas.dedupe_new_prices(delta) if once_per_key else delta
+
+
 def import_stores(
     store_lines: DataFrame,
     tables,
@@ -133,6 +146,26 @@ def run_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.as_dataframe(spark)
 
 
+def _variant_job(spark: SparkSession, data_dir: str, label: str, null_safe: bool, once_per_key: bool) -> DataFrame:
+    tables = target_tables(spark, data_dir, label)
+    lines = inputs.price_lines(spark, data_dir)
+    import_items_and_prices(lines, tables, tag="run", null_safe=null_safe, once_per_key=once_per_key)
+    # The delta as appended, with its line ids or occurrence counts; the inputs
+    # are the frozen tables before the run, so it equals what was written.
+    rows = deltas.with_item_code(feeds.strict_price_rows(lines))
+    return price_delta(rows, tables.read("price_facts", exclude_tag="run"), null_safe, once_per_key)
+
+
+def import_prices_null_safe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append new prices with NULL key parts matching NULL; returns the rows appended."""
+    return _variant_job(spark, data_dir, "import-null-safe", null_safe=True, once_per_key=False)
+
+
+def import_prices_deduplicated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each new price key once per delivery; returns the rows appended with their counts."""
+    return _variant_job(spark, data_dir, "import-once", null_safe=False, once_per_key=True)
+
+
 class StopRequested(RuntimeError):
     """Raised by a step hook to stop an import part-way."""
 

@@ -154,3 +154,13 @@ def test_dedupe_keeps_one_candidate_per_key(spark):
     out = deltas.dedupe_new_prices(deltas.new_prices(rows, spark.createDataFrame([], TABLE_SCHEMAS["price_facts"])))
     got = out.collect()
     assert len(got) == 1 and got[0].n_seen == 3 and got[0].item_price == 1.0
+
+
+def test_opt_in_imports_append_what_they_return(spark, tmp_path):
+    df = lines(spark, [("s1", "A.csv", price_line("k", when=w)) for w in ("", "", "2016-08-13 00:00:00", "2016-08-13 00:00:00")])
+    for null_safe, once, want_first, want_second in ((True, False, 4, 0), (False, True, 2, 1)):
+        t = tables(spark, tmp_path, f"opt-{null_safe}-{once}")
+        seed(spark, t)
+        first = import_items_and_prices(df, t, "r1", null_safe=null_safe, once_per_key=once)
+        second = import_items_and_prices(df, t, "r2", null_safe=null_safe, once_per_key=once)
+        assert (first.rows_added["price_facts"], second.rows_added["price_facts"]) == (want_first, want_second)

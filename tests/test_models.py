@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from pricefold.operators import models
-from pricefold.plans import feed_jobs
+from pricefold.plans import feed_jobs, importer
 from pricefold.schemas import PRICES_SCHEMA
 
 DAY = datetime.datetime(2025, 11, 1, 8, 0, 0)
@@ -94,7 +94,8 @@ def test_deduplicated_import_rows_come_from_one_candidate(spark, request, folder
         by_key[(c.chain_id, c.store_id, c.item_code, c.price_update_date)].append(
             (c.sub_chain_id, c.item_id, c.item_price, c.qty)
         )
-    out = feed_jobs.import_prices_deduplicated(spark, data_dir).collect()
+    out = importer.import_prices_deduplicated_job(spark, data_dir).collect()
+    assert sorted(map(tuple, out)) == sorted(map(tuple, feed_jobs.import_prices_deduplicated(spark, data_dir).collect()))
     assert len(out) == len(by_key)
     for r in out:
         key = (r.chain_id, r.store_id, r.item_code, r.price_update_date)

@@ -31,6 +31,7 @@ CASES = [
     (feed_jobs.new_prices, feed_sql.NEW_PRICES_SQL),
     (feed_jobs.new_stores, feed_sql.NEW_STORES_SQL),
     (feed_jobs.import_prices_null_safe, feed_sql.NEW_PRICES_NULL_SAFE_SQL),
+    (importer.import_prices_null_safe_job, feed_sql.NEW_PRICES_NULL_SAFE_SQL),
     (feed_jobs.store_scd2_history, feed_sql.STORE_VERSIONS_SQL),
     (feed_jobs.value_frequency, feed_sql.VALUE_FREQUENCY_SQL),
     (feed_jobs.frequency_rank, feed_sql.FREQUENCY_RANK_SQL),
