@@ -6,6 +6,8 @@ import datetime
 
 import pytest
 
+from helpers import normalized
+
 from pricefold.operators import models
 from pricefold.plans import feed_jobs, importer
 from pricefold.schemas import PRICES_SCHEMA
@@ -95,7 +97,7 @@ def test_deduplicated_import_rows_come_from_one_candidate(spark, request, folder
             (c.sub_chain_id, c.item_id, c.item_price, c.qty)
         )
     out = importer.import_prices_deduplicated_job(spark, data_dir).collect()
-    assert sorted(map(tuple, out)) == sorted(map(tuple, feed_jobs.import_prices_deduplicated(spark, data_dir).collect()))
+    assert normalized(out) == normalized(feed_jobs.import_prices_deduplicated(spark, data_dir).collect())
     assert len(out) == len(by_key)
     for r in out:
         key = (r.chain_id, r.store_id, r.item_code, r.price_update_date)
