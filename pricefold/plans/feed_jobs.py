@@ -80,12 +80,7 @@ def new_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each store across deliveries, with validity ranges."""
     observations = stores.store_observations(chosen_store_rows(spark, data_dir))
-    empty = observations.limit(0).selectExpr(
-        "chain_id", "store_id", "snapshot AS valid_from", "CAST(NULL AS STRING) AS valid_to",
-        "CAST(NULL AS BOOLEAN) AS is_current", "chain_name", "store_name", "store_address", "store_city",
-        "store_zipcode",
-    )
-    return stores.merge_store_versions(empty, observations)
+    return stores.merge_store_versions(stores.empty_versions(spark), observations)
 
 
 def history_votes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,25 @@ def test_file_quality_law(spark):
     assert report.n_valid == 5 and report.n_malformed == 4
     assert report.n_lines == report.n_blank + report.n_valid + report.n_malformed
     assert report.n_null_code == 1 and report.n_null_time == 1
+
+
+
+def test_store_versions_merge_one_delivery_at_a_time(spark):
+    made_up = [
+        # Made-up stores: one renamed and renamed back, one losing its zip code.
+        ("s1", "stores_1.csv", "1|c|7|first|a|x|z"),
+        ("s1", "stores_1.csv", "1|c|8|other|a|x|z"),
+        ("s2", "stores_2.csv", "1|c|7|second|a|x|z"),
+        ("s2", "stores_2.csv", "1|c|8|other|a|x|"),
+        ("s3", "stores_3.csv", "1|c|7|second|a|x|z"),
+        ("s4", "stores_4.csv", "1|c|7|first|a|x|z"),
+        ("s4", "stores_4.csv", "1|c|8|other|a|x|"),
+    ]
+    obs = stores.store_observations(feeds.strict_store_rows(lines(spark, made_up)))
+    all_at_once = stores.merge_store_versions(stores.empty_versions(spark), obs)
+    versions = stores.empty_versions(spark)
+    for snapshot in ("s1", "s2", "s3", "s4"):
+        versions = stores.merge_store_versions(versions, obs.where(obs.snapshot == snapshot))
+    assert sorted(map(tuple, versions.collect()), key=repr) == sorted(map(tuple, all_at_once.collect()), key=repr)
+    seven = sorted((r.valid_from, r.valid_to, r.is_current, r.store_name) for r in all_at_once.collect() if r.store_id == "7")
+    assert seven == [("s1", "s2", False, "first"), ("s2", "s4", False, "second"), ("s4", None, True, "first")]
