@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricefold.workspace import shared_dir
+
 
 def approx_distinct(rows: DataFrame, group: str, column: str, rsd: float = 0.003) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``column`` values per ``group``.
@@ -57,12 +59,16 @@ def heavy_hitters(rows: DataFrame, column: str, support: float = 0.01, error: fl
     summaries = rows.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull()).mapInPandas(
         _misra_gries(counters, column), summary_schema
     )
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("value").isNull()).agg(F.sum("count")).scalar()
+    # The merged summary has at most (tasks x counters) rows. Checkpointing it
+    # to the shared folder makes the data pass happen once, and the total row
+    # count is then read from the summary instead of from the data again.
+    shared_dir(rows.sparkSession)
+    merged = summaries.groupBy("value").agg(F.sum("count").alias("count")).checkpoint()
+    total = merged.where(F.col("value").isNull()).agg(F.sum("count")).first()[0] or 0
     threshold = support - error / 2.0
     return (
         merged.where(F.col("value").isNotNull())
-        .withColumn("est_share", F.col("count") / total)
+        .withColumn("est_share", F.col("count") / F.lit(max(total, 1)))
         .where(F.col("est_share") >= threshold)
         .select(F.col("value").alias(column), "est_share")
     )
