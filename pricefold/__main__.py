@@ -4,6 +4,7 @@
 
 ``--landing`` is a landing tree (``<root>/<snapshot>/output/<file>``); use
 ``--price-lines`` and ``--store-lines`` instead for Parquet tables of lines.
+``compact`` folds the appends of many runs into one version of each table.
 The warehouse holds the target tables (``product_dim``, ``price_facts``,
 ``store_dim``) and the snapshot-partitioned ``feed_history``. ``--run-id``
 tags every write of the run, so running the same command again after a
@@ -21,7 +22,7 @@ from pricefold.sources.history import HistoryTable
 from pricefold.sources.lines import read_landing_tree, read_lines_table, spread
 from pricefold.sources.tables import ParquetTables
 
-COMMANDS = ("import", "load-history", "reload-history", "enhance", "refresh")
+COMMANDS = ("import", "load-history", "reload-history", "enhance", "refresh", "compact")
 
 
 def _lines(spark: SparkSession, args) -> tuple:
@@ -56,6 +57,10 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         report["history_reloaded"] = True
     if args.command in ("enhance", "refresh"):
         report["products_written"] = history.enhance_items(tables, hist, f"{args.run_id}-enhance")
+    if args.command == "compact":
+        report["rows_kept"] = {
+            name: tables.compact(name, f"{args.run_id}-compact").rows for name in importer.TABLE_SCHEMAS
+        }
     return report
 
 

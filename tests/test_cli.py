@@ -28,3 +28,22 @@ def test_refresh_over_a_landing_tree(spark, tmp_path):
     assert spark.read.parquet(f"{warehouse}/feed_history").count() == 3
     names = {r.item_code: r.item_name for r in tables.read("product_dim").collect()}
     assert names == {"1": "milk", "2": "tea"}
+
+
+def test_import_from_line_tables_then_compact(spark, tmp_path):
+    from builders import lines
+    from pricefold.plans.importer import TABLE_SCHEMAS
+    from pricefold.sources.tables import ParquetTables
+
+    price_path, store_path = str(tmp_path / "price_lines"), str(tmp_path / "store_lines")
+    lines(spark, [("s1", "A.csv", price_line("1")), ("s1", "A.csv", price_line("2"))]).write.parquet(price_path)
+    lines(spark, [("s1", "stores_1.csv", "1|c|23|s|a|x|z")]).write.parquet(store_path)
+    warehouse = str(tmp_path / "warehouse")
+    base = ["--warehouse", warehouse, "--price-lines", price_path, "--store-lines", store_path]
+    assert run(spark, ["import", "--run-id", "a", *base])["rows_added"]["price_facts"] == 2
+    tables = ParquetTables(spark, warehouse, TABLE_SCHEMAS)
+    before = sorted(map(tuple, tables.read("price_facts").collect()), key=repr)
+    report = run(spark, ["compact", "--run-id", "c", "--warehouse", warehouse])
+    assert report["rows_kept"] == {"product_dim": 2, "price_facts": 2, "store_dim": 1}
+    assert all(len(tables.live_folders(name)) == 1 for name in TABLE_SCHEMAS)
+    assert sorted(map(tuple, tables.read("price_facts").collect()), key=repr) == before
