@@ -108,3 +108,19 @@ def test_compact_keeps_rows_and_collapses_folders(spark, tmp_path):
     t.compact("items", "compact1")
     assert len(t.live_folders("items")) == 1
     assert sorted(r.item_code for r in t.read("items").collect()) == ["0", "1", "2"]
+
+
+def test_reload_empties_a_snapshot_without_rows(spark, tmp_path):
+    from builders import lines, price_line
+    from pricefold.plans.history import reload_history
+    from pricefold.sources.history import partition_value
+
+    h = HistoryTable(spark, str(tmp_path / "h"))
+    h.append(spark.createDataFrame([(s,) + (None,) * 10 + ("c", None) for s in ("s1", "s2", "s2")], HISTORY_SCHEMA))
+    # s2 is delivered again with a price file holding only a blank line.
+    delivery = lines(spark, [("s1", "A.csv", price_line("9")), ("s2", "A.csv", "")])
+    reload_history(delivery, h)
+    reload_history(delivery, h)
+    assert sorted((r.snapshot, r.item_code) for r in h.read().collect()) == [("s1", "9")]
+    assert partition_value("2025-11-16_06_00_00") == "2025-11-16_06_00_00"
+    assert partition_value("a:b/c") == "a%3Ab%2Fc"
