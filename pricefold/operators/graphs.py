@@ -3,46 +3,58 @@ shared items.
 
 Links are kept bipartite (a code or spelling node joined to the item node
 that carries it), so a busy item adds one edge per member instead of every
-pair of members. Components are found by min-label propagation with pointer
-jumping: each round a node takes the smallest label among its neighbours and
-then the label of its label, which halves distances in long chains. Every
-round is checkpointed to the shared folder, so lineage stays short and a lost
-executor recomputes at most one round.
+pair of members. Components are found by alternating two rewrites of the edge
+list: hang every node on its neighbour's smallest neighbour, then hang a node's
+smaller neighbours on the smallest of them. Long chains at least halve each
+time, and the list ends as one star around the smallest node of each component.
+Every rewrite is stored in the shared folder and read back, so plans stay short,
+a lost executor costs one rewrite, and the joins can split a busy node.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefold.workspace import shared_dir
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``edges(src, dst)`` of string node ids -> ``(node, component)`` where the
-    component is the smallest node id it is connected to."""
-    shared_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.min("src")).alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        spread = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), jumped.alias("label")
+from pricefold.workspace import stored
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node's smallest smaller neighbour."""
+    return stored(edges.groupBy(F.col("node").alias("of")).agg(F.min("near").alias("parent")), "parents")
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    total = F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count("*"), total).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` of node ids -> ``(node, component)`` where the
+    component is the smallest node id it is connected to.
+
+    Edges with a null end are ignored; a node linked only to itself is its own
+    component. Runs until nothing changes, whatever the length of the chains.
+    """
+    known = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = stored(known.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near")).distinct(), "links")
+    alone = links.where(F.col("node") == F.col("near")).select("node")
+    stars = links.where(F.col("node") != F.col("near"))
+    before, now = None, _fingerprint(stars)
+    while now != before:
+        hung = stars.join(_parents(stars), F.col("near") == F.col("of"), "left").select(
+            "node", F.coalesce("parent", "near").alias("near")
         )
-        updated = hop.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        stars = stored(hung.distinct(), "links")
+        joined = stars.join(_parents(stars), F.col("node") == F.col("of"))
+        pulled = joined.select(F.explode(F.array("node", "near")).alias("node"), F.col("parent").alias("near"))
+        stars = stored(pulled.where(F.col("node") != F.col("near")).distinct(), "links")
+        before, now = now, _fingerprint(stars)
+    roots = stars.select(F.col("near").alias("node"))
+    return (
+        stars.select("node", F.col("near").alias("component"))
+        .unionByName(roots.unionByName(alone).select("node", F.col("node").alias("component")))
+        .groupBy("node")
+        .agg(F.min("component").alias("component"))
+    )
 
 
 def grouped_members(membership: DataFrame, member: str, carrier: list[str]) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Jobs that cut lineage or keep intermediate tables write them under the folder
 that the cluster names in ``spark.checkpoint.dir``, which every executor can
-reach. Only when a session has no such folder (a local run or a test) does
-the library make one of its own and register it with the session.
+reach. Only a local session without such a folder (a laptop run or a test) gets
+a temporary one of its own; on a cluster the setting is required, because other
+machines cannot see a temporary folder.
 """
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="pricefold-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -31,3 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/pricefold-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps then read it instead of computing it again, it outlives lost
+    executors, and joins see a plain scan, whose skewed partitions adaptive
+    execution can split.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
