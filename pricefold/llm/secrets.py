@@ -51,6 +51,8 @@ def _ways(parsed) -> list[str]:
         name = str(op)
         if name == "LITERAL":
             part = [chr(value)]
+        elif name == "IN" and len(value) <= 8 and all(str(kind) == "LITERAL" for kind, _ in value):
+            part = [chr(code) for _, code in value]
         elif name == "SUBPATTERN":
             part = _ways(value[-1])
         elif name == "BRANCH":
@@ -76,8 +78,9 @@ def trigram_query(pattern: str) -> list[set[str]]:
 
 def trigram_postings(text: Column, trigrams: list[str]) -> Column:
     """The document's entries in the index: which of ``trigrams`` its text holds, in any case."""
-    folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.filter(F.array(*map(F.lit, trigrams)), lambda trigram: F.contains(folded, trigram))
+    known = F.array(*map(F.lit, trigrams))
+    # As the element of an array, the lower-case text is made once, not once for each trigram.
+    return F.transform(F.array(F.lower(text)), lambda folded: F.filter(known, lambda trigram: F.contains(folded, trigram)))[0]
 
 
 def _listed(postings: Column, query: list[set[str]]) -> Column:
