@@ -46,8 +46,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word of a slice, and where each text's words begin among them."""
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For the words of a slice: first bytes, lengths, 64-bit hashes, and where each text's words begin among them."""
     inside = IS_WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -55,10 +55,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return starts, starts, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     place = np.arange(len(data)) - np.repeat(np.append(starts[0], starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
     hashes = np.add.reduceat(_BYTE_VALUE[data] * _PLACE_VALUE[place & 4095], starts)
-    return mixed(hashes), np.searchsorted(starts, offsets)
+    return starts, np.add.reduceat(inside, starts, dtype=np.int64), mixed(hashes), np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of a slice, and where each text's words begin among them."""
+    return word_places(data, offsets)[2:]
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
