@@ -28,10 +28,10 @@ COMMANDS = ("import", "load-history", "reload-history", "enhance", "refresh", "c
 def _lines(spark: SparkSession, args) -> tuple:
     if args.landing:
         tree = read_landing_tree(spark, args.landing)
-        return spread(spark, tree), tree
+        return spread(tree, args.parse_tasks), tree
     if not (args.price_lines and args.store_lines):
         raise SystemExit("give --landing, or both --price-lines and --store-lines")
-    return (spread(spark, read_lines_table(spark, args.price_lines)), read_lines_table(spark, args.store_lines))
+    return (spread(read_lines_table(spark, args.price_lines), args.parse_tasks), read_lines_table(spark, args.store_lines))
 
 
 def run(spark: SparkSession, argv: list[str]) -> dict:
@@ -42,6 +42,7 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
     parser.add_argument("--landing", help="landing tree <root>/<snapshot>/output/<file>")
     parser.add_argument("--price-lines", help="Parquet table of price-file lines")
     parser.add_argument("--store-lines", help="Parquet table of store-file lines")
+    parser.add_argument("--parse-tasks", type=int, help="deal price lines out to so many tasks, for deliveries of one large file")
     args = parser.parse_args(argv)
 
     tables = ParquetTables(spark, args.warehouse, importer.TABLE_SCHEMAS)

@@ -17,10 +17,10 @@ def ean13_check_ok(code: Column) -> Column:
 
 def code_kind(code: Column) -> Column:
     """'ean13', 'ean13_bad_check', 'internal' (1 to 12 digits) or 'other'."""
-    thirteen = code.rlike("^[0-9]{13}$")
+    thirteen = code.rlike(r"^[0-9]{13}\z")
     return (
         F.when(thirteen & ean13_check_ok(code), "ean13")
         .when(thirteen, "ean13_bad_check")
-        .when(code.rlike("^[0-9]{1,12}$"), "internal")
+        .when(code.rlike(r"^[0-9]{1,12}\z"), "internal")
         .otherwise("other")
     )

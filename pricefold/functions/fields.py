@@ -17,25 +17,15 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"|][^|]*+|)'
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 # A date-time as the feeds write it, 'yyyy-MM-dd HH:mm:ss' without a zone.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # The text a lenient load reads as NULL.
 NULL_MARKER = "\\N"
 
 
-def shape_pattern(n_fields: int) -> str:
-    """Regex that matches a whole line of exactly ``n_fields`` well-formed fields."""
-    return "^" + FIELD_PATTERN + r"(?:\|" + FIELD_PATTERN + "){" + str(n_fields - 1) + "}$"
-
-
-def has_shape(line: Column, n_fields: int) -> Column:
-    """True when the line splits into exactly ``n_fields`` well-formed fields."""
-    return line.rlike(shape_pattern(n_fields))
-
-
 def raw_fields(line: Column) -> Column:
     """The line's well-formed fields, quotes still in place, in one regex pass.
 
@@ -48,7 +38,7 @@ def raw_fields(line: Column) -> Column:
 
 def tiles_line(raw: Column, line: Column, n_fields: int) -> Column:
     """True when ``raw`` (from :func:`raw_fields`) is exactly ``n_fields``
-    well-formed fields making up the whole line; equivalent to :func:`has_shape`."""
+    well-formed fields making up the whole line."""
     return (F.size(raw) == n_fields) & (F.array_join(raw, "|") == line)
 
 
@@ -64,12 +54,6 @@ def unquoted(raw: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def quoted_fields(line: Column) -> Column:
-    """Array of the line's fields with quotes resolved; an empty field is NULL.
-    Only meaningful for lines that pass :func:`has_shape`."""
-    return unquoted(raw_fields(line))
-
-
 def plain_fields(line: Column) -> Column:
     """Array of fields split on every '|', quotes meaning nothing."""
     return F.split(line, r"\|", -1)

@@ -10,14 +10,14 @@ from pyspark.sql import types as T
 from pricefold.workspace import shared_dir
 
 
-def approx_distinct(rows: DataFrame, group: str, column: str, rsd: float = 0.003) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``column`` values per ``group``.
+def approx_distinct(rows: DataFrame, group: str, column: str, lg_buckets: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct ``column`` values per ``group``.
 
-    With relative standard deviation 0.003 (about 2^17 registers per group)
-    an estimate stays within 2% of the truth far beyond six deviations;
-    small groups are counted almost exactly by the sparse representation.
+    2^16 buckets give a relative standard error of about 0.4%, so an estimate
+    within 2% is five errors away. Sketches of small groups stay small.
     """
-    return rows.groupBy(group).agg(F.approx_count_distinct(column, rsd).cast("double").alias("approx_items"))
+    sketch = F.hll_sketch_agg(column, F.lit(lg_buckets))
+    return rows.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_items"))
 
 
 def _misra_gries(counters: int, column: str):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricefold.plans import inputs
 from pricefold.schemas import PRICE_COLUMNS, PRICE_KEY, STORE_FIELDS, STORE_KEY
+from pricefold.workspace import run_dir
 
 
 def sort_prices(prices: DataFrame) -> DataFrame:
@@ -29,8 +30,11 @@ def write_clustered(sorted_rows: DataFrame, path: str) -> None:
 
 
 def sorted_price_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """price_facts ordered by chain, store, item code and update time."""
-    return sort_prices(inputs.table(spark, data_dir, "price_facts"))
+    """price_facts exported to files clustered by chain, store, item code and
+    update time; the exported rows in that order."""
+    path = run_dir(spark, "price-export")
+    write_clustered(sort_prices(inputs.table(spark, data_dir, "price_facts")), path)
+    return sort_prices(spark.read.parquet(path))
 
 
 def sorted_store_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

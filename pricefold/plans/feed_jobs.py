@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricefold.operators import deltas, feeds, stores, voting
 from pricefold.plans import inputs
+from pricefold.workspace import stored
 
 
 def price_files_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +23,8 @@ def strict_price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected non-blank price lines with the reason (the quarantine table)."""
-    return feeds.malformed_price_lines(inputs.price_lines(spark, data_dir))
+    """Rejected non-blank price lines with the reason, as written to a quarantine table."""
+    return stored(feeds.malformed_price_lines(inputs.price_lines(spark, data_dir)), "quarantine")
 
 
 def strict_store_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark, read_lines_table(spark, f"{data_dir}/price_lines.parquet"))
+    """The folder's price lines, dealt out to as many tasks as the session's
+    ``pricefold.parse.tasks`` says; unset, they stay as they scan."""
+    tasks = spark.conf.get("pricefold.parse.tasks", None)
+    return spread(read_lines_table(spark, f"{data_dir}/price_lines.parquet"), int(tasks) if tasks else None)
 
 
 def store_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pricefold.plans import inputs
+from pricefold.plans.history import seeded_history
 from pricefold.plans.importer import target_tables
-from pricefold.schemas import HISTORY_COLUMNS
 from pricefold.sources.tables import ParquetTables
 from pricefold.streaming import jobs
 from pricefold.workspace import run_dir
@@ -36,7 +36,8 @@ STREAM_TABLES = {
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.line_stream(spark, data_dir, "price_lines.parquet")
+    # The pattern finds the table both as one file and as a folder of part files.
+    return jobs.line_stream(spark, f"{data_dir}/price_lines.parquet*")
 
 
 def _state(spark: SparkSession, label: str) -> tuple[ParquetTables, str]:
@@ -53,10 +54,9 @@ def stream_import_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append landed price lines to the history exactly once; returns the history."""
-    base = run_dir(spark, "stream-history")
-    jobs.run_to_end(jobs.load_history_stream(_lines(spark, data_dir), f"{base}/feed_history", f"{base}/checkpoint"))
-    old = inputs.table(spark, data_dir, "feed_history").select(*HISTORY_COLUMNS)
-    return old.unionByName(jobs.streamed_history(spark, f"{base}/feed_history"))
+    history = seeded_history(spark, data_dir, "stream-history")
+    jobs.run_to_end(jobs.load_history_stream(_lines(spark, data_dir), history, f"{run_dir(spark, 'stream-history')}/checkpoint"))
+    return history.read()
 
 
 def stream_new_item_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

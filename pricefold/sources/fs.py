@@ -22,6 +22,9 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self._path(path)) if s.isDirectory())
 
+    def list_files(self, path: str) -> list[str]:
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._path(path)) if s.isFile())
+
     def rename(self, src: str, dst: str) -> bool:
         parent = self._path(dst).getParent()
         if not self._fs.exists(parent):

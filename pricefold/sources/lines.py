@@ -21,18 +21,13 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
-def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Spread lines over the session's cores when the scan yields fewer splits.
+def spread(lines: DataFrame, parts: int | None) -> DataFrame:
+    """Lines dealt out to ``parts`` tasks; None leaves them as they scan, without a shuffle.
 
-    Parsing is the CPU-heavy step and runs per task, so lines that arrive as
-    one large row group (or one small micro-batch file) would otherwise parse
-    on one core. Lines that already scan as many splits are left as they
-    are, without a shuffle.
+    Parsing is the CPU-heavy step and runs per task, so this helps where a
+    delivery comes as one large row group, which one task would parse alone.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, "line_id")
+    return lines.repartition(parts, "line_id") if parts else lines
 
 
 def read_landing_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 A table is a folder. Each append is written to a staging folder and
 committed by renaming it to ``delta-<seq>-<tag>``; a replace is committed as
-``base-<seq>-<tag>``. Readers take the newest committed base and the deltas
-after it, so they never see a partial write, and a new version is only
-switched to once it is fully written. The ``tag`` names the run: a run that
+``base-<seq>.<read>-<tag>``, where ``read`` is the last write that the new version
+has seen. Readers take the newest committed base and the deltas it has not seen,
+so they never see a partial write, a new version is only switched to once it is
+fully written, and rows appended meanwhile stay. The ``tag`` names the run: a run that
 restarts with the same tag finds its committed writes and skips them.
 
 The same interface (``read``, ``append``, ``replace``) is offered for JDBC
 targets in :mod:`pricefold.sources.jdbc`.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,6 +46,7 @@ class ParquetTables:
         self.schemas = dict(schemas)
         self.attached = dict(attached or {})
         self.fs = FileSystem(spark, self.root)
+        self._last_read: dict[str, int] = {}
 
     # -- layout -----------------------------------------------------------
     def _dir(self, table: str) -> str:
@@ -54,12 +57,12 @@ class ParquetTables:
         out = []
         for name in self.fs.list_dirs(self._dir(table)):
             parts = name.split("-", 2)
-            if len(parts) == 3 and parts[0] in ("base", "delta") and parts[1].isdigit():
-                out.append((int(parts[1]), parts[0], parts[2], name))
+            if len(parts) == 3 and parts[0] in ("base", "delta"):
+                out.append((int(parts[1].partition(".")[0]), parts[0], parts[2], name))
         return sorted(out)
 
     def live_folders(self, table: str, exclude_tag: str | None = None, exclude_prefix: str | None = None) -> list[str]:
-        """Paths that make up the table: the newest base and the deltas after it.
+        """Paths that make up the table: the newest base and the deltas it has not seen.
         ``exclude_tag`` leaves out one run's writes, giving the table as it
         stood before that run; ``exclude_prefix`` leaves out every run whose
         tag starts with it."""
@@ -67,12 +70,11 @@ class ParquetTables:
             v for v in self._versions(table)
             if v[2] != exclude_tag and not (exclude_prefix and v[2].startswith(exclude_prefix))
         ]
-        start, has_base = 0, False
-        for i, (_, kind, _, _) in enumerate(versions):
-            if kind == "base":
-                start, has_base = i, True
-        paths = [f"{self._dir(table)}/{name}" for _, _, _, name in versions[start:]]
-        if not has_base and table in self.attached:
+        bases = [name for _, kind, _, name in versions if kind == "base"]
+        seen = int(bases[-1].split("-", 2)[1].partition(".")[2]) if bases else -1
+        names = bases[-1:] + [name for seq, kind, _, name in versions if kind == "delta" and seq > seen]
+        paths = [f"{self._dir(table)}/{name}" for name in names]
+        if not bases and table in self.attached:
             paths.insert(0, self.attached[table])
         return paths
 
@@ -84,6 +86,7 @@ class ParquetTables:
         """The table as of now. The file list is fixed when this is called, so
         the DataFrame is a frozen copy that later appends do not change."""
         schema = self.schemas[table]
+        self._last_read[table] = self._next_seq(table) - 1
         folders = self.live_folders(table, exclude_tag, exclude_prefix)
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -92,22 +95,24 @@ class ParquetTables:
     # -- writes -----------------------------------------------------------
     def _next_seq(self, table: str) -> int:
         versions = self._versions(table)
-        return versions[-1][0] + 1 if versions else 0
+        return versions[-1][0] + 1 if versions else 1
 
     def _write(self, table: str, df: DataFrame, kind: str, tag: str, keep_empty: bool) -> WriteResult:
         if tag in self.committed_tags(table):
             done = [n for _, _, t, n in self._versions(table) if t == tag][0]
             rows = self.spark.read.parquet(f"{self._dir(table)}/{done}").count()
             return WriteResult(rows=rows, committed=True, skipped_as_done=True)
-        staging = f"{self._dir(table)}/_staging-{kind}-{tag}"
+        seen = max(0, self._last_read.get(table, self._next_seq(table) - 1))
+        staging = f"{self._dir(table)}/_staging-{kind}-{tag}-{uuid.uuid4().hex}"
         observed = Observation(f"{table}-{kind}-{tag}")
         columns = [f.name for f in self.schemas[table].fields]
-        df.select(*columns).observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging)
+        df.select(*columns).observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
         rows = int(observed.get["rows"])
         if rows == 0 and not keep_empty:
             self.fs.delete(staging)
             return WriteResult(rows=0, committed=False)
-        final = f"{self._dir(table)}/{kind}-{self._next_seq(table):08d}-{tag}"
+        seen = f".{seen:08d}" if kind == "base" else ""
+        final = f"{self._dir(table)}/{kind}-{self._next_seq(table):08d}{seen}-{tag}"
         if not self.fs.rename(staging, final):
             raise RuntimeError(f"could not commit {staging} as {final}")
         return WriteResult(rows=rows, committed=True)
@@ -128,14 +133,11 @@ class ParquetTables:
 
     def replace(self, table: str, df: DataFrame, tag: str) -> WriteResult:
         """Write ``df`` as the table's new version, switched to only when complete.
-        ``df`` may read the table itself: the old version's files stay in place."""
+        ``df`` may read the table itself: the old version's files stay in place.
+        Rows that others append after this object's last ``read`` of the table stay too."""
         return self._write(table, df, "base", tag, keep_empty=True)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def frozen_copy(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and read it back: a copy that later
     changes to the source (a database table, say) cannot alter."""

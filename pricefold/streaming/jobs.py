@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pricefold.operators import deltas, feeds
 from pricefold.schemas import HISTORY_COLUMNS, LINES_SCHEMA, PRICE_COLUMNS, PRICE_KEY
 from pricefold.sources.history import HistoryTable
-from pricefold.sources.lines import spread
 from pricefold.sources.tables import ParquetTables
 
 
@@ -38,6 +37,12 @@ def run_to_end(query: StreamingQuery) -> None:
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
+def stream_tag(spark: SparkSession) -> str:
+    """What the tags of the running stream's writes begin with. A stream keeps
+    its id when it restarts from its checkpoint; another stream has another."""
+    return f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-"
+
+
 def _start(df_writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     return df_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
@@ -45,7 +50,6 @@ def _start(df_writer, checkpoint: str, trigger: dict | None = None) -> Streaming
 # -- prices -----------------------------------------------------------------------
 
 
-STREAM_TAG = "stream-"
 STREAM_KEYS = "stream_price_keys"
 STREAM_KEYS_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampNTZType() if c == "price_update_date" else T.StringType()) for c in PRICE_KEY]
@@ -82,11 +86,12 @@ def import_prices_stream(
     tables.schemas.setdefault(STREAM_KEYS, STREAM_KEYS_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{STREAM_TAG}{batch_id}"
-        rows = deltas.with_item_code(feeds.strict_price_rows(spread(batch.sparkSession, batch)))
+        own = stream_tag(batch.sparkSession)
+        tag = f"{own}{batch_id}"
+        rows = deltas.with_item_code(feeds.strict_price_rows(batch))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         items_before = tables.read("product_dim", exclude_tag=tag)
-        prices_before = tables.read("price_facts", exclude_prefix=STREAM_TAG)
+        prices_before = tables.read("price_facts", exclude_prefix=own)
         streamed = tables.read(STREAM_KEYS, exclude_tag=tag)
         added = snapshot_new_prices(rows.select("snapshot", *PRICE_COLUMNS), prices_before, streamed)
         added = added.persist(StorageLevel.MEMORY_AND_DISK)
@@ -106,19 +111,18 @@ def import_prices_stream(
 
 def load_history_stream(
     lines: DataFrame,
-    history_path: str,
+    history: HistoryTable,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append each landed line, leniently parsed, to a snapshot-partitioned
-    history through the exactly-once file sink."""
-    rows = feeds.lenient_history_rows(lines).select(*HISTORY_COLUMNS)
-    writer = rows.writeStream.format("parquet").partitionBy("snapshot").option("path", history_path)
-    return _start(writer, checkpoint, trigger)
+    """Append each landed line, leniently parsed, to the history, beside what it
+    holds. A batch that runs again after a stop is not loaded twice."""
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = feeds.lenient_history_rows(batch).select(*HISTORY_COLUMNS)
+        history.append(rows, f"{stream_tag(batch.sparkSession)}{batch_id}")
 
-def streamed_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return HistoryTable(spark, history_path).read()
+    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 # -- alerts -----------------------------------------------------------------------
@@ -137,8 +141,8 @@ def new_item_alerts_stream(
     alert whatever the batch boundaries."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        rows = deltas.with_item_code(feeds.strict_price_rows(spread(batch.sparkSession, batch))).join(
+        tag = f"{stream_tag(batch.sparkSession)}{batch_id}"
+        rows = deltas.with_item_code(feeds.strict_price_rows(batch)).join(
             items.select("item_code"), "item_code", "left_anti"
         )
         fresh = rows.select("item_code", F.struct("snapshot", "line_id", "chain_id").alias("_f"))
@@ -227,8 +231,8 @@ def price_drop_alerts_stream(
     time and can change its successor's alert."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        rows = deltas.with_item_code(feeds.strict_price_rows(spread(batch.sparkSession, batch))).where(
+        tag = f"{stream_tag(batch.sparkSession)}{batch_id}"
+        rows = deltas.with_item_code(feeds.strict_price_rows(batch)).where(
             F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull()
         ).select("line_id", *SERIES, "price_update_date", "item_price")
         state.append("observations", rows, tag)
@@ -255,7 +259,7 @@ def listing_counts_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("chain_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-        results.replace("listing_counts", out, f"stream-{batch_id}")
+        results.replace("listing_counts", out, f"{stream_tag(batch.sparkSession)}{batch_id}")
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, trigger)
 
@@ -271,12 +275,12 @@ def latest_price_stream(
     replaces a newer one and replaying a batch changes nothing."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = feeds.strict_price_rows(spread(batch.sparkSession, batch)).where(
+        rows = feeds.strict_price_rows(batch).where(
             F.col("chain_id").isNotNull() & F.col("store_id").isNotNull()
             & F.col("item_code").isNotNull() & F.col("price_update_date").isNotNull()
         ).select(*SERIES, "price_update_date", "snapshot", "line_id", "item_price")
         merged = latest_rows(results.read("latest_prices").unionByName(rows))
-        results.replace("latest_prices", merged, f"stream-{batch_id}")
+        results.replace("latest_prices", merged, f"{stream_tag(batch.sparkSession)}{batch_id}")
 
     return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
