@@ -37,20 +37,23 @@ class WordIds(dict):
 
     Right for tokenizers that lower-case, drop white space and never join
     letters with punctuation: a word's ids then don't depend on its neighbours,
-    its ASCII capitals or a full stop behind it. Remembers KNOWN_WORDS words.
+    its ASCII capitals or a full stop behind it. Remembers up to KNOWN_WORDS words;
+    forms that follow from a known word take at most half of the room.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
+        room = KNOWN_WORDS // 2
         if word[-1:] in (".", ",") and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and not word.islower() and "<" not in word and word != word.lower():
             ids = self[word.lower()]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) < KNOWN_WORDS:
+            room = KNOWN_WORDS
+        if len(self) < room:
             self[word] = ids
         return ids
 
