@@ -8,7 +8,9 @@
 The warehouse holds the target tables (``product_dim``, ``price_facts``,
 ``store_dim``) and the snapshot-partitioned ``feed_history``. ``--run-id``
 tags every write of the run, so running the same command again after a
-failure resumes it instead of appending twice.
+failure resumes it instead of appending twice. With ``--database-url`` the target
+tables are ``items``, ``prices`` and ``store`` in that database; the warehouse then
+holds the history and the copies by which a run resumes.
 """
 
 import argparse
@@ -17,7 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from pricefold.plans import history, importer
+from pricefold.plans import history, importer, roundtrip
 from pricefold.sources.history import HistoryTable
 from pricefold.sources.lines import read_landing_tree, read_lines_table, spread
 from pricefold.sources.tables import ParquetTables
@@ -43,9 +45,15 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
     parser.add_argument("--price-lines", help="Parquet table of price-file lines")
     parser.add_argument("--store-lines", help="Parquet table of store-file lines")
     parser.add_argument("--parse-tasks", type=int, help="deal price lines out to so many tasks, for deliveries of one large file")
+    parser.add_argument("--database-url", help="JDBC address of the database with the target tables")
     args = parser.parse_args(argv)
 
-    tables = ParquetTables(spark, args.warehouse, importer.TABLE_SCHEMAS)
+    if args.database_url and args.command == "compact":
+        raise SystemExit("compact is for Parquet tables")
+    if args.database_url:
+        tables = roundtrip.database_tables(spark, args.database_url, f"{args.warehouse.rstrip('/')}/runs")
+    else:
+        tables = ParquetTables(spark, args.warehouse, importer.TABLE_SCHEMAS)
     hist = HistoryTable(spark, f"{args.warehouse.rstrip('/')}/feed_history")
     report: dict = {"command": args.command, "run_id": args.run_id}
     if args.command in ("import", "refresh"):

@@ -7,6 +7,7 @@ from pricefold.functions.codes import code_kind
 from pricefold.functions.fields import seconds_between, snapshot_time
 from pricefold.functions.text import fold_code
 from pricefold.schemas import PLACEHOLDER
+from pricefold.workspace import stored
 
 
 def barcode_audit(items: DataFrame, rows: DataFrame) -> DataFrame:
@@ -133,15 +134,22 @@ def price_outliers(rows: DataFrame, factor: float = 3.0) -> DataFrame:
     """Valid rows priced more than ``factor`` times above or below their item's
     lower median price. The median is an exact aggregate whose state holds
     one counter per distinct price, so a busy item costs no more than its
-    distinct prices."""
-    priced = rows.where(F.col("item_code").isNotNull() & F.col("item_price").isNotNull())
-    medians = priced.groupBy("item_code").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY item_price)").alias("median_price")
+    distinct prices. Both sides of the join are stored first: the lines are
+    parsed once, and adaptive execution can split a busy item's rows."""
+    priced = stored(
+        rows.where(F.col("item_code").isNotNull() & F.col("item_price").isNotNull())
+        .select("line_id", "item_code", "item_price"),
+        "priced-rows",
+    )
+    medians = stored(
+        priced.groupBy("item_code").agg(
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY item_price)").alias("median_price")
+        ),
+        "item-medians",
     )
     ratio = F.col("item_price") / F.col("median_price")
     return (
-        priced.select("line_id", "item_code", "item_price")
-        .join(medians, "item_code")
+        priced.join(medians, "item_code")
         .where(F.col("median_price") > 0)
         .withColumn("ratio", ratio)
         .where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))

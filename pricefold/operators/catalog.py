@@ -1,11 +1,19 @@
-"""Manufacturers, categories and drill-down rollups over the prices table."""
+"""Manufacturers, categories and drill-down rollups over the prices table.
+
+One item code can be on a large share of all rows. Prices are therefore summed up
+per item before they meet the item's category or manufacturer, so that no raw rows
+are shuffled to a busy code. Where rows must stay, the small side is stored first:
+joins of two plain scans are those whose skewed partitions adaptive execution splits.
+"""
 
 import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefold.operators.prices import current_prices
 from pricefold.schemas import PLACEHOLDER
+from pricefold.workspace import stored
 
 
 def manufacturer_of_code(items: DataFrame) -> DataFrame:
@@ -49,18 +57,24 @@ def item_category(categories: DataFrame) -> DataFrame:
     )
 
 
-def with_category(prices: DataFrame, categories: DataFrame) -> DataFrame:
-    return prices.join(item_category(categories), "item_code")
+def price_sums(prices: DataFrame, *keys) -> DataFrame:
+    """Sum ``_sum`` and number ``_n`` of the prices for each item and ``keys``."""
+    return prices.groupBy("item_code", *keys).agg(F.sum("item_price").alias("_sum"), F.count("*").alias("_n"))
+
+
+def mean_price():
+    """Mean over all rows behind :func:`price_sums`."""
+    return (F.sum("_sum") / F.sum("_n")).alias("avg_price")
 
 
 def category_daily_price_index(prices: DataFrame, categories: DataFrame, base_day: datetime.date) -> DataFrame:
     """Per category and day, 100 x mean over items of (day price / base-day price),
     an item's day price being the mean of its prices that day."""
+    timed = prices.where(F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull())
     day_price = (
-        with_category(prices.where(F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull()),
-                      categories)
-        .groupBy("category", "item_code", F.to_date("price_update_date").alias("day"))
+        timed.groupBy("item_code", F.to_date("price_update_date").alias("day"))
         .agg(F.avg("item_price").alias("p"))
+        .join(item_category(categories), "item_code")
     )
     base = day_price.where(F.col("day") == F.lit(base_day)).where(F.col("p") > 0).select(
         "item_code", F.col("p").alias("base_p")
@@ -74,12 +88,12 @@ def category_daily_price_index(prices: DataFrame, categories: DataFrame, base_da
 
 def category_trend_rollup(prices: DataFrame, categories: DataFrame) -> DataFrame:
     """Weekly mean price per category, with category subtotals and a grand total."""
-    rows = with_category(
-        prices.where(F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull()), categories
-    ).withColumn("week_start", F.to_date(F.date_trunc("week", "price_update_date")))
+    timed = prices.where(F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull())
+    week = F.to_date(F.date_trunc("week", "price_update_date")).alias("week_start")
+    rows = price_sums(timed, week).join(item_category(categories), "item_code")
     level = F.when(F.grouping_id() == 0, "week").when(F.grouping_id() == 1, "category").otherwise("all")
     return rows.rollup("category", "week_start").agg(
-        F.count("*").alias("n_rows"), F.avg("item_price").alias("avg_price"), level.alias("level")
+        F.sum("_n").alias("n_rows"), mean_price(), level.alias("level")
     ).select("level", "category", "week_start", "n_rows", "avg_price")
 
 
@@ -95,19 +109,21 @@ def chain_store_rollup(prices: DataFrame) -> DataFrame:
 
 def chain_category_cube(prices: DataFrame, categories: DataFrame) -> DataFrame:
     """Mean price and rows over every combination of chain and category."""
-    rows = with_category(prices.where(F.col("chain_id").isNotNull() & F.col("item_price").isNotNull()), categories)
+    priced = prices.where(F.col("chain_id").isNotNull() & F.col("item_price").isNotNull())
+    rows = price_sums(priced, "chain_id").join(item_category(categories), "item_code")
     return rows.cube("chain_id", "category").agg(
         (F.grouping("chain_id") == 0).alias("by_chain"),
         (F.grouping("category") == 0).alias("by_category"),
-        F.count("*").alias("n_rows"),
-        F.avg("item_price").alias("avg_price"),
+        F.sum("_n").alias("n_rows"),
+        mean_price(),
     ).select("by_chain", "by_category", "chain_id", "category", "n_rows", "avg_price")
 
 
 def approx_price_quartiles(prices: DataFrame, categories: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of stored prices per category from a mergeable quantile sketch
     (rank error at most n / accuracy); n_rows is exact."""
-    rows = with_category(prices.where(F.col("item_price").isNotNull()), categories)
+    known = stored(item_category(categories), "item-categories")
+    rows = prices.where(F.col("item_price").isNotNull()).select("item_code", "item_price").join(known, "item_code")
     q = F.percentile_approx("item_price", [0.25, 0.5, 0.75], accuracy)
     return rows.groupBy("category").agg(F.count("*").alias("n_rows"), q.alias("_q")).select(
         "category", "n_rows", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
@@ -133,12 +149,60 @@ def price_history_per_item_chain(prices: DataFrame) -> DataFrame:
 def manufacturer_price_trend(prices: DataFrame, items: DataFrame) -> DataFrame:
     """Weekly mean price per manufacturer with each item weighted equally: the
     mean over its items of each item's mean price that week."""
-    rows = prices.where(F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull()).join(
-        manufacturer_of_code(items).where(F.col("manufacturer").isNotNull()), "item_code"
+    timed = prices.where(F.col("item_price").isNotNull() & F.col("price_update_date").isNotNull())
+    made = manufacturer_of_code(items).where(F.col("manufacturer").isNotNull())
+    week = F.to_date(F.date_trunc("week", "price_update_date")).alias("week_start")
+    return price_sums(timed, week).join(made, "item_code").groupBy("manufacturer", "week_start").agg(
+        F.count("*").alias("n_items"),
+        F.sum("_n").alias("n_rows"),
+        F.avg(F.col("_sum") / F.col("_n")).alias("avg_item_price"),
+    )
+
+
+def category_price_spread(prices: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category and chain, how far the chain's current prices lie above the cheapest chain.
+
+    An item counts once, however many stores sell it, and only where two or more
+    chains do: 100 means cheapest on every item, 110 means 10% dearer on average.
+    """
+    of_item = Window.partitionBy("item_code")
+    compared = (
+        current_prices(prices).groupBy("item_code", "chain_id").agg(F.avg("price").alias("_avg"))
+        .withColumns({"_low": F.min("_avg").over(of_item), "_chains": F.count("*").over(of_item)})
+        .where((F.col("_chains") >= 2) & (F.col("_low") > 0))
+    )
+    return compared.join(item_category(categories), "item_code").groupBy("category", "chain_id").agg(
+        F.count("*").alias("n_items"), (100 * F.avg(F.col("_avg") / F.col("_low"))).alias("spread_index")
     )
-    per_item = rows.groupBy(
-        "manufacturer", F.to_date(F.date_trunc("week", "price_update_date")).alias("week_start"), "item_code"
-    ).agg(F.avg("item_price").alias("_p"), F.count("*").alias("_n"))
-    return per_item.groupBy("manufacturer", "week_start").agg(
-        F.count("*").alias("n_items"), F.sum("_n").alias("n_rows"), F.avg("_p").alias("avg_item_price")
+
+
+def smallest_real(column: str):
+    """The smallest value of a group that is neither NULL, empty nor the placeholder."""
+    return F.min(F.when(~F.col(column).isin("", PLACEHOLDER), F.col(column))).alias(column)
+
+
+DASHBOARD_COLUMNS = [
+    "chain_id", "chain_name", "store_id", "store_name", "store_city", "item_code", "item_name",
+    "manufacture_name", "manufacture_country", "category", "price_update_date", "item_price",
+]
+
+
+def dashboard_prices(prices: DataFrame, items: DataFrame, store: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every price row with the names of its product, store, chain and category.
+
+    Each lookup has one row per key, so no price row is lost or multiplied.
+    Product names and category are put together first: one join on the item code.
+    """
+    named = items.groupBy("item_code").agg(*[smallest_real(c) for c in ("item_name", "manufacture_name", "manufacture_country")])
+    products = named.unionByName(item_category(categories), allowMissingColumns=True).groupBy("item_code").agg(
+        *[F.max(c).alias(c) for c in ("item_name", "manufacture_name", "manufacture_country", "category")]
+    )
+    chains = store.groupBy("chain_id").agg(smallest_real("chain_name"))
+    places = store.groupBy("chain_id", "store_id").agg(smallest_real("store_name"), smallest_real("store_city"))
+    return (
+        prices.select("chain_id", "store_id", "item_code", "price_update_date", "item_price")
+        .join(stored(products, "products"), "item_code", "left")
+        .join(stored(places, "stores"), ["chain_id", "store_id"], "left")
+        .join(stored(chains, "chains"), "chain_id", "left")
+        .select(*DASHBOARD_COLUMNS)
     )

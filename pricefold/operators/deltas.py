@@ -69,6 +69,19 @@ def new_prices(rows: DataFrame, prices: DataFrame, null_safe: bool = False) -> D
     return joined.select(*[c for c in ["line_id"] + PRICE_COLUMNS if c in feed.columns])
 
 
+def within_times_of(prices: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``prices`` that can share a key with ``rows``: those within their range of
+    update times, and those without a time. The range is found first, so that it
+    reaches the scan as a plain filter; ``rows`` should be cheap to read twice."""
+    when = F.col("price_update_date")
+    # As text: a time without a zone must not pass through the session's zone.
+    first, last = rows.agg(F.min(when).cast("string"), F.max(when).cast("string")).first()
+    if first is None:
+        return prices.where(when.isNull())
+    bounds = [F.lit(t).cast("timestamp_ntz") for t in (first, last)]
+    return prices.where(when.isNull() | when.between(*bounds))
+
+
 def dedupe_new_prices(candidates: DataFrame) -> DataFrame:
     """One row per distinct key of the candidates (NULLs group together).
 

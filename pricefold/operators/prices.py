@@ -9,6 +9,8 @@ length is the number of distinct update times of one store and item.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefold.schemas import PRICE_COLUMNS, PRICE_KEY
+
 SERIES = ["chain_id", "store_id", "item_code"]
 
 
@@ -324,3 +326,63 @@ def assortment_overlap(prices: DataFrame) -> DataFrame:
         )
         .withColumn("jaccard", F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common")))
     )
+
+
+def price_follow_rate(prices: DataFrame, days: int = 7) -> DataFrame:
+    """How often one chain repeats another's price move on an item within ``days`` days.
+
+    A chain moves an item up or down on a day when any of its stores does, however
+    many do. Moves are made distinct first, so the windows over an item hold at most
+    its chains times its days. Chain pairs are formed once per distinct set of chains,
+    not once per move.
+    """
+    previous = F.lag("price").over(Window.partitionBy(*SERIES).orderBy("price_update_date"))
+    marks = (
+        series_points(prices)
+        .withColumn("_up", F.when(F.col("price") != previous, F.col("price") > previous))
+        # Points without a move only tell that the chain sells the item: one row is enough.
+        .select("chain_id", "item_code", "_up",
+                F.when(F.col("_up").isNotNull(), F.unix_date(F.to_date("price_update_date"))).alias("_day"))
+        .distinct()
+    )
+    soon_after = Window.partitionBy("item_code", "_up").orderBy("_day").rangeBetween(1, days)
+    moves = (
+        marks.withColumn("_sellers", F.sort_array(F.collect_set("chain_id").over(Window.partitionBy("item_code"))))
+        .where(F.col("_up").isNotNull())
+        .withColumn("_followers", F.sort_array(F.collect_set("chain_id").over(soon_after)))
+        .groupBy(F.col("chain_id").alias("leader"), "_sellers", "_followers")
+        .agg(F.count("*").alias("_n"))
+    )
+    followed = F.when(F.array_contains("_followers", F.col("follower")), F.col("_n")).otherwise(0)
+    return (
+        moves.withColumn("follower", F.explode("_sellers"))
+        .where(F.col("follower") != F.col("leader"))
+        .groupBy("leader", "follower")
+        .agg(F.sum("_n").alias("n_moves"), F.sum(followed).alias("n_followed"))
+        .withColumn("follow_rate", F.col("n_followed") / F.col("n_moves"))
+    )
+
+
+def rebuilt_prices(history: DataFrame, rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """The prices table made anew from every observation: one row per key.
+
+    ``history`` and ``rows`` carry their ``snapshot``; ``prices`` ranks before all of
+    them. A key's price is that of the latest snapshot with a price for it, the
+    smallest if that snapshot has several; the other columns come from one
+    observation with that price. Empty ids and codes count as NULL, NULL key parts
+    are equal, and header lines that were loaded as rows are left out. One partial
+    aggregation by key, so repeats collapse before the shuffle.
+    """
+    published = history.select("snapshot", *PRICE_COLUMNS).unionByName(rows.select("snapshot", *PRICE_COLUMNS))
+    seen = published.withColumn("_published", F.lit(True)).unionByName(
+        prices.select(F.lit(None).cast("string").alias("snapshot"), *PRICE_COLUMNS, F.lit(False).alias("_published"))
+    )
+    texts = ["chain_id", "sub_chain_id", "store_id", "item_id", "item_code"]
+    seen = seen.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}).where(F.col("item_code") != "item_code")
+    rest = [c for c in PRICE_COLUMNS if c not in PRICE_KEY]
+    best = F.max(F.struct(
+        F.col("item_price").isNotNull().alias("priced"), F.col("_published"), F.col("snapshot"),
+        (-F.col("item_price")).alias("low"), *rest,
+    ))
+    made = seen.groupBy(*PRICE_KEY).agg(best.alias("_best"))
+    return made.select(*[F.col(c) if c in PRICE_KEY else F.col("_best")[c].alias(c) for c in PRICE_COLUMNS])

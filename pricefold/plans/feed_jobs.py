@@ -1,10 +1,13 @@
 """Jobs over one delivery's lines: routing, parsing, quarantine and deltas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricefold.operators import deltas, feeds, stores, voting
+from pricefold.operators import deltas, feeds, prices, stores, voting
 from pricefold.plans import inputs
-from pricefold.workspace import stored
+from pricefold.plans.importer import target_tables
+from pricefold.sources.tables import ParquetTables
+from pricefold.workspace import run_dir, stored
 
 
 def price_files_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +83,35 @@ def new_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each store across deliveries, with validity ranges."""
+    tables = ParquetTables(spark, run_dir(spark, "store-versions"), {"store_versions": stores.VERSIONS_SCHEMA})
     observations = stores.store_observations(chosen_store_rows(spark, data_dir))
-    return stores.merge_store_versions(stores.empty_versions(spark), observations)
+    tables.replace("store_versions", stores.merge_store_versions(tables.read("store_versions"), observations), "merge")
+    return tables.read("store_versions")
+
+
+def store_dim_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store version table after merging the latest delivery, with what became of each version."""
+    lines = inputs.store_lines(spark, data_dir)
+    choice = stores.store_file_choice(lines)
+    latest = choice.agg(F.max("snapshot")).first()[0]
+    delivered = stores.chosen_store_rows(feeds.strict_store_rows(lines.where(F.col("snapshot") == latest)), choice)
+    tables = ParquetTables(
+        spark, run_dir(spark, "store-delivery"), {"store_versions": stores.MERGED_VERSIONS_SCHEMA},
+        {"store_versions": f"{data_dir}/store_versions.parquet"},
+    )
+    merged = stores.merge_store_delivery(tables.read("store_versions"), stores.store_observations(delivered), latest)
+    tables.replace("store_versions", merged, f"merge-{latest}")
+    return tables.read("store_versions")
+
+
+def rebuild_prices_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices table rebuilt from the history, this delivery and the old table, then switched to."""
+    tables = target_tables(spark, data_dir, "rebuild-prices")
+    rebuilt = prices.rebuilt_prices(
+        inputs.table(spark, data_dir, "feed_history"), valid_price_rows(spark, data_dir), tables.read("price_facts")
+    )
+    tables.replace("price_facts", rebuilt, "rebuild")
+    return tables.read("price_facts")
 
 
 def history_votes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,3 +224,45 @@ SELECT chain_id, store_id, snapshot AS valid_from,
        nullif(store_zipcode, chr(0)) AS store_zipcode
 FROM starts
 """
+
+# The latest delivery merged into the store version table.
+STORE_DELIVERY_MERGE_SQL = f"""
+WITH d AS (SELECT max(snapshot) AS delivered FROM ({STORE_FILE_CHOICE_SQL})),
+listed AS (
+  SELECT chain_id, store_id, arg_max({{n: chain_name, s: store_name, a: store_address, c: store_city, z: store_zipcode}}, line_id) AS now
+  FROM ({CHOSEN_STORE_ROWS_SQL}), d WHERE snapshot = delivered AND chain_id IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL),
+old AS (
+  SELECT v.*, now IS NOT NULL AS is_listed, valid_from <= delivered AND (valid_to IS NULL OR valid_to > delivered) AS in_force,
+         now IS NOT NULL AND chain_name IS NOT DISTINCT FROM now.n AND store_name IS NOT DISTINCT FROM now.s
+           AND store_address IS NOT DISTINCT FROM now.a AND store_city IS NOT DISTINCT FROM now.c
+           AND store_zipcode IS NOT DISTINCT FROM now.z AS same
+  FROM store_versions v CROSS JOIN d LEFT JOIN listed l ON l.chain_id = v.chain_id AND l.store_id = v.store_id)
+SELECT chain_id, store_id, valid_from, CASE WHEN in_force AND is_listed AND NOT same THEN delivered ELSE valid_to END AS valid_to,
+       chain_name, store_name, store_address, store_city, store_zipcode,
+       CASE WHEN in_force AND is_listed AND NOT same THEN 'closed' ELSE 'kept' END AS action
+FROM old, d
+UNION ALL
+SELECT chain_id, store_id, delivered,
+       (SELECT min(o.valid_from) FROM old o WHERE o.chain_id = l.chain_id AND o.store_id = l.store_id AND o.valid_from > delivered),
+       now.n, now.s, now.a, now.c, now.z,
+       CASE WHEN EXISTS (SELECT 1 FROM old o WHERE o.chain_id = l.chain_id AND o.store_id = l.store_id AND o.in_force)
+            THEN 'changed' ELSE 'opened' END
+FROM listed l, d
+WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.chain_id = l.chain_id AND o.store_id = l.store_id AND o.in_force AND o.same)
+"""
+
+# Keys and prices of the rebuilt prices table; its other columns may come from any matching observation.
+REBUILT_PRICES_SQL = f"""
+WITH seen AS (
+  SELECT snapshot, chain_id, store_id, item_code, price_update_date, item_price FROM feed_history
+  UNION ALL SELECT snapshot, chain_id, store_id, item_code, price_update_date, item_price FROM ({VALID_PRICE_ROWS_SQL})
+  UNION ALL SELECT '', chain_id, store_id, item_code, price_update_date, item_price FROM price_facts),
+clean AS (
+  SELECT snapshot, nullif(chain_id, '') AS chain_id, nullif(store_id, '') AS store_id, item_code, price_update_date, item_price
+  FROM seen WHERE item_code NOT IN ('', 'item_code'))
+SELECT chain_id, store_id, item_code, price_update_date,
+       arg_min(item_price, item_price) FILTER (snapshot = last) AS item_price
+FROM (SELECT *, max(snapshot) FILTER (item_price IS NOT NULL)
+                  OVER (PARTITION BY chain_id, store_id, item_code, price_update_date) AS last FROM clean)
+GROUP BY ALL
+"""

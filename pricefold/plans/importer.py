@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricefold.operators import deltas, feeds, stores
 from pricefold.plans import inputs
 from pricefold.schemas import ITEMS_SCHEMA, PRICE_COLUMNS, PRICES_SCHEMA, STORE_FIELDS, STORES_SCHEMA
-from pricefold.sources.tables import ParquetTables, frozen_copy
+from pricefold.sources.tables import ParquetTables
 from pricefold.workspace import run_dir
 
 TABLE_SCHEMAS = {"product_dim": ITEMS_SCHEMA, "price_facts": PRICES_SCHEMA, "store_dim": STORES_SCHEMA}
@@ -42,7 +42,6 @@ def import_items_and_prices(
     tag: str,
     report: ImportReport | None = None,
     after_step: Callable[[str], None] | None = None,
-    freeze_dir: str | None = None,
     null_safe: bool = False,
     once_per_key: bool = False,
 ) -> ImportReport:
@@ -50,9 +49,12 @@ def import_items_and_prices(
 
     Lines are routed by file name; malformed lines and rows without a code are
     dropped. A new price key seen k times in the delivery is appended k times;
-    a row with a NULL key part is appended on every run. Parquet tables are
-    read as frozen file lists already; for a database target pass
-    ``freeze_dir`` to judge against a Parquet copy taken at the start.
+    a row with a NULL key part is appended on every run. Both targets give the
+    tables as they stood before the run: Parquet tables by their file lists,
+    database tables by a copy taken at the start.
+
+    Only known prices of the delivery's time range are compared. Each append holds
+    the update times of its delivery, so the scan skips most files of a long history.
 
     Two opt-in fixes: ``null_safe`` lets NULL key parts match NULL, so such
     rows are not appended again on every run; ``once_per_key`` appends one row
@@ -61,9 +63,6 @@ def import_items_and_prices(
     report = report or ImportReport()
     items_before = tables.read("product_dim", exclude_tag=tag)
     prices_before = tables.read("price_facts", exclude_tag=tag)
-    if freeze_dir is not None:
-        # A database table can change under a running job; judge against a copy.
-        prices_before = frozen_copy(prices_before, f"{freeze_dir}/price_facts-{tag}")
     # Both deltas read the parsed rows; keep only the columns they need.
     rows = deltas.project_prices(deltas.with_item_code(feeds.strict_price_rows(price_lines)))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -72,6 +71,7 @@ def import_items_and_prices(
         report.rows_added["product_dim"] = tables.append("product_dim", placeholders, tag).rows
         if after_step:
             after_step("product_dim")
+        prices_before = deltas.within_times_of(prices_before, rows)
         added = price_delta(rows, prices_before, null_safe, once_per_key).select(*PRICE_COLUMNS)
         report.rows_added["price_facts"] = tables.append("price_facts", added, tag).rows
         if after_step:

@@ -75,3 +75,8 @@ ENHANCED_ITEMS_SQL = _enhanced("SELECT * FROM product_dim", "SELECT * FROM feed_
 FULL_REFRESH_ITEMS_SQL = _enhanced(ITEMS_AFTER_IMPORT_SQL, HISTORY_AFTER_LOAD_SQL)
 PRICE_FACTS_SQL = f"SELECT {_PRICE_COLUMNS} FROM price_facts"
 
+DATABASE_AFTER_IMPORT_SQL = f"""
+SELECT 'items' AS table_name, * FROM ({_enhanced(ITEMS_AFTER_IMPORT_SQL, "SELECT * FROM feed_history")})
+UNION ALL BY NAME SELECT 'prices' AS table_name, * FROM ({PRICES_AFTER_IMPORT_SQL})
+UNION ALL BY NAME SELECT 'store' AS table_name, * FROM ({STORES_AFTER_IMPORT_SQL})
+"""

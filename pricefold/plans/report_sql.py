@@ -279,3 +279,39 @@ SELECT manufacturer, week_start, count(*) AS n_items, sum(n) AS n_rows, avg(p) A
   GROUP BY ALL)
 GROUP BY ALL
 """
+
+PRICE_FOLLOW_RATE_SQL = f"""
+WITH moves AS (SELECT DISTINCT chain_id, item_code, CAST(price_update_date AS DATE) AS day, new_price > old_price AS up
+               FROM ({PRICE_CHANGE_EVENTS_SQL})),
+sold AS (SELECT DISTINCT chain_id, item_code FROM {_POINTS})
+SELECT leader, follower, count(*) AS n_moves, count(*) FILTER (followed) AS n_followed,
+       count(*) FILTER (followed) / count(*) AS follow_rate
+FROM (SELECT m.chain_id AS leader, s.chain_id AS follower, EXISTS (
+        SELECT 1 FROM moves x WHERE x.chain_id = s.chain_id AND x.item_code IS NOT DISTINCT FROM m.item_code
+          AND x.up = m.up AND x.day BETWEEN m.day + 1 AND m.day + 7) AS followed
+      FROM moves m JOIN sold s ON s.item_code IS NOT DISTINCT FROM m.item_code AND s.chain_id <> m.chain_id)
+GROUP BY ALL
+"""
+
+CATEGORY_PRICE_SPREAD_SQL = f"""
+WITH a AS (SELECT item_code, chain_id, avg(price) AS avg FROM {_CURRENT} GROUP BY ALL),
+low AS (SELECT item_code, min(avg) AS low FROM a GROUP BY ALL HAVING count(*) >= 2 AND min(avg) > 0),
+cat AS (SELECT item_code, min(lower(trim(category))) AS category FROM item_categories GROUP BY ALL)
+SELECT category, chain_id, count(*) AS n_items, 100 * avg(avg / low) AS spread_index
+FROM a JOIN low USING (item_code) JOIN cat USING (item_code) WHERE category IS NOT NULL GROUP BY ALL
+"""
+
+DASHBOARD_PRICES_SQL = """
+WITH p AS (SELECT item_code, min(item_name) FILTER (item_name NOT IN ('', 'None')) AS item_name,
+             min(manufacture_name) FILTER (manufacture_name NOT IN ('', 'None')) AS manufacture_name,
+             min(manufacture_country) FILTER (manufacture_country NOT IN ('', 'None')) AS manufacture_country
+           FROM product_dim GROUP BY ALL),
+c AS (SELECT chain_id, min(chain_name) FILTER (chain_name NOT IN ('', 'None')) AS chain_name FROM store_dim GROUP BY ALL),
+s AS (SELECT chain_id, store_id, min(store_name) FILTER (store_name NOT IN ('', 'None')) AS store_name,
+        min(store_city) FILTER (store_city NOT IN ('', 'None')) AS store_city FROM store_dim GROUP BY ALL),
+k AS (SELECT item_code, min(lower(trim(category))) AS category FROM item_categories GROUP BY ALL)
+SELECT f.chain_id, chain_name, f.store_id, store_name, store_city, f.item_code, item_name, manufacture_name,
+       manufacture_country, category, price_update_date, item_price
+FROM price_facts f LEFT JOIN p ON p.item_code = f.item_code LEFT JOIN k ON k.item_code = f.item_code
+LEFT JOIN c ON c.chain_id = f.chain_id LEFT JOIN s ON s.chain_id = f.chain_id AND s.store_id = f.store_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricefold.functions.text import normal_form
 from pricefold.operators import audits, catalog, feeds, graphs, prices, similarity, sketches, voting
 from pricefold.plans import inputs
+from pricefold.workspace import stored
 
 # Base day of the category price index.
 INDEX_BASE_DAY = datetime.date(2025, 11, 1)
@@ -237,3 +238,20 @@ def price_history_per_item_chain(spark: SparkSession, data_dir: str) -> DataFram
 def manufacturer_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean item price per manufacturer, to follow competing manufacturers."""
     return catalog.manufacturer_price_trend(_prices(spark, data_dir), inputs.table(spark, data_dir, "product_dim"))
+
+
+def price_follow_rate_between_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each chain repeats another's price moves within a week."""
+    return prices.price_follow_rate(_prices(spark, data_dir))
+
+
+def category_price_spread_by_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chain's current price level above the cheapest chain, per category."""
+    return catalog.category_price_spread(_prices(spark, data_dir), inputs.table(spark, data_dir, "item_categories"))
+
+
+def publish_dashboard_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide price table that dashboards read, as written."""
+    names = ("product_dim", "store_dim", "item_categories")
+    wide = catalog.dashboard_prices(_prices(spark, data_dir), *[inputs.table(spark, data_dir, n) for n in names])
+    return stored(wide, "dashboard-prices")

@@ -31,6 +31,9 @@ class FileSystem:
             self._fs.mkdirs(parent)
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
+    def make_dir(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def delete(self, path: str) -> None:
         """Delete a folder this process created in the current run."""
         self._fs.delete(self._path(path), True)

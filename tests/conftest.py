@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-INPUT_TABLES = ["price_lines", "store_lines", "feed_history", "price_facts", "product_dim", "store_dim", "item_categories"]
+INPUT_TABLES = ["price_lines", "store_lines", "feed_history", "price_facts", "product_dim", "store_dim", "item_categories", "store_versions"]
 
 
 @pytest.fixture(scope="session")

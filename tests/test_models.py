@@ -79,8 +79,10 @@ def test_forecast_matches_brute_force(spark):
     series = [(5.0, 0), (5.0, 1), (6.0, 3), (6.0, 4), (4.0, 7), (7.0, 8)]
     rows = [("c", "s", "milk", p, d) for p, d in series] + [("c", "s", "flat", 2.0, d) for d in range(5)]
     out = models.next_change_forecast(prices_frame(spark, rows)).collect()
-    assert [r.item_code for r in out] == ["milk"]
-    r = out[0]
+    r, flat = sorted(out, key=lambda row: row.item_code, reverse=True)
+    # The flat series goes by its chain: 8 + 4 days observed for three changes.
+    assert (flat.n_changes, flat.basis, flat.mean_days_between_changes) == (0, "chain", 4.0)
+    assert flat.predicted_next_change == DAY + datetime.timedelta(days=4 + 4) and r.basis == "series"
     assert r.n_changes == 3 and r.last_price == 7.0
     assert abs(r.mean_days_between_changes - 2.5) < 1e-9
     assert r.predicted_next_change == DAY + datetime.timedelta(days=8 + 2.5)

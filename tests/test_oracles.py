@@ -47,6 +47,7 @@ CASES = [
     (history.enhance_items_job, pipeline_sql.ENHANCED_ITEMS_SQL),
     (history.run_full_refresh_job, pipeline_sql.FULL_REFRESH_ITEMS_SQL),
     (roundtrip.database_table_roundtrip_job, pipeline_sql.PRICE_FACTS_SQL),
+    (roundtrip.database_import_and_enhance_job, pipeline_sql.DATABASE_AFTER_IMPORT_SQL),
     (reports.latest_price_per_store_item, report_sql.LATEST_PRICES_SQL),
     (reports.price_dispersion_per_item, report_sql.PRICE_DISPERSION_SQL),
     (reports.chain_price_index, report_sql.CHAIN_PRICE_INDEX_SQL),
@@ -78,6 +79,10 @@ CASES = [
     (reports.price_outliers, report_sql.PRICE_OUTLIERS_SQL),
     (reports.price_history_per_item_chain, report_sql.PRICE_HISTORY_PER_ITEM_CHAIN_SQL),
     (reports.manufacturer_price_trend, report_sql.MANUFACTURER_PRICE_TREND_SQL),
+    (reports.price_follow_rate_between_chains, report_sql.PRICE_FOLLOW_RATE_SQL),
+    (reports.category_price_spread_by_chain, report_sql.CATEGORY_PRICE_SPREAD_SQL),
+    (reports.publish_dashboard_prices, report_sql.DASHBOARD_PRICES_SQL),
+    (feed_jobs.store_dim_history_merge, feed_sql.STORE_DELIVERY_MERGE_SQL),
     (operator_jobs.price_file_scan, feed_sql.PRICE_FILE_LINES_SQL),
     (operator_jobs.store_file_scan, feed_sql.CHOSEN_STORE_LINES_SQL),
     (operator_jobs.filter_item_code, feed_sql.ROWS_WITH_CODE_SQL),
@@ -128,3 +133,11 @@ def test_export_order(spark, request, folder, job, sql, key):
         return tuple((v is not None, v) for v in (row[k] for k in key))
 
     assert [sort_key(r) for r in got] == sorted(sort_key(r) for r in got)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_rebuilt_prices_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = duckdb_over(data_dir).sql(feed_sql.REBUILT_PRICES_SQL)
+    rebuilt = feed_jobs.rebuild_prices_table(spark, data_dir)
+    assert normalized(rebuilt.select(expected.columns).collect()) == normalized(expected.fetchall())
