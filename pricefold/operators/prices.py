@@ -42,8 +42,18 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 
 
 def current_prices(prices: DataFrame) -> DataFrame:
-    """Latest prices that are not NULL: the store's current price of the item."""
-    return latest_prices(prices).where(F.col("price").isNotNull())
+    """Latest prices that are not NULL: the store's current price of the item.
+
+    One aggregation: the greatest pair of time and negated price is the smallest
+    price at the latest time, as NULL sorts below every number.
+    """
+    complete = F.col("chain_id").isNotNull() & F.col("store_id").isNotNull() & F.col("price_update_date").isNotNull()
+    latest = F.max(F.struct("price_update_date", (-F.col("item_price")).alias("low")))
+    return (
+        prices.where(complete).groupBy(*SERIES).agg(latest.alias("_l"))
+        .select(*SERIES, F.col("_l.price_update_date").alias("latest_update"), (-F.col("_l.low")).alias("price"))
+        .where(F.col("price").isNotNull())
+    )
 
 
 def price_dispersion(prices: DataFrame) -> DataFrame:
@@ -90,11 +100,10 @@ def item_availability(prices: DataFrame) -> DataFrame:
 def basket_cost(prices: DataFrame, size: int = 20) -> DataFrame:
     """Cost per store of the ``size`` most widely stocked items (ties to the
     smaller code). The basket has at most ``size`` codes, so broadcasting it
-    is bounded."""
+    is bounded; it picks the rows before any of them is shuffled."""
     basket = item_availability(prices).orderBy(F.desc("n_stores"), "item_code").limit(size).select("item_code")
     return (
-        current_prices(prices)
-        .join(F.broadcast(basket), "item_code")
+        current_prices(prices.join(F.broadcast(basket), "item_code", "left_semi"))
         .groupBy("chain_id", "store_id")
         .agg(F.count("*").alias("n_found"), F.sum("price").alias("basket_cost"))
     )
