@@ -100,12 +100,13 @@ def chain_freshness(rows: DataFrame) -> DataFrame:
 def snapshot_completeness(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     """Every (snapshot, chain) pair with its valid rows, 0 when the chain missed it.
 
-    The chain list (one entry per chain) is gathered into a single array by a
-    scalar subquery and exploded per snapshot, so the grid needs no cross join.
+    The counts are stored, so the lines are parsed once. The chain list (one entry
+    per chain) is gathered from them into a single array by a scalar subquery and
+    exploded per snapshot, so the grid needs no cross join.
     """
     valid = rows.where(F.col("chain_id").isNotNull())
-    counts = valid.groupBy("snapshot", "chain_id").agg(F.count("*").alias("_n"))
-    chains = valid.agg(F.sort_array(F.collect_set("chain_id"))).scalar()
+    counts = stored(valid.groupBy("snapshot", "chain_id").agg(F.count("*").alias("_n")), "snapshot-counts")
+    chains = counts.agg(F.sort_array(F.collect_set("chain_id"))).scalar()
     grid = snapshots.select("snapshot", F.explode(chains).alias("chain_id"))
     return (
         grid.join(counts, ["snapshot", "chain_id"], "left")

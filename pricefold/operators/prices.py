@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefold.schemas import PRICE_COLUMNS, PRICE_KEY
+from pricefold.workspace import stored
 
 SERIES = ["chain_id", "store_id", "item_code"]
 
@@ -240,7 +241,8 @@ def previous_known_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
         .select(*keys, F.lit(1).alias("_side"),
                 F.struct(F.col("price_update_date").alias("t"), F.col("_kp").alias("p")).alias("_known"))
     )
-    delivered = rows.where(complete)
+    # Stored, as the rows are read twice and parsing them costs more than reading them back.
+    delivered = stored(rows.where(complete).select("line_id", *keys, "item_price"), "delivered-prices")
     asked = delivered.select(*keys).distinct().select(
         *keys, F.lit(0).alias("_side"), F.lit(None).cast(point_type).alias("_known")
     )
@@ -251,7 +253,7 @@ def previous_known_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
         .where(F.col("_side") == 0)
         .select(*keys, "_prev")
     )
-    return delivered.select("line_id", *keys, "item_price").join(answers, keys).select(
+    return delivered.join(answers, keys).select(
         "line_id", *keys, "item_price",
         F.col("_prev.t").alias("prev_update"),
         F.col("_prev.p").alias("prev_price"),

@@ -42,7 +42,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _state(spark: SparkSession, label: str) -> tuple[ParquetTables, str]:
     base = run_dir(spark, label)
-    return ParquetTables(spark, f"{base}/tables", STREAM_TABLES), f"{base}/checkpoint"
+    # A batch reads the version before its own, so one replaced version is enough.
+    return ParquetTables(spark, f"{base}/tables", STREAM_TABLES, keep_replaced=1), f"{base}/checkpoint"
 
 
 def stream_import_prices(spark: SparkSession, data_dir: str) -> DataFrame:

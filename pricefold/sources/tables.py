@@ -38,15 +38,21 @@ class ParquetTables:
         root: str,
         schemas: dict[str, T.StructType],
         attached: dict[str, str] | None = None,
+        keep_replaced: int | None = None,
     ):
         """``attached`` maps a table to an existing Parquet path that serves as
-        its first version, read in place and never written."""
+        its first version, read in place and never written. ``keep_replaced``
+        is how many replaced versions stay for those who still read them; older
+        ones are deleted if this object wrote them. By default all stay."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
         self.attached = dict(attached or {})
         self.fs = FileSystem(spark, self.root)
+        self.keep_replaced = keep_replaced
         self._last_read: dict[str, int] = {}
+        self._written: set[str] = set()
+        self._replaced: dict[str, list[set[str]]] = {}
 
     # -- layout -----------------------------------------------------------
     def _dir(self, table: str) -> str:
@@ -112,11 +118,26 @@ class ParquetTables:
             self.fs.delete(staging)
             return WriteResult(rows=0, committed=False)
         seen = f".{seen:08d}" if kind == "base" else ""
+        live = set(self.live_folders(table))
         final = f"{self._dir(table)}/{kind}-{self._next_seq(table):08d}{seen}-{tag}"
         if not self.fs.rename(staging, final):
             raise RuntimeError(f"could not commit {staging} as {final}")
+        self._written.add(final)
+        if kind == "base":
+            self._delete_old(table, live - set(self.live_folders(table)))
         return WriteResult(rows=rows, committed=True)
 
+    def _delete_old(self, table: str, replaced: set[str]) -> None:
+        """Delete what this object wrote for versions before the last ``keep_replaced``."""
+        if self.keep_replaced is None:
+            return
+        versions = self._replaced.setdefault(table, [])
+        versions.append(replaced & self._written)
+        while len(versions) > self.keep_replaced:
+            for folder in versions.pop(0):
+                self.fs.delete(folder)
+                self._written.discard(folder)
+
     def append(self, table: str, df: DataFrame, tag: str) -> WriteResult:
         """Append ``df``; an empty delta writes nothing. The row count is
         observed during the write, not by a second job."""

@@ -26,6 +26,18 @@ def test_rows_appended_while_a_replace_runs_stay(spark, tmp_path):
     assert sorted(r.x for r in first.read("t").collect()) == [10, 100]
 
 
+def test_only_own_versions_before_the_last_replaced_are_deleted(spark, tmp_path):
+    ParquetTables(spark, str(tmp_path), {"t": ONE_COLUMN}).append("t", spark.range(1).toDF("x"), "other")
+    tables = ParquetTables(spark, str(tmp_path), {"t": ONE_COLUMN}, keep_replaced=1)
+    for i in range(4):
+        before = tables.read("t")
+        tables.replace("t", before.selectExpr("x + 1 AS x"), f"run{i}")
+    assert [r.x for r in before.collect()] == [3] and [r.x for r in tables.read("t").collect()] == [4]
+    assert sorted(tag for _, _, tag, _ in tables._versions("t")) == ["other", "run2", "run3"]
+    tables.append("t", spark.range(1).toDF("x"), "more")
+    assert tables.read("t").count() == 2
+
+
 @pytest.mark.parametrize("stops_after", [0, 1])
 def test_a_history_load_that_stopped_is_finished_once(spark, tmp_path, monkeypatch, stops_after):
     history = HistoryTable(spark, str(tmp_path / "h"))
