@@ -4,7 +4,9 @@ Texts are compared as weighted sets of five-word shingles. Each document draws
 samples from its set such that two documents draw the same sample with a
 probability equal to their weighted Jaccard similarity. Documents that agree on
 a whole band of samples meet in a bucket; links found there are verified on the
-full sets, and linked documents form classes.
+full sets, and linked documents form classes. The most central text of each family
+in a bucket is tried first; then all other pairs that agree are verified unless
+their texts are in one class by then.
 
 The weight of a shingle is its count times an inverse document frequency damped
 to lie between 1 and 2: passages that many documents share count less, yet one
@@ -15,6 +17,7 @@ Document frequencies are counted over every document in a table of fixed size.
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +35,13 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 12, 4
 SAMPLES = BANDS * BAND_ROWS
 FREQUENCY_SLOTS = 1 << 16
+LINK_SLOTS = 1 << 18
 #: Agreement of samples from which a link is worth verifying: 3.4 standard errors below the threshold.
 WORTH_VERIFYING = 0.6
 #: Rows of a bucket that one task compares at a time.
 BLOCK_ROWS = 4096
+#: Once families are linked to their centres, the pairs with a text of these places in its family follow turn by turn.
+TURNS = (0, 4, 64, 1 << 62)
 COMPARABLE = "doc_id IS NOT NULL AND text <> ''"
 
 # Random variates of the sampling scheme, drawn once: a shingle's hash picks one set for each sample.
@@ -149,54 +155,100 @@ def signatures(docs: DataFrame, slots: np.ndarray) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, digest binary, bands array<long>, sample binary")
 
 
-def _links_of_bucket(ids: np.ndarray, samples: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join all members of a bucket whose samples agree enough, without listing every pair.
+def _families(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each member of a bucket, the centre of its family and its place there, the centre's being 0.
 
-    The first member takes all that agree with it. Each of the others is held
-    against those taken, for it may agree with one of them alone, and stays for
-    the next turn.
+    The member that agrees most with all others takes those that agree with it
+    enough; the rest form further families in the same way.
     """
-    links, left = [], np.arange(len(ids))
-    while len(left) > 1:
-        head, rest = left[0], left[1:]
-        close = (samples[rest] == samples[head]).mean(axis=1) >= WORTH_VERIFYING
-        taken, left = rest[close], rest[~close]
-        links += [(ids[head], ids[i]) for i in taken]
-        for i in left if len(taken) else ():
-            agreement = (samples[taken] == samples[i]).mean(axis=1)
-            if agreement.max() >= WORTH_VERIFYING:
-                links.append((ids[taken[agreement.argmax()]], ids[i]))
-    return links
-
-
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` worth verifying, from ``doc_id, bands, sample`` of distinct texts.
-
-    A bucket of any size is whole: a large one is dealt out in blocks, and the
-    smallest member of each block is linked to the smallest of the bucket.
+    cells = samples + np.arange(SAMPLES) * 256
+    central = np.bincount(cells.ravel(), minlength=SAMPLES * 256)[cells].sum(axis=1)
+    left = np.argsort(-central, kind="stable")
+    centres, places = np.zeros(len(samples), np.int64), np.zeros(len(samples), np.int64)
+    while len(left):
+        close = (samples[left] == samples[left[0]]).mean(axis=1) >= WORTH_VERIFYING
+        family, left = left[close], left[~close]
+        centres[family], places[family] = family[0], np.arange(len(family))
+    return centres, places
+
+
+def _pairs_between_classes(samples: np.ndarray, classes: np.ndarray, start: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of a bucket with places from ``start`` to ``end``, each with those of other classes that agree with it enough.
+
+    Pairs with a member of a lower place belong to an earlier turn.
+    """
+    places = _families(samples)[1]
+    for i in np.flatnonzero((places >= start) & (places < end)):
+        others = np.flatnonzero((classes != classes[i]) & (places >= start))
+        others = others[(samples[others] == samples[i]).mean(axis=1) >= WORTH_VERIFYING]
+        if len(others):
+            yield i, others
+
+
+def _sample_rows(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column("sample").to_pylist()), np.uint8).reshape(len(rows), SAMPLES)
+
+
+def _pair_batch(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
+    ends = [np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (a, b)]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+
+
+def crowded_buckets(signed: DataFrame) -> DataFrame:
+    """``band, key, n, head``: the buckets of several texts, their sizes and smallest members."""
+    placed = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    return placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
+
+
+def _members(signed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of ``buckets``; a large bucket is dealt out in blocks."""
+    placed = signed.select("*", F.posexplode("bands").alias("band", "key")).drop("bands")
+    return placed.join(buckets, ["band", "key"]).withColumn("block", F.expr(f"pmod(xxhash64(doc_id), ceil(n / {BLOCK_ROWS}))"))
+
+
+def family_links(signed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that link the members of each bucket to the centres of their families.
+
+    The smallest member of each block is linked to the smallest of the bucket.
     """
-    placed = signed.select("doc_id", "sample", F.posexplode("bands").alias("band", "key"))
-    crowded = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
-    met = placed.join(stored(crowded, "buckets"), ["band", "key"]).withColumn(
-        "block", F.expr(f"pmod(xxhash64(doc_id), ceil(n / {BLOCK_ROWS}))")
-    )
     keys = ["band", "key", "block"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, 3):
-            ids = rows.column("doc_id").to_numpy()
-            heads = rows.column("head").to_numpy()
-            samples = np.frombuffer(b"".join(rows.column("sample").to_pylist()), np.uint8).reshape(len(ids), SAMPLES)
-            found = []
+            ids, heads, samples = rows.column("doc_id").to_numpy(), rows.column("head").to_numpy(), _sample_rows(rows)
+            a, b = [], []
             for start, end in group_bounds(rows, 3):
-                found += _links_of_bucket(ids[start:end], samples[start:end])
-                if heads[start] != ids[start]:
-                    found.append((heads[start], ids[start]))
-            pairs = np.array(found, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                members, centres = ids[start:end], _families(samples[start:end])[0]
+                linked = centres != np.arange(end - start)
+                a += [members[centres[linked]], heads[start : start + 1]]
+                b += [members[linked], members[:1]]
+            yield _pair_batch(a, b)
 
-    ordered = met.select(*keys, "doc_id", "head", "sample").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
-    return ordered.mapInArrow(link, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ordered = _members(signed, buckets).select(*keys, "doc_id", "head", "sample").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+    return ordered.mapInArrow(link, "a long, b long").where("a < b").distinct()
+
+
+def links_between_classes(signed: DataFrame, buckets: DataFrame, start: int, end: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one turn: members of ``buckets`` that agree enough and whose ``class_id`` differs."""
+    keys = ["band", "key", "block"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, 3):
+            ids, classes, samples = rows.column("doc_id").to_numpy(), rows.column("class_id").to_numpy(), _sample_rows(rows)
+            a, b, waiting = [], [], 0
+            for first, last in group_bounds(rows, 3):
+                members = ids[first:last]
+                for i, others in _pairs_between_classes(samples[first:last], classes[first:last], start, end):
+                    a.append(np.full(len(others), members[i]))
+                    b.append(members[others])
+                    waiting += len(others)
+                    if waiting > 1 << 16:
+                        yield _pair_batch(a, b)
+                        a, b, waiting = [], [], 0
+            yield _pair_batch(a, b)
+
+    ordered = _members(signed, buckets).select(*keys, "doc_id", "class_id", "sample").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+    return ordered.mapInArrow(link, "a long, b long").distinct()
 
 
 def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -220,7 +272,11 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np
 def verified_links(docs: DataFrame, links: DataFrame, slots: np.ndarray, threshold: float) -> DataFrame:
     """The links whose texts have a weighted Jaccard similarity of ``threshold`` or more."""
     shared = docs.sparkSession.sparkContext.broadcast(slots)
+    # Only texts that some link may need are moved; the table of their slots has a bounded size.
+    slot = F.pmod(F.xxhash64("id"), F.lit(LINK_SLOTS))
+    needed = links.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot")).distinct()
     texts = docs.where(COMPARABLE).select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = texts.join(F.broadcast(needed), slot == F.col("slot"), "left_semi")
     one = links.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
     two = one.join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
 
@@ -234,6 +290,32 @@ def verified_links(docs: DataFrame, links: DataFrame, slots: np.ndarray, thresho
     return two.select("a", "b", "text_a", "text_b").mapInArrow(verify, "src long, dst long")
 
 
+def join_open_classes(docs: DataFrame, signed: DataFrame, buckets: DataFrame, classes: DataFrame, slots: np.ndarray, threshold: float) -> DataFrame:
+    """``classes(node, component)`` joined until no pair that agrees in a bucket is left to try between two classes.
+
+    Each pair has its turn. It is verified then, or its texts are in one class already.
+    """
+    tried = None
+    for start, end in pairwise(TURNS):
+        named = signed.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        named = named.select("doc_id", "bands", "sample", F.coalesce("component", "doc_id").alias("class_id"))
+        placed = named.select("class_id", F.posexplode("bands").alias("band", "key"))
+        split = placed.groupBy("band", "key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
+        open_ = stored(buckets.where(F.col("n") > start).join(split.select("band", "key"), ["band", "key"]), "open-buckets")
+        if open_.isEmpty():
+            break
+        links = links_between_classes(named, open_, start, end)
+        links = stored(links if tried is None else links.join(tried, ["a", "b"], "left_anti"), "candidates")
+        if links.isEmpty():
+            continue
+        tried = links if tried is None else tried.unionByName(links)
+        alike = stored(verified_links(docs, links, slots, threshold), "verified")
+        if not alike.isEmpty():
+            known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+            classes = stored(connected_components(known.unionByName(alike)), "classes")
+    return classes
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs(doc_id, text)`` -> ``doc_id, class_id``: one row for each document.
 
@@ -248,11 +330,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     signed = stored(signatures(docs, slots), "signatures")
     copies = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
     members = signed.join(copies, "digest")
-    distinct = members.where("doc_id = first AND bands IS NOT NULL").dropDuplicates(["doc_id"])
-    links = stored(candidate_links(distinct), "candidates")
+    distinct = members.where("doc_id = first AND bands IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", "bands", "sample")
+    buckets = stored(crowded_buckets(distinct), "buckets")
+    links = stored(family_links(distinct, buckets), "candidates")
     alike = verified_links(docs, links, slots, threshold)
     repeated = members.where("doc_id <> first").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
     classes = stored(connected_components(alike.unionByName(repeated)), "classes")
+    classes = join_open_classes(docs, distinct, buckets, classes, slots, threshold)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
     return rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id")

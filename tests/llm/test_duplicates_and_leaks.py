@@ -23,6 +23,28 @@ def test_a_large_family_of_different_copies_is_one_class(spark):
     assert near_duplicate_classes(documents(spark, family)).select("class_id").distinct().count() == 1
 
 
+def edited(base, copy, edits):
+    """``base`` with words of its own in ``edits`` places that no other copy changes."""
+    words = list(base)
+    for k in range(edits):
+        words[5 + 80 * k + 6 * copy] = f"edit{copy}x{k}"
+    return " ".join(words)
+
+
+def test_copies_that_resemble_only_their_original_join_it(spark):
+    base = prose(9, 600)
+    family = [*(edited(base, copy, 7) for copy in range(11)), " ".join(base)]
+    assert near_duplicate_classes(documents(spark, family)).select("class_id").distinct().count() == 1
+
+
+def test_a_chain_of_edits_is_one_class(spark):
+    words, chain = prose(10, 600), []
+    for step in range(12):
+        words[5 + 48 * step : 25 + 48 * step] = prose(100 + step, 20)
+        chain.append(" ".join(words))
+    assert near_duplicate_classes(documents(spark, chain)).select("class_id").distinct().count() == 1
+
+
 def test_passages_match_a_plain_search(spark):
     items = [("b", " ".join(prose(5, 40))), ("a", "Short item"), ("c", ""), (None, "never"), ("d", None), ("e", " ".join(prose(5, 40)[5:20]))]
     leak = prose(5, 40)
