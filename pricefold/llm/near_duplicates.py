@@ -172,14 +172,18 @@ def _families(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centres, places
 
 
-def _pairs_between_classes(samples: np.ndarray, classes: np.ndarray, start: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Members of a bucket with places from ``start`` to ``end``, each with those of other classes that agree with it enough.
+def _pairs_between_classes(
+    samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray, start: int, end: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Members with places from ``start`` to ``end``, each with those of other classes that agree with it enough.
 
-    Pairs with a member of a lower place belong to an earlier turn.
+    Pairs with a member of a lower place belong to an earlier turn. Where two
+    blocks of a bucket meet, only pairs across them count.
     """
     places = _families(samples)[1]
+    two = (blocks != blocks[0]).any()
     for i in np.flatnonzero((places >= start) & (places < end)):
-        others = np.flatnonzero((classes != classes[i]) & (places >= start))
+        others = np.flatnonzero((classes != classes[i]) & (places >= start) & ((blocks != blocks[i]) | (not two)))
         others = others[(samples[others] == samples[i]).mean(axis=1) >= WORTH_VERIFYING]
         if len(others):
             yield i, others
@@ -201,9 +205,10 @@ def crowded_buckets(signed: DataFrame) -> DataFrame:
 
 
 def _members(signed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of ``buckets``; a large bucket is dealt out in blocks."""
+    """The members of ``buckets``; a large bucket is dealt out in blocks, in each band differently."""
     placed = signed.select("*", F.posexplode("bands").alias("band", "key")).drop("bands")
-    return placed.join(buckets, ["band", "key"]).withColumn("block", F.expr(f"pmod(xxhash64(doc_id), ceil(n / {BLOCK_ROWS}))"))
+    sized = placed.join(buckets, ["band", "key"]).withColumn("blocks", F.expr(f"ceil(n / {BLOCK_ROWS})"))
+    return sized.withColumn("block", F.expr("pmod(xxhash64(doc_id, band), blocks)"))
 
 
 def family_links(signed: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -229,16 +234,20 @@ def family_links(signed: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def links_between_classes(signed: DataFrame, buckets: DataFrame, start: int, end: int) -> DataFrame:
-    """Pairs ``(a, b)`` of one turn: members of ``buckets`` that agree enough and whose ``class_id`` differs."""
-    keys = ["band", "key", "block"]
+    """Pairs ``(a, b)`` of one turn: members of ``buckets`` that agree enough and whose ``class_id`` differs.
+
+    Each block of a large bucket meets itself and every other block.
+    """
+    keys = ["band", "key", "meeting"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, 3):
-            ids, classes, samples = rows.column("doc_id").to_numpy(), rows.column("class_id").to_numpy(), _sample_rows(rows)
+            ids, classes, blocks = (rows.column(c).to_numpy() for c in ("doc_id", "class_id", "block"))
+            samples = _sample_rows(rows)
             a, b, waiting = [], [], 0
             for first, last in group_bounds(rows, 3):
                 members = ids[first:last]
-                for i, others in _pairs_between_classes(samples[first:last], classes[first:last], start, end):
+                for i, others in _pairs_between_classes(samples[first:last], classes[first:last], blocks[first:last], start, end):
                     a.append(np.full(len(others), members[i]))
                     b.append(members[others])
                     waiting += len(others)
@@ -247,7 +256,9 @@ def links_between_classes(signed: DataFrame, buckets: DataFrame, start: int, end
                         a, b, waiting = [], [], 0
             yield _pair_batch(a, b)
 
-    ordered = _members(signed, buckets).select(*keys, "doc_id", "class_id", "sample").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+    met = _members(signed, buckets).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    met = met.withColumn("meeting", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
+    ordered = met.select(*keys, "doc_id", "class_id", "block", "sample").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
     return ordered.mapInArrow(link, "a long, b long").distinct()
 
 

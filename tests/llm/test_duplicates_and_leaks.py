@@ -1,5 +1,6 @@
 from rows import documents, prose
 
+from pricefold.llm import near_duplicates
 from pricefold.llm.decontamination import benchmark_hits, passages_of, words_of
 from pricefold.llm.near_duplicates import near_duplicate_classes
 
@@ -37,6 +38,13 @@ def test_copies_that_resemble_only_their_original_join_it(spark):
     assert near_duplicate_classes(documents(spark, family)).select("class_id").distinct().count() == 1
 
 
+def test_blocks_of_a_large_bucket_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    base = prose(9, 600)
+    family = [*(edited(base, copy, 7) for copy in range(11)), " ".join(base)]
+    assert near_duplicate_classes(documents(spark, family)).select("class_id").distinct().count() == 1
+
+
 def test_a_chain_of_edits_is_one_class(spark):
     words, chain = prose(10, 600), []
     for step in range(12):
