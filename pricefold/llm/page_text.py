@@ -4,14 +4,17 @@ The density of a node is its characters for each tag inside it, adjusted so that
 text made of links weighs little. An article is where dense nodes lie side by
 side: the node whose children have the greatest sum of densities. The lowest density
 on the way from there up to the body is what other parts of the page must reach
-to belong to the text, each again with its own best node. Parts that are named as
-menus, adverts, notices or comments are left out beforehand.
+to belong to the text, each again with its own best node. Within the article or main
+element around the best node all blocks belong to the text unless they are mostly
+links. Parts that are named as menus, adverts, notices or comments are left out
+beforehand.
 """
 
 import math
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +158,23 @@ def _weigh(nodes: list[_Node]) -> None:
         node.best = max([node, *(c.best for c in node.children)], key=lambda n: n.sum)
 
 
+def _link_blocks(blocks: list[_Node], nodes: list[_Node]) -> Iterator[_Node]:
+    """The parts of ``blocks`` that are mostly links, such as menus; a page's title may be a link."""
+    titled = set()
+    for node in (n for n in nodes if n.tag == "h1"):
+        while node and node not in titled:
+            titled.add(node)
+            node = node.parent
+    waiting = list(blocks)
+    while waiting:
+        block = waiting.pop()
+        if block.link_chars * 2 > block.chars:
+            if block not in titled:
+                yield block
+            elif block.tag != "h1":
+                waiting += block.children
+
+
 def main_text(html: str | None) -> str:
     """The page's article: one line for each block, white space within a block as one space."""
     nodes, pieces = _parse(html or "")
@@ -164,10 +184,16 @@ def main_text(html: str | None) -> str:
     while way[-1].parent:
         way.append(way[-1].parent)
     threshold = min(node.density for node in way)
+    article = next((node for node in way if node.tag in ("article", "main")), best)
+    beside = [c for below, node in pairwise(way[: way.index(article) + 1]) for c in node.children if c is not below]
+    for block in _link_blocks(beside, nodes):
+        pieces[block.start : block.end] = [None] * (block.end - block.start)
     chosen, waiting = [], [nodes[0]]
     while waiting:
         node = waiting.pop()
-        if node is best or (node not in way and node.density >= threshold and node.density > 0):
+        if node is article:
+            chosen.append(node)
+        elif node not in way and node.density >= threshold and node.density > 0:
             chosen.append(node.best)
         elif node in way:
             waiting += node.children
