@@ -7,7 +7,7 @@ on the way from there up to the body is what other parts of the page must reach
 to belong to the text, each again with its own best node. Within the article or main
 element around the best node all blocks belong to the text unless they are mostly
 links. Parts that are named as menus, adverts, notices or comments are left out
-beforehand.
+beforehand, but not an element around the page's article or most of its text.
 """
 
 import math
@@ -34,7 +34,7 @@ _INLINE = frozenset(
 # A start tag of the first kind ends an open element of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _LIST_SCOPE = frozenset("ul ol dl table".split())
-_LEFT_OUT = frozenset("head nav footer aside form button select menu dialog svg object canvas audio video".split())
+_LEFT_OUT = frozenset("head nav footer aside button select menu dialog svg object canvas audio video".split())
 _KEPT_WHOLE = frozenset("html body main article".split())
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice "
@@ -42,24 +42,28 @@ _LEFT_OUT_NAMES = frozenset(
     "comments respond disqus share sharing social related recommended newsletter subscribe subscription login signup search "
     "pagination pager contentinfo complementary dialog skip".split()
 )
+_COMMENT_NAMES = frozenset("comment comments respond disqus".split())
+#: Comments may be longer than the article: an element named so holds the article only if it has this share of the page's text.
+_COMMENTS_SHARE = 0.95
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "start", "end", "chars", "tags", "link_chars", "links", "children", "density", "sum", "best")
+    __slots__ = ("tag", "parent", "out", "names", "start", "end", "chars", "tags", "link_chars", "links", "children", "density", "sum", "best")
 
     def __init__(self, tag: str, parent: "_Node | None", out: bool, start: int):
         self.tag, self.parent, self.out, self.start, self.end = tag, parent, out, start, start
         self.chars = self.tags = self.link_chars = self.links = 0
         self.children: list[_Node] = []
+        self.names: frozenset[str] = frozenset()
 
 
-def _left_out(tag: str, attributes: str, inside: bool) -> bool:
+def _telling_names(tag: str, attributes: str) -> frozenset[str]:
+    """The words by which an element may be left out."""
     if tag in _KEPT_WHOLE:
-        return False
-    if tag in _LEFT_OUT or (tag == "header" and not inside):
-        return True
+        return frozenset()
     names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(attributes)) if "=" in attributes else ""
-    return not _LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())) if names else False
+    found = _LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", names.lower())) if names else frozenset()
+    return found | {"form"} if tag == "form" else found
 
 
 def _parse(html: str) -> tuple[list[_Node], list[str | None]]:
@@ -127,9 +131,10 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None]]:
             close_to(_ENDS[tag], _LIST_SCOPE)
         links, parent = 0, open_[-1]
         pieces.append(None)
-        node = _Node(tag, parent, parent.out or _left_out(tag, found[3], inside > 0), len(pieces))
+        node = _Node(tag, parent, parent.out or tag in _LEFT_OUT or (tag == "header" and not inside), len(pieces))
         inside += tag in ("article", "main")
         if not node.out:
+            node.names = _telling_names(tag, found[3])
             parent.children.append(node)
             nodes.append(node)
         open_.append(node)
@@ -139,6 +144,42 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None]]:
     return nodes, pieces
 
 
+def _without_named(nodes: list[_Node], pieces: list[str | None]) -> list[_Node]:
+    """``nodes`` without the elements that are named as other parts of the page, and their text taken out of ``pieces``.
+
+    An element around the page's article stays, or if it has no article, one with most of its text.
+    """
+    named = [node for node in nodes if node.names]
+    if not named:
+        return nodes
+    sizes = {node: node.chars for node in nodes}
+    for node in reversed(nodes[1:]):
+        sizes[node.parent] += sizes[node]
+    inside: set[_Node] = set()
+    for node in nodes:
+        if node.names or node.parent in inside:
+            inside.add(node)
+    total, outside = sizes[nodes[0]], sum(node.chars for node in nodes if node not in inside)
+    article = max((node for node in nodes if node.tag in ("article", "main")), key=sizes.get, default=None)
+    if article and (article not in inside or sizes[article] > outside):
+        around = set()
+        while article:
+            around.add(article)
+            article = article.parent
+    else:
+        around = {node for node in named if sizes[node] * 2 > total}
+    gone: set[_Node] = set()
+    for node in nodes:
+        stays = node in around and (_COMMENT_NAMES.isdisjoint(node.names) or sizes[node] >= _COMMENTS_SHARE * total)
+        if node.parent in gone:
+            gone.add(node)
+        elif node.names and not stays:
+            gone.add(node)
+            node.parent.children.remove(node)
+            pieces[node.start : node.end] = [None] * (node.end - node.start)
+    return [node for node in nodes if node not in gone]
+
+
 def _weigh(nodes: list[_Node]) -> None:
     """Densities and sums of all nodes, and each node's descendant (or itself) with the greatest sum."""
     for node in reversed(nodes):
@@ -178,6 +219,7 @@ def _link_blocks(blocks: list[_Node], nodes: list[_Node]) -> Iterator[_Node]:
 def main_text(html: str | None) -> str:
     """The page's article: one line for each block, white space within a block as one space."""
     nodes, pieces = _parse(html or "")
+    nodes = _without_named(nodes, pieces)
     _weigh(nodes)
     best = nodes[0].best
     way = [best]
