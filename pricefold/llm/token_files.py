@@ -37,7 +37,8 @@ class WordIds(dict):
 
     Right for tokenizers that lower-case, drop white space and never join
     letters with punctuation: a word's ids then don't depend on its neighbours,
-    its ASCII capitals or a full stop behind it. Remembers up to KNOWN_WORDS words;
+    its ASCII capitals or a full stop behind a letter. (In lower case some capitals
+    end in a mark, which joins with a full stop.) Remembers up to KNOWN_WORDS words;
     forms that follow from a known word take at most half of the room.
     """
 
@@ -46,7 +47,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         room = KNOWN_WORDS // 2
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        if word[-1:] in (".", ",") and word[-2:-1].lower()[-1:].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and not word.islower() and "<" not in word and word != word.lower():
             ids = self[word.lower()]

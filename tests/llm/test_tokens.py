@@ -43,6 +43,22 @@ def test_files_hold_the_ids_of_whole_texts(spark, tokenizer):
         start += len(ids)
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer):
+    by_word = token_files.WordIds(tokenizer)
+
+    def same(text):
+        return by_word.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    assert all(map(same, ["HAKKARİ.", "İ, İ.", "ǰ. É. ß,", "x.. y,."]))
+
+    @settings(max_examples=1500, deadline=None)
+    @given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aZİ\u0307., \n")), max_size=12))
+    def check(text):
+        assert same(text)
+
+    check()
+
+
 def test_plain_encoding_and_empty_table(spark, tokenizer, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         plain = file.read()
