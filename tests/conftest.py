@@ -2,14 +2,11 @@ import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-INPUT_TABLES = ["price_lines", "store_lines", "feed_history", "price_facts", "product_dim", "store_dim", "item_categories", "store_versions"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,10 +36,3 @@ def small_dir(test_data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(test_data_dir) -> str:
     return f"{test_data_dir}/odd"
-
-
-def duckdb_over(data_dir: str):
-    con = duckdb.connect()
-    for t in INPUT_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import duckdb_over
-from helpers import normalized
+from helpers import duckdb_over, normalized
 from pricefold.plans import (
     export,
     feed_jobs,
