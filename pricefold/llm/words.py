@@ -16,8 +16,10 @@ SHINGLE_BITS = 44
 _CODES = np.arange(256)
 _LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES)
 IS_WORD = ((_LOWER >= 48) & (_LOWER <= 57)) | ((_LOWER >= 97) & (_LOWER <= 122)) | (_LOWER >= 128)
-# A random odd number for each byte (0 outside words) and for each place in a word.
-_BYTE_VALUE = np.where(IS_WORD, np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)[_LOWER] | np.uint64(1), 0).astype(np.uint64)
+#: Words may also be all that white space parts.
+IS_TOKEN = (_CODES != 32) & ((_CODES < 9) | (_CODES > 13))
+# A random odd number for each byte and for each place in a word.
+_BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)[_LOWER] | np.uint64(1)
 _PLACE_VALUE = np.random.default_rng(12).integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)
 
 
@@ -46,9 +48,9 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_places(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For the words of a slice: first bytes, lengths, 64-bit hashes, and where each text's words begin among them."""
-    inside = IS_WORD[data]
+    inside = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -57,13 +59,13 @@ def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(starts):
         return starts, starts, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     place = np.arange(len(data)) - np.repeat(np.append(starts[0], starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
-    hashes = np.add.reduceat(_BYTE_VALUE[data] * _PLACE_VALUE[place & 4095], starts)
+    hashes = np.add.reduceat(np.where(is_word, _BYTE_VALUE, 0)[data] * _PLACE_VALUE[place & 4095], starts)
     return starts, np.add.reduceat(inside, starts, dtype=np.int64), mixed(hashes), np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of a slice, and where each text's words begin among them."""
-    return word_places(data, offsets)[2:]
+    return word_places(data, offsets, is_word)[2:]
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
