@@ -6,7 +6,8 @@ meet only there. Pairs are dropped, without any loss, when their sizes differ to
 much (length filter), when too little follows the n-gram they met at (positional
 filter), or when the sets differ in too many places (suffix filter: the n-grams are
 cut into ranges, and each range with an odd number in one set and an even number in
-the other holds at least one difference). What is left is compared once, in full.
+the other holds at least one difference). Coarse ranges serve while texts are
+matched and fine ones for the pairs found. What is left is compared once, in full.
 """
 
 import hashlib
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm.pairs import pairs_between_classes, with_texts
+from pricefold.llm.pairs import RANGES_ALLOW, head_links, odd_ranges, open_groups, pairs_between_classes, promising_pairs, with_texts
 from pricefold.llm.tables import read_table
 from pricefold.llm.words import IS_TOKEN, shingles, text_slices, word_hashes
 from pricefold.operators.graphs import connected_components
@@ -25,8 +26,7 @@ from pricefold.workspace import stored
 
 #: N-grams are ordered by how often those of their slot occur, then by hash.
 ORDER_SLOTS = 1 << 17
-RANGES = 512
-SIGNATURE = "doc_id long, n_shingles long, digest binary, prefix array<long>, odd_ranges array<long>"
+SIGNATURE = "doc_id long, n_shingles long, digest binary, prefix array<long>, coarse array<long>, fine binary"
 
 
 def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -57,35 +57,33 @@ def slot_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, slots: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Size, digest, prefix (rarest first) and odd ranges of each text's set."""
+    """Size, digest, prefix (rarest first) and ranges with odd numbers of each text's set."""
     shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes, odd = [], [], [], []
+            sizes, digests, prefixes, coarse, fine = [], [], [], [], []
             for own in ngram_sets(batch.column(1), width):
                 n = len(own)
                 order = np.lexsort((own, shared.value[(own % ORDER_SLOTS).astype(np.int64)]))
-                parity = np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=RANGES) & 1
+                ranges = odd_ranges(own, 64)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 prefixes.append(own[order[: n + (-n * percent // 100) + 1 if n else 0]].view(np.int64))
-                odd.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
+                coarse.append(ranges[0])
+                fine.append(ranges[1])
             longs = pa.list_(pa.int64())
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, longs), pa.array(odd, longs)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "prefix", "odd_ranges"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, longs), pa.array(coarse, longs), pa.array(fine, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "digest", "prefix", "coarse", "fine"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURE)
 
 
-def filters(percent: int) -> str:
-    """What two sets ``x`` and ``y`` that share an n-gram of their prefixes must meet if ``percent`` of their union is shared."""
+def length_and_position(percent: int) -> str:
+    """What two sets that share an n-gram at ``rank`` (from 0) in their order must meet if ``percent`` of their union is shared."""
     least, most = "least(x.n_shingles, y.n_shingles)", "greatest(x.n_shingles, y.n_shingles)"
-    total = "(x.n_shingles + y.n_shingles)"
-    length = f"100 * {least} >= {percent} * {most}"
-    position = f"{100 + percent} * least(x.n_shingles - x.place, y.n_shingles - y.place) >= {percent} * {total}"
-    odd = " + ".join(f"bit_count(x.odd_ranges[{i}] ^ y.odd_ranges[{i}])" for i in range(RANGES // 64))
-    return f"{length} AND {position} AND {100 + percent} * ({odd}) <= {100 - percent} * {total}"
+    left = "least(x.n_shingles - x.rank, y.n_shingles - y.rank)"
+    return f"100 * {least} >= {percent} * {most} AND {100 + percent} * {left} >= {percent} * (x.n_shingles + y.n_shingles)"
 
 
 def verified_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -119,22 +117,16 @@ def ngram_components(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
     # Equal sets are linked through the smallest id that has them and compared with others once.
     copies = stored(known.groupBy("digest").agg(F.min("doc_id").alias("original")), "copies")
     distinct = known.join(copies, [known.digest == copies.digest, known.doc_id == copies.original], "left_semi").dropDuplicates(["digest"])
-    postings = distinct.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "group"))
-
-    # The head of a group has the fewest n-grams that are rarer: in a family of edited copies, the original.
-    heads = postings.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("place", "doc_id")).alias("head")).where("n > 1")
-    heads = stored(heads.select("group", F.col("head.doc_id").alias("head")), "heads")
-    shared = stored(postings.join(heads, "group"), "postings")
-    members = stored(shared.join(distinct.select("doc_id", "odd_ranges"), "doc_id"), "members")
-    met = members.alias("x").join(members.where("doc_id = head").alias("y"), F.expr(f"x.group = y.group AND x.doc_id <> y.doc_id AND {filters(percent)}"))
-    first = stored(met.selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b").distinct(), "candidates")
-    links = stored(verified_pairs(docs, first, width, percent), "links")
+    # Sets that share enough differ in no more members than this; the last digit is for rounding.
+    slack = F.col("n_shingles") * (100 - percent) / (100 + percent) + 1e-6
+    distinct = stored(distinct.withColumn("slack", slack), "distinct-sets")
+    # The head of an n-gram's group has the fewest that are rarer: in a family of edited copies, the original.
+    places = distinct.select("doc_id", "n_shingles", F.posexplode("prefix").alias("rank", "group"))
+    filters = f"{length_and_position(percent)} AND {RANGES_ALLOW}"
+    members, met, links = head_links(distinct, places, filters, lambda pairs: verified_pairs(docs, pairs, width, percent))
+    rest = pairs_between_classes(open_groups(members, links), filters).join(met, ["a", "b"], "left_anti")
+    links = links.unionByName(verified_pairs(docs, stored(promising_pairs(distinct, rest), "candidates"), width, percent))
     repeated = known.join(copies, "digest").where("doc_id <> original").select(F.col("doc_id").alias("src"), F.col("original").alias("dst"))
-    classes = stored(connected_components(links), "classes")
-
-    rest = stored(pairs_between_classes(members, classes, filters(percent)).join(first, ["a", "b"], "left_anti"), "candidates")
-    if not rest.isEmpty():
-        links = links.unionByName(stored(verified_pairs(docs, rest, width, percent), "links"))
     classes = stored(connected_components(links.unionByName(repeated)), "classes")
     found = signed.select("doc_id", "n_shingles").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -14,14 +14,12 @@ def plain_components(rows, width, percent):
         return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
     sets = [ngrams(text) for _, text in rows]
+    known = [(i, s) for (i, _), s in zip(rows, sets, strict=True) if s and i is not None]
+    links = [(i, j) for n, (i, a) in enumerate(known) for j, b in known[:n] if 100 * len(a & b) >= percent * len(a | b)]
     component = {i: i for i, _ in rows}
-    changed = True
-    while changed:
-        changed = False
-        for (i, _), a in zip(rows, sets, strict=True):
-            for (j, _), b in zip(rows, sets, strict=True):
-                if a and b and i is not None and j is not None and component[i] < component[j] and 100 * len(a & b) >= percent * len(a | b):
-                    component[j], changed = component[i], True
+    while any(component[i] != component[j] for i, j in links):
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
     return sorted(((i, len(s), component[i]) for (i, _), s in zip(rows, sets, strict=True)), key=str)
 
 
