@@ -4,9 +4,10 @@ Texts are compared as weighted sets of five-word shingles. Each document draws
 samples from its set such that two documents draw the same sample with a
 probability equal to their weighted Jaccard similarity. Documents that agree on
 a whole band of samples meet in a bucket; links found there are verified on the
-full sets, and linked documents form classes. The most central text of each family
-in a bucket is tried first; then all other pairs that agree are verified unless
-their texts are in one class by then.
+full sets, and linked documents form classes. The text of a bucket that is most like
+the rest of the corpus (of edited copies, the original) meets all others first. In buckets
+whose texts are then in different classes, the closest are compared until no two
+classes can be joined; only links that join classes leave a bucket.
 
 The weight of a shingle is its count times an inverse document frequency damped
 to lie between 1 and 2: passages that many documents share count less, yet one
@@ -17,7 +18,6 @@ Document frequencies are counted over every document in a table of fixed size.
 import hashlib
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.llm.groups import group_bounds, whole_groups
+from pricefold.llm.pairs import RANGES_ALLOW, head_links, odd_ranges, open_groups, pairs_between_classes, promising_pairs, with_texts
 from pricefold.llm.tables import read_table
-from pricefold.llm.words import counted_shingles, mixed, text_slices, word_hashes
+from pricefold.llm.words import SHINGLE_BITS, counted_shingles, mixed, text_slices, word_hashes
 from pricefold.operators.graphs import connected_components
 from pricefold.workspace import stored
 
@@ -35,13 +36,8 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 12, 4
 SAMPLES = BANDS * BAND_ROWS
 FREQUENCY_SLOTS = 1 << 16
-LINK_SLOTS = 1 << 18
-#: Agreement of samples from which a link is worth verifying: 3.4 standard errors below the threshold.
-WORTH_VERIFYING = 0.6
-#: Rows of a bucket that one task compares at a time.
-BLOCK_ROWS = 4096
-#: Once families are linked to their centres, the pairs with a text of these places in its family follow turn by turn.
-TURNS = (0, 4, 64, 1 << 62)
+#: Shingles of the texts that one task compares at a time; larger buckets are dealt out in blocks.
+BLOCK_SHINGLES = 1 << 21
 COMPARABLE = "doc_id IS NOT NULL AND text <> ''"
 
 # Random variates of the sampling scheme, drawn once: a shingle's hash picks one set for each sample.
@@ -111,8 +107,11 @@ def _sequence_digests(words: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in digests]
 
 
-def signatures(docs: DataFrame, slots: np.ndarray) -> DataFrame:
-    """``doc_id``, ``digest`` (equal for equal word sequences), ``bands`` and one byte of each sample.
+def signatures(docs: DataFrame, slots: np.ndarray, threshold: float) -> DataFrame:
+    """``doc_id``, ``digest`` (equal for equal word sequences), ``bands``, ``rank`` and ranges of the shingles.
+
+    ``rank`` is the mean weight of a text's shingles, which is lowest where most of
+    them occur elsewhere. ``slack`` bounds how many shingles differ in alike texts.
 
     Texts without words have no bands; their digest is that of their bytes.
     Null and empty texts, and rows without an id, have no signature.
@@ -121,6 +120,7 @@ def signatures(docs: DataFrame, slots: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights_of = shared.value
+        least = float(weights_of.min())
         for batch in batches:
             done = 0
             for data, offsets in text_slices(batch.column(1)):
@@ -130,201 +130,104 @@ def signatures(docs: DataFrame, slots: np.ndarray) -> DataFrame:
                 for i in np.flatnonzero(np.diff(bounds) == 0):
                     digests[i] = hashlib.blake2b(data[offsets[i] : offsets[i + 1]].tobytes(), digest_size=16).digest()
                 runs = np.flatnonzero(np.diff(bounds) > 0)
-                bands, samples = [None] * n, [None] * n
+                bands, ranks, slacks, coarse, fine = ([None] * n for _ in range(5))
                 if len(runs):
                     owner, found, times = counted_shingles(words, bounds, SHINGLE_WORDS)
-                    drawn = _samples(owner, found, times * weights_of[(found % FREQUENCY_SLOTS).astype(np.int64)])
+                    weights = times * weights_of[(found % FREQUENCY_SLOTS).astype(np.int64)]
+                    drawn = _samples(owner, found, weights)
                     keys = np.zeros((len(runs), BANDS), np.uint64)
                     for j in range(BAND_ROWS):
                         keys = mixed(keys + drawn[:, j::BAND_ROWS])
-                    low = (drawn & np.uint64(255)).astype(np.uint8)
-                    for i, row, sample in zip(runs, keys.view(np.int64), low, strict=True):
-                        bands[i], samples[i] = row, sample.tobytes()
+                    ends = np.searchsorted(owner, np.append(runs, n))
+                    totals = np.add.reduceat(weights, ends[:-1])
+                    for i, row, start, end, total in zip(runs, keys.view(np.int64), ends[:-1], ends[1:], totals.tolist(), strict=True):
+                        bands[i], ranks[i] = row, total / (end - start)
+                        slacks[i] = total * (1 - threshold) / (1 + threshold) / least + 1e-3
+                        coarse[i], fine[i] = odd_ranges(found[start:end], SHINGLE_BITS)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, n),
                         pa.array(digests, pa.binary()),
                         pa.array(bands, pa.list_(pa.int64())),
-                        pa.array(samples, pa.binary()),
+                        pa.array(ranks, pa.float64()),
+                        pa.array(slacks, pa.float64()),
+                        pa.array(coarse, pa.list_(pa.int64())),
+                        pa.array(fine, pa.binary()),
                     ],
-                    ["doc_id", "digest", "bands", "sample"],
+                    ["doc_id", "digest", "bands", "rank", "slack", "coarse", "fine"],
                 )
                 done += n
 
     rows = docs.where(COMPARABLE).select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(sign, "doc_id long, digest binary, bands array<long>, sample binary")
-
-
-def _families(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each member of a bucket, the centre of its family and its place there, the centre's being 0.
-
-    The member that agrees most with all others takes those that agree with it
-    enough; the rest form further families in the same way.
-    """
-    cells = samples + np.arange(SAMPLES) * 256
-    central = np.bincount(cells.ravel(), minlength=SAMPLES * 256)[cells].sum(axis=1)
-    left = np.argsort(-central, kind="stable")
-    centres, places = np.zeros(len(samples), np.int64), np.zeros(len(samples), np.int64)
-    while len(left):
-        close = (samples[left] == samples[left[0]]).mean(axis=1) >= WORTH_VERIFYING
-        family, left = left[close], left[~close]
-        centres[family], places[family] = family[0], np.arange(len(family))
-    return centres, places
-
-
-def _pairs_between_classes(
-    samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray, start: int, end: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Members with places from ``start`` to ``end``, each with those of other classes that agree with it enough.
-
-    Pairs with a member of a lower place belong to an earlier turn. Where two
-    blocks of a bucket meet, only pairs across them count.
-    """
-    places = _families(samples)[1]
-    two = (blocks != blocks[0]).any()
-    for i in np.flatnonzero((places >= start) & (places < end)):
-        others = np.flatnonzero((classes != classes[i]) & (places >= start) & ((blocks != blocks[i]) | (not two)))
-        others = others[(samples[others] == samples[i]).mean(axis=1) >= WORTH_VERIFYING]
-        if len(others):
-            yield i, others
-
+    return rows.mapInArrow(sign, "doc_id long, digest binary, bands array<long>, rank double, slack double, coarse array<long>, fine binary")
 
-def _sample_rows(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.column("sample").to_pylist()), np.uint8).reshape(len(rows), SAMPLES)
 
+def weighted_sets(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct shingles of each text and their weights."""
+    for data, offsets in text_slices(texts):
+        owner, found, times = counted_shingles(*word_hashes(data, offsets), SHINGLE_WORDS)
+        values = times * weights[(found % FREQUENCY_SLOTS).astype(np.int64)]
+        ends = np.searchsorted(owner, np.arange(len(offsets)))
+        for start, end in zip(ends[:-1], ends[1:], strict=True):
+            yield found[start:end], values[start:end]
 
-def _pair_batch(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
-    ends = [np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (a, b)]
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
 
+def weighted_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    """Similarity of two weighted sets."""
+    _, at_left, at_right = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
+    shared = float(np.minimum(left[1][at_left], right[1][at_right]).sum())
+    return shared / max(float(left[1].sum()) + float(right[1].sum()) - shared, 1e-9)
 
-def crowded_buckets(signed: DataFrame) -> DataFrame:
-    """``band, key, n, head``: the buckets of several texts, their sizes and smallest members."""
-    placed = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    return placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
 
-
-def _members(signed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of ``buckets``; a large bucket is dealt out in blocks, in each band differently."""
-    placed = signed.select("*", F.posexplode("bands").alias("band", "key")).drop("bands")
-    sized = placed.join(buckets, ["band", "key"]).withColumn("blocks", F.expr(f"ceil(n / {BLOCK_ROWS})"))
-    return sized.withColumn("block", F.expr("pmod(xxhash64(doc_id, band), blocks)"))
-
-
-def family_links(signed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` that link the members of each bucket to the centres of their families.
-
-    The smallest member of each block is linked to the smallest of the bucket.
-    """
-    keys = ["band", "key", "block"]
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, 3):
-            ids, heads, samples = rows.column("doc_id").to_numpy(), rows.column("head").to_numpy(), _sample_rows(rows)
-            a, b = [], []
-            for start, end in group_bounds(rows, 3):
-                members, centres = ids[start:end], _families(samples[start:end])[0]
-                linked = centres != np.arange(end - start)
-                a += [members[centres[linked]], heads[start : start + 1]]
-                b += [members[linked], members[:1]]
-            yield _pair_batch(a, b)
-
-    ordered = _members(signed, buckets).select(*keys, "doc_id", "head", "sample").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
-    return ordered.mapInArrow(link, "a long, b long").where("a < b").distinct()
-
-
-def links_between_classes(signed: DataFrame, buckets: DataFrame, start: int, end: int) -> DataFrame:
-    """Pairs ``(a, b)`` of one turn: members of ``buckets`` that agree enough and whose ``class_id`` differs.
-
-    Each block of a large bucket meets itself and every other block.
-    """
-    keys = ["band", "key", "meeting"]
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, 3):
-            ids, classes, blocks = (rows.column(c).to_numpy() for c in ("doc_id", "class_id", "block"))
-            samples = _sample_rows(rows)
-            a, b, waiting = [], [], 0
-            for first, last in group_bounds(rows, 3):
-                members = ids[first:last]
-                for i, others in _pairs_between_classes(samples[first:last], classes[first:last], blocks[first:last], start, end):
-                    a.append(np.full(len(others), members[i]))
-                    b.append(members[others])
-                    waiting += len(others)
-                    if waiting > 1 << 16:
-                        yield _pair_batch(a, b)
-                        a, b, waiting = [], [], 0
-            yield _pair_batch(a, b)
-
-    met = _members(signed, buckets).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    met = met.withColumn("meeting", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
-    ordered = met.select(*keys, "doc_id", "class_id", "block", "sample").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
-    return ordered.mapInArrow(link, "a long, b long").distinct()
-
-
-def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Similarity of the texts of two columns, row by row."""
-    sums, sets = [], []
-    for texts in (left, right):
-        keys, values, done = [], [], 0
-        for data, offsets in text_slices(texts):
-            owner, found, times = counted_shingles(*word_hashes(data, offsets), SHINGLE_WORDS)
-            keys.append(((owner + done).astype(np.uint64) << np.uint64(44)) | found)
-            values.append(times * weights[(found % FREQUENCY_SLOTS).astype(np.int64)])
-            done += len(offsets) - 1
-        sets.append((np.concatenate(keys), np.concatenate(values)))
-        sums.append(np.bincount((sets[-1][0] >> np.uint64(44)).astype(np.int64), sets[-1][1], len(texts)))
-    (a, a_weight), (b, b_weight) = sets
-    both, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = np.bincount((both >> np.uint64(44)).astype(np.int64), np.minimum(a_weight[at_a], b_weight[at_b]), len(left))
-    return shared / np.maximum(sums[0] + sums[1] - shared, 1e-9)
-
-
-def verified_links(docs: DataFrame, links: DataFrame, slots: np.ndarray, threshold: float) -> DataFrame:
-    """The links whose texts have a weighted Jaccard similarity of ``threshold`` or more."""
+def verified_links(docs: DataFrame, pairs: DataFrame, slots: np.ndarray, threshold: float) -> DataFrame:
+    """The ``pairs(a, b)`` whose texts have a weighted Jaccard similarity of ``threshold`` or more, as ``src, dst``."""
     shared = docs.sparkSession.sparkContext.broadcast(slots)
-    # Only texts that some link may need are moved; the table of their slots has a bounded size.
-    slot = F.pmod(F.xxhash64("id"), F.lit(LINK_SLOTS))
-    needed = links.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot")).distinct()
-    texts = docs.where(COMPARABLE).select(F.col("doc_id").cast("long").alias("id"), "text")
-    texts = texts.join(F.broadcast(needed), slot == F.col("slot"), "left_semi")
-    one = links.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
-    two = one.join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
-                alike = weighted_jaccard(rows.column(2), rows.column(3), shared.value) >= threshold
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["src", "dst"]).filter(pa.array(alike))
-
-    return two.select("a", "b", "text_a", "text_b").mapInArrow(verify, "src long, dst long")
-
-
-def join_open_classes(docs: DataFrame, signed: DataFrame, buckets: DataFrame, classes: DataFrame, slots: np.ndarray, threshold: float) -> DataFrame:
-    """``classes(node, component)`` joined until no pair that agrees in a bucket is left to try between two classes.
+            sides = (weighted_sets(batch.column(i), shared.value) for i in (2, 3))
+            alike = [weighted_jaccard(a, b) >= threshold for a, b in zip(*sides, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]).filter(pa.array(alike, pa.bool_()))
+
+    return with_texts(docs.where(COMPARABLE), pairs).mapInArrow(verify, "src long, dst long")
+
+
+def _joining_links(sets: list[tuple], classes: np.ndarray, main: int, slack: np.ndarray, coarse: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+    """Pairs of alike texts that together join all classes which any alike pair joins."""
+    classes = classes.copy()
+    for i in np.flatnonzero(classes != main):
+        differences = np.bitwise_count(coarse ^ coarse[i]).sum(axis=1)
+        near = np.flatnonzero((differences <= slack + slack[i]) & (classes != classes[i]))
+        near = near[np.argsort(differences[near], kind="stable")]
+        while len(near):
+            j, near = near[0], near[1:]
+            if weighted_jaccard(sets[i], sets[j]) >= threshold:
+                yield i, j
+                classes[classes == classes[i]] = classes[j]
+                near = near[classes[near] != classes[i]]
+
+
+def links_within_blocks(docs: DataFrame, blocks: DataFrame, slots: np.ndarray, threshold: float) -> DataFrame:
+    """Links ``(src, dst)`` that join the classes within each block of ``blocks(group, block, doc_id, class_id, main, slack, coarse)``."""
+    shared = docs.sparkSession.sparkContext.broadcast(slots)
 
-    Each pair has its turn. It is verified then, or its texts are in one class already.
-    """
-    tried = None
-    for start, end in pairwise(TURNS):
-        named = signed.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        named = named.select("doc_id", "bands", "sample", F.coalesce("component", "doc_id").alias("class_id"))
-        placed = named.select("class_id", F.posexplode("bands").alias("band", "key"))
-        split = placed.groupBy("band", "key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
-        open_ = stored(buckets.where(F.col("n") > start).join(split.select("band", "key"), ["band", "key"]), "open-buckets")
-        if open_.isEmpty():
-            break
-        links = links_between_classes(named, open_, start, end)
-        links = stored(links if tried is None else links.join(tried, ["a", "b"], "left_anti"), "candidates")
-        if links.isEmpty():
-            continue
-        tried = links if tried is None else tried.unionByName(links)
-        alike = stored(verified_links(docs, links, slots, threshold), "verified")
-        if not alike.isEmpty():
-            known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-            classes = stored(connected_components(known.unionByName(alike)), "classes")
-    return classes
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, 2):
+            ids, classes, main, slack = (rows.column(c).to_numpy() for c in ("doc_id", "class_id", "main", "slack"))
+            found = []
+            for start, end in group_bounds(rows, 2):
+                own = slice(start, end)
+                part = rows.slice(start, end - start)
+                sets = [s for chunk in part.column("text").chunks for s in weighted_sets(chunk, shared.value)]
+                coarse = part.column("coarse").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(part), -1)
+                found += [(ids[start + i], ids[start + j]) for i, j in _joining_links(sets, classes[own], main[start], slack[own], coarse, threshold)]
+            ends = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["src", "dst"])
+
+    texts = docs.where(COMPARABLE).select(F.col("doc_id").cast("long"), "text")
+    ordered = blocks.join(texts, "doc_id").select("group", "block", "doc_id", "class_id", "main", "slack", "coarse", "text")
+    ordered = ordered.repartition("group", "block").sortWithinPartitions("group", "block", "doc_id")
+    return ordered.mapInArrow(link, "src long, dst long")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -338,16 +241,28 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     """
     frequencies, texts = document_frequencies(docs)
     slots = slot_weights(frequencies, texts)
-    signed = stored(signatures(docs, slots), "signatures")
-    copies = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
+    signed = stored(signatures(docs, slots, threshold), "signatures")
+    copies = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("original")), "copies")
     members = signed.join(copies, "digest")
-    distinct = members.where("doc_id = first AND bands IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", "bands", "sample")
-    buckets = stored(crowded_buckets(distinct), "buckets")
-    links = stored(family_links(distinct, buckets), "candidates")
-    alike = verified_links(docs, links, slots, threshold)
-    repeated = members.where("doc_id <> first").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
-    classes = stored(connected_components(alike.unionByName(repeated)), "classes")
-    classes = join_open_classes(docs, distinct, buckets, classes, slots, threshold)
+    distinct = members.where("doc_id = original AND bands IS NOT NULL").dropDuplicates(["doc_id"])
+    distinct = stored(distinct.drop("digest", "original"), "distinct-texts")
+    # Texts meet in a bucket if they agree in all samples of a band.
+    bands = distinct.select("doc_id", "rank", F.posexplode("bands").alias("band", "key"))
+    places = bands.select(F.xxhash64("band", "key").alias("group"), "doc_id", "rank")
+    verified = lambda pairs: verified_links(docs, pairs, slots, threshold)
+    placed, met, links = head_links(distinct, places, RANGES_ALLOW, verified)
+    open_ = open_groups(placed, links)
+    # Bands often hold the same texts; one of equal buckets is enough. Nine times the slack is about the number of shingles.
+    sizes = open_.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("texts"), F.sum("slack").alias("total"))
+    sizes = sizes.dropDuplicates(["n", "texts"]).select("group", F.ceil(F.col("total") * 9 / BLOCK_SHINGLES).alias("blocks"))
+    blocks = stored(open_.join(sizes, "group").withColumn("block", F.expr("pmod(xxhash64(doc_id, group), blocks)")), "blocks")
+    links = stored(links.unionByName(links_within_blocks(docs, blocks, slots, threshold)), "links")
+    across = blocks.where("blocks > 1").drop("class_id", "main")
+    if not across.isEmpty():
+        rest = pairs_between_classes(open_groups(across, links), f"x.block <> y.block AND {RANGES_ALLOW}").join(met, ["a", "b"], "left_anti")
+        links = links.unionByName(verified(stored(promising_pairs(distinct, rest), "candidates")))
+    repeated = members.where("doc_id <> original").select(F.col("doc_id").alias("src"), F.col("original").alias("dst"))
+    classes = stored(connected_components(links.unionByName(repeated)), "classes")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
     return rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id")

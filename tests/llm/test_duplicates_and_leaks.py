@@ -39,7 +39,7 @@ def test_copies_that_resemble_only_their_original_join_it(spark):
 
 
 def test_blocks_of_a_large_bucket_meet_each_other(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
     base = prose(9, 600)
     family = [*(edited(base, copy, 7) for copy in range(11)), " ".join(base)]
     assert near_duplicate_classes(documents(spark, family)).select("class_id").distinct().count() == 1
