@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.operators import deltas, feeds, prices, stores, voting
+from pricefold.operators import deltas, feeds, prices, reliability, repair, stores, voting
 from pricefold.plans import inputs
 from pricefold.plans.importer import target_tables
 from pricefold.sources.tables import ParquetTables
@@ -30,6 +30,18 @@ def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(feeds.malformed_price_lines(inputs.price_lines(spark, data_dir)), "quarantine")
 
 
+def repair_rejected_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected price lines with the prices that can be recovered from them.
+
+    Written in folders by ``status``: the price import can add the rows under
+    'repaired', the others stay in quarantine.
+    """
+    rows = repair.repaired_price_lines(feeds.malformed_price_lines(inputs.price_lines(spark, data_dir)))
+    path = run_dir(spark, "repaired-lines")
+    rows.write.partitionBy("status").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def strict_store_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid store rows of every store file."""
     return feeds.strict_store_rows(inputs.store_lines(spark, data_dir))
@@ -153,3 +165,10 @@ def update_item_attribute(spark: SparkSession, data_dir: str, column: str = "ite
     frequencies = voting.value_frequency(inputs.table(spark, data_dir, "feed_history"), (column,))
     winners = voting.winners_by_code(frequencies, (column,))
     return voting.update_item_attributes(inputs.table(spark, data_dir, "product_dim"), winners, (column,))
+
+
+def product_values_by_chain_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product attributes settled by chains weighed by their reliability; the weights are stored beside them."""
+    values, weights = reliability.reliable_values(inputs.table(spark, data_dir, "feed_history"))
+    stored(weights, "chain-weights")
+    return values

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.functions.text import normal_form
-from pricefold.operators import audits, catalog, feeds, graphs, prices, similarity, sketches, voting
+from pricefold.operators import audits, catalog, feeds, graphs, prices, similarity, sketches, trends, voting
 from pricefold.plans import inputs
 from pricefold.workspace import stored
 
@@ -109,6 +109,16 @@ def category_daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_price_trend_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's price trend from all its products, also those that come and go."""
+    return trends.category_price_trend(_prices(spark, data_dir), inputs.table(spark, data_dir, "item_categories"), INDEX_BASE_DAY)
+
+
+def price_level_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product's price level changed, apart from daily noise."""
+    return trends.price_level_periods(_prices(spark, data_dir))
+
+
 def category_trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean price per category with subtotals."""
     return catalog.category_trend_rollup(_prices(spark, data_dir), inputs.table(spark, data_dir, "item_categories"))
