@@ -71,16 +71,21 @@ def new_item_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deltas.new_item_codes(valid_price_rows(spark, data_dir), inputs.table(spark, data_dir, "product_dim"))
 
 
+def _new_prices(spark: SparkSession, data_dir: str, null_safe: bool) -> DataFrame:
+    # The lines are parsed once; only known prices of the delivery's time range are read.
+    rows = stored(deltas.project_prices(deltas.with_item_code(valid_price_rows(spark, data_dir))), "delivered-prices")
+    known = deltas.within_times_of(inputs.table(spark, data_dir, "price_facts"), rows)
+    return deltas.new_prices(rows, known, null_safe)
+
+
 def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered price rows whose key the prices table lacks."""
-    return deltas.new_prices(valid_price_rows(spark, data_dir), inputs.table(spark, data_dir, "price_facts"))
+    return _new_prices(spark, data_dir, null_safe=False)
 
 
 def import_prices_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """New price rows when NULL key parts match NULL."""
-    return deltas.new_prices(
-        valid_price_rows(spark, data_dir), inputs.table(spark, data_dir, "price_facts"), null_safe=True
-    )
+    return _new_prices(spark, data_dir, null_safe=True)
 
 
 def import_prices_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pricefold.operators import deltas, feeds, stores
 from pricefold.plans import inputs
 from pricefold.schemas import ITEMS_SCHEMA, PRICE_COLUMNS, PRICES_SCHEMA, STORE_FIELDS, STORES_SCHEMA
 from pricefold.sources.tables import ParquetTables
-from pricefold.workspace import run_dir
+from pricefold.workspace import run_dir, stored
 
 TABLE_SCHEMAS = {"product_dim": ITEMS_SCHEMA, "price_facts": PRICES_SCHEMA, "store_dim": STORES_SCHEMA}
 
@@ -29,6 +29,8 @@ STEPS = ("product_dim", "price_facts", "store_dim")
 @dataclass
 class ImportReport:
     rows_added: dict[str, int] = field(default_factory=dict)
+    #: The price rows as found, with their line ids or occurrence counts, where asked for.
+    new_prices: DataFrame | None = None
 
     def as_dataframe(self, spark: SparkSession) -> DataFrame:
         data = [(name, int(self.rows_added.get(name, 0))) for name in STEPS]
@@ -44,6 +46,7 @@ def import_items_and_prices(
     after_step: Callable[[str], None] | None = None,
     null_safe: bool = False,
     once_per_key: bool = False,
+    keep_new_prices: bool = False,
 ) -> ImportReport:
     """Append placeholder products for unseen codes, then unseen price rows.
 
@@ -58,7 +61,8 @@ def import_items_and_prices(
 
     Two opt-in fixes: ``null_safe`` lets NULL key parts match NULL, so such
     rows are not appended again on every run; ``once_per_key`` appends one row
-    per new key and delivery instead of one per occurrence.
+    per new key and delivery instead of one per occurrence. ``keep_new_prices``
+    stores the new price rows and reports them.
     """
     report = report or ImportReport()
     items_before = tables.read("product_dim", exclude_tag=tag)
@@ -72,8 +76,10 @@ def import_items_and_prices(
         if after_step:
             after_step("product_dim")
         prices_before = deltas.within_times_of(prices_before, rows)
-        added = price_delta(rows, prices_before, null_safe, once_per_key).select(*PRICE_COLUMNS)
-        report.rows_added["price_facts"] = tables.append("price_facts", added, tag).rows
+        added = price_delta(rows, prices_before, null_safe, once_per_key)
+        if keep_new_prices:
+            added = report.new_prices = stored(added, "new-prices")
+        report.rows_added["price_facts"] = tables.append("price_facts", added.select(*PRICE_COLUMNS), tag).rows
         if after_step:
             after_step("price_facts")
     finally:
@@ -147,13 +153,8 @@ def run_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _variant_job(spark: SparkSession, data_dir: str, label: str, null_safe: bool, once_per_key: bool) -> DataFrame:
-    tables = target_tables(spark, data_dir, label)
-    lines = inputs.price_lines(spark, data_dir)
-    import_items_and_prices(lines, tables, tag="run", null_safe=null_safe, once_per_key=once_per_key)
-    # The delta as appended, with its line ids or occurrence counts; the inputs
-    # are the frozen tables before the run, so it equals what was written.
-    rows = deltas.with_item_code(feeds.strict_price_rows(lines))
-    return price_delta(rows, tables.read("price_facts", exclude_tag="run"), null_safe, once_per_key)
+    tables, lines = target_tables(spark, data_dir, label), inputs.price_lines(spark, data_dir)
+    return import_items_and_prices(lines, tables, "run", null_safe=null_safe, once_per_key=once_per_key, keep_new_prices=True).new_prices
 
 
 def import_prices_null_safe_job(spark: SparkSession, data_dir: str) -> DataFrame:

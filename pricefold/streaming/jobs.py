@@ -91,7 +91,7 @@ def import_prices_stream(
         rows = deltas.with_item_code(feeds.strict_price_rows(batch))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         items_before = tables.read("product_dim", exclude_tag=tag)
-        prices_before = tables.read("price_facts", exclude_prefix=own)
+        prices_before = deltas.within_times_of(tables.read("price_facts", exclude_prefix=own), rows)
         streamed = tables.read(STREAM_KEYS, exclude_tag=tag)
         added = snapshot_new_prices(rows.select("snapshot", *PRICE_COLUMNS), prices_before, streamed)
         added = added.persist(StorageLevel.MEMORY_AND_DISK)

@@ -59,6 +59,31 @@ def test_a_history_load_that_stopped_is_finished_once(spark, tmp_path, monkeypat
     assert history.read().count() == 6
 
 
+def test_a_reload_shows_at_once_or_not_at_all(spark, tmp_path, monkeypatch):
+    def rows(snapshot, *codes):
+        return history_rows(lines(spark, [(snapshot, "a.csv", price_line(code)) for code in codes]))
+
+    def codes(table):
+        return sorted((r.snapshot, r.item_code) for r in table.read().collect())
+
+    rows("s1", "1", "2").unionByName(rows("s2", "3")).write.parquet(str(tmp_path / "old"))
+    history = HistoryTable(spark, str(tmp_path / "h"), attached=str(tmp_path / "old"))
+    history.append(rows("s1", "4"))
+    before = [("s1", "1"), ("s1", "2"), ("s1", "4"), ("s2", "3")]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(HistoryTable, "_switch", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            history.replace_snapshots(rows("s1", "5"))
+    assert codes(history) == before
+    for _ in range(2):
+        history.replace_snapshots(rows("s1", "5"))
+        assert codes(history) == [("s1", "5"), ("s2", "3")]
+    history.append(rows("s1", "6"), "later")
+    assert codes(history) == [("s1", "5"), ("s1", "6"), ("s2", "3")]
+    history.replace_snapshots(rows("s1"), rows("s1", "7").select("snapshot"))  # a reload without rows empties its snapshot
+    assert codes(history) == [("s2", "3")]
+
+
 def test_two_streams_add_to_one_history(spark, tmp_path):
     history = HistoryTable(spark, str(tmp_path / "h"))
     rows = lines(spark, [("s1", "a.csv", price_line("1"))])
