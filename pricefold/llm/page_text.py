@@ -6,12 +6,15 @@ side: the node whose children have the greatest sum of densities. The lowest den
 on the way from there up to the body is what other parts of the page must reach
 to belong to the text, each again with its own best node. Within the article or main
 element around the best node all blocks belong to the text unless they are mostly
-links. Parts that are named as menus, adverts, notices or comments are left out
-beforehand, but not an element around the page's article or most of its text.
+links; on a page without one, the element with the title and most of the text takes its
+place. Parts that are named as menus, adverts, notices or comments are left out
+beforehand, but not an element around the page's article or most of its text. Within an
+article, only whole names tell; part of a name ("market-share") does so for links alone.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import pairwise
@@ -42,28 +45,36 @@ _LEFT_OUT_NAMES = frozenset(
     "comments respond disqus share sharing social related recommended newsletter subscribe subscription login signup search "
     "pagination pager contentinfo complementary dialog skip".split()
 )
+#: These tell even as part of a name within an article.
+_ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsored".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _COMMENT_NAMES = frozenset("comment comments respond disqus".split())
 #: Comments may be longer than the article: an element named so holds the article only if it has this share of the page's text.
 _COMMENTS_SHARE = 0.95
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "names", "start", "end", "chars", "tags", "link_chars", "links", "children", "density", "sum", "best")
+    __slots__ = ("tag", "parent", "out", "names", "hints", "start", "end", "chars", "tags", "link_chars", "links", "children", "density", "sum", "best")
 
     def __init__(self, tag: str, parent: "_Node | None", out: bool, start: int):
         self.tag, self.parent, self.out, self.start, self.end = tag, parent, out, start, start
         self.chars = self.tags = self.link_chars = self.links = 0
         self.children: list[_Node] = []
         self.names: frozenset[str] = frozenset()
+        self.hints: frozenset[str] = frozenset()
 
 
-def _telling_names(tag: str, attributes: str) -> frozenset[str]:
-    """The words by which an element may be left out."""
-    if tag in _KEPT_WHOLE:
-        return frozenset()
-    names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(attributes)) if "=" in attributes else ""
-    found = _LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", names.lower())) if names else frozenset()
-    return found | {"form"} if tag == "form" else found
+def _telling_names(tag: str, attributes: str, in_article: bool) -> tuple[frozenset[str], frozenset[str]]:
+    """The words by which an element may be left out, and those by which it may if it is mostly links."""
+    if tag in _KEPT_WHOLE or (in_article and tag in _HEADINGS):
+        return frozenset(), frozenset()
+    names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(attributes)).lower() if "=" in attributes else ""
+    found = _LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", names)) if names else frozenset()
+    hints = frozenset()
+    if found and in_article:
+        whole = found & (_ADVERT_NAMES | set(names.split()))
+        found, hints = whole, found - whole
+    return (found | {"form"} if tag == "form" else found), hints
 
 
 def _parse(html: str) -> tuple[list[_Node], list[str | None]]:
@@ -71,6 +82,7 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None]]:
     root = _Node("body", None, False, 0)
     nodes, pieces, open_ = [root], [], [root]
     links, at, inside = 0, 0, 0
+    n_open = Counter()
 
     def add_text(text: str) -> None:
         node = open_[-1]
@@ -84,11 +96,14 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None]]:
     def close() -> None:
         nonlocal inside
         node = open_.pop()
+        n_open[node.tag] -= 1
         inside -= node.tag in ("article", "main")
         pieces.append(None)
         node.end = len(pieces)
 
     def close_to(names, scope=frozenset()) -> None:
+        if not any(n_open[name] for name in names):
+            return
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth].tag in names:
                 while len(open_) > depth:
@@ -134,10 +149,11 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None]]:
         node = _Node(tag, parent, parent.out or tag in _LEFT_OUT or (tag == "header" and not inside), len(pieces))
         inside += tag in ("article", "main")
         if not node.out:
-            node.names = _telling_names(tag, found[3])
+            node.names, node.hints = _telling_names(tag, found[3], inside > 0)
             parent.children.append(node)
             nodes.append(node)
         open_.append(node)
+        n_open[tag] += 1
     add_text(html[at:])
     while open_:
         close()
@@ -149,12 +165,16 @@ def _without_named(nodes: list[_Node], pieces: list[str | None]) -> list[_Node]:
 
     An element around the page's article stays, or if it has no article, one with most of its text.
     """
-    named = [node for node in nodes if node.names]
-    if not named:
+    if not any(node.names or node.hints for node in nodes):
         return nodes
-    sizes = {node: node.chars for node in nodes}
+    sizes, links = {node: node.chars for node in nodes}, {node: node.link_chars for node in nodes}
     for node in reversed(nodes[1:]):
         sizes[node.parent] += sizes[node]
+        links[node.parent] += links[node]
+    for node in nodes:
+        if links[node] * 2 > sizes[node]:
+            node.names |= node.hints
+    named = [node for node in nodes if node.names]
     inside: set[_Node] = set()
     for node in nodes:
         if node.names or node.parent in inside:
@@ -199,23 +219,36 @@ def _weigh(nodes: list[_Node]) -> None:
         node.best = max([node, *(c.best for c in node.children)], key=lambda n: n.sum)
 
 
-def _link_blocks(blocks: list[_Node], nodes: list[_Node]) -> Iterator[_Node]:
-    """The parts of ``blocks`` that are mostly links, such as menus; a page's title may be a link."""
+def _with_title(nodes: list[_Node]) -> set[_Node]:
+    """The main headings and all elements around them."""
     titled = set()
     for node in (n for n in nodes if n.tag == "h1"):
         while node and node not in titled:
             titled.add(node)
             node = node.parent
+    return titled
+
+
+def _link_blocks(blocks: list[_Node], nodes: list[_Node]) -> Iterator[_Node]:
+    """The parts of ``blocks`` that are mostly links, such as menus; a page's title or a paragraph may be one link."""
+    titled = _with_title(nodes)
     waiting = list(blocks)
     while waiting:
         block = waiting.pop()
-        if block.link_chars * 2 > block.chars:
+        one_link = block.links == 1 and (block.tag == "p" or block.tag in _HEADINGS)
+        if block.link_chars * 2 > block.chars and not one_link:
             if block not in titled:
                 yield block
             elif block.tag != "h1":
                 waiting += block.children
 
 
+def _around_title(way: list[_Node], nodes: list[_Node]) -> _Node:
+    """The first element on the ``way`` from the best node up to the body that holds a title and most of the text; else the best node."""
+    titled = _with_title(nodes)
+    return next((node for node in way[:-1] if node in titled and node.chars * 2 > way[-1].chars), way[0])
+
+
 def main_text(html: str | None) -> str:
     """The page's article: one line for each block, white space within a block as one space."""
     nodes, pieces = _parse(html or "")
@@ -226,7 +259,8 @@ def main_text(html: str | None) -> str:
     while way[-1].parent:
         way.append(way[-1].parent)
     threshold = min(node.density for node in way)
-    article = next((node for node in way if node.tag in ("article", "main")), best)
+    article = next((node for node in way if node.tag in ("article", "main")), None) or _around_title(way, nodes)
+    on_way = set(way)
     beside = [c for below, node in pairwise(way[: way.index(article) + 1]) for c in node.children if c is not below]
     for block in _link_blocks(beside, nodes):
         pieces[block.start : block.end] = [None] * (block.end - block.start)
@@ -235,9 +269,9 @@ def main_text(html: str | None) -> str:
         node = waiting.pop()
         if node is article:
             chosen.append(node)
-        elif node not in way and node.density >= threshold and node.density > 0:
+        elif node not in on_way and node.density >= threshold and node.density > 0:
             chosen.append(node.best)
-        elif node in way:
+        elif node in on_way:
             waiting += node.children
     blocks, words = [], []
     for node in sorted(chosen, key=lambda n: n.start):
@@ -253,7 +287,8 @@ def main_text(html: str | None) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of ``html``.
 
-    A null or empty page, or one without an article, has an empty text. A column
+    A null or empty page, or one without an article, has an empty text. Repeated rows
+    are all returned. A column
     of ``pages`` named ``text`` is replaced, and ``html`` is dropped.
     """
     kept = [c for c in pages.columns if c not in ("html", "text")]
