@@ -1,4 +1,4 @@
-"""Bounded-memory summaries: distinct counts and heavy hitters."""
+"""Bounded-memory summaries: distinct counts, heavy hitters and stored summaries of prices."""
 
 from collections.abc import Iterator
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricefold.operators.catalog import item_category
 from pricefold.workspace import shared_dir
 
 
@@ -72,3 +73,39 @@ def heavy_hitters(rows: DataFrame, column: str, support: float = 0.01, error: fl
         .where(F.col("est_share") >= threshold)
         .select(F.col("value").alias(column), "est_share")
     )
+
+
+def daily_price_summaries(prices: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row for each ``day``, ``chain_id`` and ``category``: the number of prices and sketches of items and prices.
+
+    Rows without a chain, price or time, and items without a category, are left out.
+    Days are independent, so a new day's rows can be appended to those of earlier days.
+    """
+    known = prices.where("chain_id IS NOT NULL AND item_price IS NOT NULL AND price_update_date IS NOT NULL")
+    return (
+        known.select("item_code", "chain_id", "item_price", F.to_date("price_update_date").alias("day"))
+        .join(item_category(categories), "item_code")
+        .groupBy("day", "chain_id", "category")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg("item_code", F.lit(15)).alias("items"),
+            F.kll_sketch_agg_double("item_price", F.lit(800)).alias("prices"),
+        )
+    )
+
+
+def drilldown(summaries: DataFrame) -> DataFrame:
+    """Every combination of ``week_start``, ``chain_id`` and ``category``, with all coarser ones (NULL: all values), from :func:`daily_price_summaries`.
+
+    The number of items has a standard error of about 0.6%; the median's rank is off by about half a percent of the rows.
+    Days are merged into weeks first, so that few sketches are copied to the coarser groups.
+    """
+    keys = ["week_start", "chain_id", "category"]
+    merged = [F.sum("n_rows").alias("n_rows"), F.hll_union_agg("items").alias("items"), F.kll_merge_agg_double("prices").alias("prices")]
+    weeks = summaries.withColumn("week_start", F.to_date(F.date_trunc("week", "day"))).groupBy(*keys).agg(*merged)
+    return weeks.cube(*keys).agg(*merged).where("n_rows > 0").select(
+        *keys,
+        "n_rows",
+        F.hll_sketch_estimate("items").cast("double").alias("approx_items"),
+        F.kll_sketch_get_quantile_double("prices", F.lit(0.5)).alias("approx_median"),
+    )

@@ -10,10 +10,11 @@ import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefold.operators.catalog import item_category
+from pricefold.operators.prices import SERIES, series_points
 
 #: Items whose equations one task adds up at a time.
 ITEMS_PER_PART = 50_000
@@ -139,3 +140,37 @@ def price_level_periods(prices: DataFrame) -> DataFrame:
 
     fields = "item_code string, start_day date, end_day date, n_days long, level double"
     return log_day_prices(prices).groupBy("item_code").applyInPandas(divide, fields)
+
+
+def chain_inflation(prices: DataFrame, days: int = 28) -> DataFrame:
+    """``chain_id, day, n_series, index``: each chain's prices in force on a day relative to those ``days`` days before (100).
+
+    The index is the geometric mean over all of the chain's series with a price above 0
+    on both days. A price stays in force until the series' next one. Each series says only
+    when its ratio changes; the sums of these changes, added up over the days, give every
+    day's index, so no series is spelled out day by day.
+    """
+    points = series_points(prices).groupBy(*SERIES, F.to_date("price_update_date").alias("day")).agg(
+        F.max_by("price", "price_update_date").alias("price")
+    )
+    level = F.struct(F.when(F.col("price") > 0, F.ln("price")).alias("y"))
+    unknown = F.lit(None).cast("struct<y:double>")
+    now = points.select(*SERIES, "day", level.alias("now"), unknown.alias("then"))
+    then = points.select(*SERIES, F.date_add("day", days).alias("day"), unknown.alias("now"), level.alias("then"))
+    so_far = Window.partitionBy(*SERIES).orderBy("day")
+    ratio = F.last("now", True).over(so_far)["y"] - F.last("then", True).over(so_far)["y"]
+    ratios = (
+        now.unionByName(then).groupBy(*SERIES, "day").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+        .withColumn("ratio", ratio).withColumn("before", F.lag("ratio").over(so_far))
+    )
+    changes = ratios.groupBy("chain_id", "day").agg(
+        F.sum(F.coalesce("ratio", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))).alias("more"),
+        F.sum(F.col("ratio").isNotNull().cast("long") - F.col("before").isNotNull().cast("long")).alias("joined"),
+    )
+    by_day = Window.partitionBy("chain_id").orderBy("day")
+    last_day = F.lit(points.agg(F.max("day")).first()[0]).cast("date")
+    until = F.least(F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day), last_day)
+    sums = changes.select("chain_id", "day", F.sum("joined").over(by_day).alias("n_series"), F.sum("more").over(by_day).alias("logs"), until.alias("until"))
+    return sums.where("n_series > 0 AND day <= until").select(
+        "chain_id", F.explode(F.sequence("day", "until")).alias("day"), "n_series", (100 * F.exp(F.col("logs") / F.col("n_series"))).alias("index")
+    )

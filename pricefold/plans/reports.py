@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.functions.text import normal_form
-from pricefold.operators import audits, catalog, feeds, graphs, prices, similarity, sketches, trends, voting
+from pricefold.operators import audits, catalog, feeds, graphs, prices, rivalry, similarity, sketches, trends, voting
 from pricefold.plans import inputs
 from pricefold.workspace import stored
 
@@ -265,3 +265,20 @@ def publish_dashboard_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("product_dim", "store_dim", "item_categories")
     wide = catalog.dashboard_prices(_prices(spark, data_dir), *[inputs.table(spark, data_dir, n) for n in names])
     return stored(wide, "dashboard-prices")
+
+
+def drilldown_from_stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price rows, items and median price by week, chain and category, answered from stored daily summaries alone."""
+    summaries = sketches.daily_price_summaries(_prices(spark, data_dir), inputs.table(spark, data_dir, "item_categories"))
+    return sketches.drilldown(stored(summaries, "price-summaries"))
+
+
+def manufacturer_price_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manufacturers by how often their items undercut others on the same shelf."""
+    names = ("feed_history", "item_categories")
+    return rivalry.manufacturer_price_strength(_prices(spark, data_dir), *[inputs.table(spark, data_dir, n) for n in names])
+
+
+def chain_inflation_over_four_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each chain's prices in force rose or fell over the last 28 days, for every day."""
+    return trends.chain_inflation(_prices(spark, data_dir))
