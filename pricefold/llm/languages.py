@@ -143,11 +143,13 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def _words_of(text: str) -> list[bytes]:
+    """The text's words; long ones in pieces, as they are read when languages are told."""
     words = []
     for data, offsets in text_slices(pa.array([text])):
         starts, lengths, _, _ = word_places(data, offsets)
         low = _LOWER[data].tobytes()
-        words += [low[a : a + n][:PIECE_BYTES] for a, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
+        for a, n in zip(starts.tolist(), lengths.tolist(), strict=True):
+            words += [low[at : min(at + PIECE_BYTES, a + n)] for at in range(a, a + n, PIECE_BYTES)]
     return words
 
 

@@ -6,9 +6,10 @@ whole times as fit, and once more with the fraction left. The cube method
 decides these last times: it moves the fractions of a few documents at once
 along a direction that changes neither the expected number of documents nor the
 expected number of words, until one of them becomes 0 or 1. What remains of each
-block of documents moves on with the rest of other blocks, until a source has at
-most a dozen open documents; of all ways to settle those, the one that comes
-nearest to the source's target is taken.
+block of documents moves on with the rest of the source's other blocks, until at
+most a dozen documents are open; of all ways to settle those, the one that comes
+nearest to the source's target is taken. Each source is settled by itself, whatever
+the size of others.
 
 The blocks, and so the result, depend on the rows alone, not on how Spark deals
 them out.
@@ -92,25 +93,25 @@ def _land(chance: np.ndarray, size: np.ndarray, words: float) -> None:
     chance[open_] = ways[np.lexsort([off_count, off_words])[0]]
 
 
-def _settle_block(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["place", "doc_id", "size"], na_position="first", ignore_index=True)
-        chance, size = block["chance"].to_numpy(np.float64, copy=True), block["size"].to_numpy(np.float64)
-        if last:
-            words = (chance * size).sum()
-            # Documents of all sizes stay open, so that some choice among them comes close to the target.
-            by_size = np.argsort(size, kind="stable")
-            kept = np.unique(np.linspace(0, len(size) - 1, OPEN_AT_LAST - 2).astype(int))
-            order = np.concatenate([by_size[kept], np.delete(by_size, kept)])
-            turned, sizes = chance[order], size[order]
-            _settle(turned, sizes, len(kept))
-            _land(turned, sizes, words)
-            chance[order] = turned
-        else:
-            _settle(chance, size, 0)
-        return block.assign(chance=chance)
+def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Settle all documents of a source's only block, or all but a few of one block among several.
 
-    return settle
+    In a source's first block, documents of all sizes stay open until its last turn, so
+    that some choice among them comes close to the target.
+    """
+    block = block.sort_values(["place", "doc_id", "size"], na_position="first", ignore_index=True)
+    chance, size = block["chance"].to_numpy(np.float64, copy=True), block["size"].to_numpy(np.float64)
+    by_size = np.argsort(size, kind="stable")
+    spread = OPEN_AT_LAST - 2 if block["block"].iloc[0] == 0 else 0
+    kept = np.unique(np.linspace(0, len(size) - 1, spread).astype(int))
+    order = np.concatenate([by_size[kept], np.delete(by_size, kept)])
+    turned, sizes = chance[order], size[order]
+    words = (turned * sizes).sum()
+    _settle(turned, sizes, len(kept))
+    if block["blocks"].iloc[0] <= 1:
+        _land(turned, sizes, words)
+    chance[order] = turned
+    return block.assign(chance=chance)
 
 
 def mix_sources(docs: DataFrame, weights: Callable[[list], dict], share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -139,19 +140,19 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], dict], share: float =
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "size", "source_size", "target", F.floor("rate").alias("whole"),
         (F.col("rate") - F.floor("rate")).alias("chance"), place.alias("place"),
-        F.pmod(F.shiftright(place, 20), F.col("blocks")).alias("block"),
+        F.pmod(F.shiftright(place, 20), F.col("blocks")).alias("block"), "blocks",
     )
     blocks = max((-(-n // BLOCK_DOCUMENTS) for _, n in totals.values()), default=1)
     settled = []
     while True:
-        last = blocks <= 1
-        turned = stored(rows.groupBy("source", "block").applyInPandas(_settle_block(last), rows.schema), "mix")
-        if last:
+        turned = stored(rows.groupBy("source", "block").applyInPandas(_settle_block, rows.schema), "mix")
+        if blocks <= 1:
             settled.append(turned)
             break
         is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
         settled.append(turned.where(~is_open))
-        rows = turned.where(is_open).withColumn("block", F.floor(F.col("block") / BLOCKS_TOGETHER))
+        fewer = {"block": F.floor(F.col("block") / BLOCKS_TOGETHER), "blocks": F.ceil(F.col("blocks") / BLOCKS_TOGETHER)}
+        rows = turned.where(is_open).withColumns(fewer)
         blocks = -(-blocks // BLOCKS_TOGETHER)
     result = settled[0]
     for part in settled[1:]:

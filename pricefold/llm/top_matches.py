@@ -19,6 +19,8 @@ from pricefold.workspace import stored
 CANDIDATE_ROWS, QUERY_ROWS = 4096, 8192
 #: Queries whose scores are in memory at a time.
 SCORED_TOGETHER = 64
+#: A score shares a whole number of 64 bits with the candidate's place in its block.
+LARGEST_SCORE = 2.0**50
 _NONE = np.iinfo(np.int64).min
 
 
@@ -30,15 +32,22 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return rows
 
 
+def _length(rows: np.ndarray) -> float:
+    """The greatest length of a vector; no inner product exceeds the product of two lengths."""
+    return float(np.sqrt((rows.astype(np.float64) ** 2).sum(axis=1).max(initial=0)))
+
+
 def best_of_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
     """(query id, candidate id, score) arrays of each query's ``k`` best candidates; equal scores go to smaller ids."""
     order = np.argsort(ids, kind="stable")
     ids, rows = ids[order], rows[order]
     postings = [(holders := np.flatnonzero(column), column[holders]) for column in rows.T]
     back = np.arange(len(ids))[::-1]
-    found = []
+    found, longest = [], _length(rows)
     for start in range(0, len(queries), SCORED_TOGETHER):
         part, part_ids = queries[start : start + SCORED_TOGETHER], query_ids[start : start + SCORED_TOGETHER]
+        if longest * _length(part) >= LARGEST_SCORE:
+            raise ValueError("scores may reach 2^50; scale the vectors down")
         scores = np.zeros((len(part), len(ids)), np.int64)
         for term in range(min(part.shape[1], len(postings))):
             holders, weights = postings[term]
@@ -66,7 +75,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     left out. Vectors are arrays of whole numbers without nulls; a shorter one counts
     as ending in zeros. Rows with a null id or vector take no part. A repeated query
     is asked once (with its smallest vector); repeated candidates all count.
-    Scores must stay below 2^50.
+    Vectors so long that scores may reach 2^50 raise an error.
     """
     known = "id IS NOT NULL AND vector IS NOT NULL"
     queries = stored(queries.where(known).groupBy("id").agg(F.min("vector").alias("vector")), "queries")

@@ -27,7 +27,7 @@ def plain_failures(rows):
         failed.append({
             "A": len(words) < 100, "B": 100 * len(set(words)) < 80 * len(words), "C": 100 * len(re.findall("[A-Z]", text)) > 10 * len(text),
             "D": bool(re.search("[#$%&*|]", text)), "E": earlier,
-        })
+        })
     return failed
 
 

@@ -3,7 +3,7 @@ import pytest
 from rows import documents, prose
 
 import corpus_pipeline
-from pricefold.llm.languages import ByteNetwork, learn_languages, tell_languages
+from pricefold.llm.languages import PIECE_BYTES, ByteNetwork, _words_of, learn_languages, tell_languages
 from pricefold.llm.mixing import cycled_weights, mix_sources, source_targets
 from pricefold.llm.quality import learn_quality, score_quality
 
@@ -28,6 +28,16 @@ def test_mix_meets_its_targets_whatever_the_partitions(spark):
     assert mix_sources(docs.limit(0), lambda s: {}).count() == 0
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark):
+    small = [" ".join(["w"] * (2000 + i * 7919 % 3000)) for i in range(25)]
+    docs = documents(spark, small).selectExpr("*", "'small' AS source")
+    large = spark.range(100, 3100).selectExpr("id AS doc_id", "repeat('w ', CAST(1 + id % 50 AS int)) AS text", "'large' AS source")
+    weights = lambda sources: {"small": 1, "large": 1}
+    alone, beside = (mix_sources(d, weights, share=0.5).where("source = 'small'").toPandas() for d in (docs, docs.unionByName(large)))
+    for mixed in (alone, beside):
+        assert abs((mixed["size"] * mixed["copies"]).sum() / mixed["target"].iloc[0] - 1) < 0.002
+
+
 def test_network_slopes_match_differences():
     network = ByteNetwork(["a", "b"])
     network.weights = [w.astype(float) for w in network.weights]
@@ -43,6 +53,11 @@ def test_network_slopes_match_differences():
         weight[at] = before
 
 
+def test_all_pieces_of_long_words_are_learned():
+    run = "漢字かな" * 30
+    assert b"".join(_words_of(f"{run} Ab")) == f"{run}ab".encode() and max(map(len, _words_of(run))) == PIECE_BYTES
+
+
 def test_languages_of_unseen_texts(spark):
     other = lambda seed: " ".join(prose(seed, 80)).translate(str.maketrans("aeiou", "öüyäé"))
     texts = [t for i in range(30) for t in (" ".join(prose(i, 80)), other(i))]
