@@ -36,7 +36,7 @@ def _reading(pieces: Column, place) -> Column:
     price, quantity, time = plain_number(piece("item_price")), plain_number(piece("qty")), plain_time(piece("price_update_date"))
     typed = {
         "item_price": fields.decimal_or_null(price), "qty": fields.decimal_or_null(quantity), "price_update_date": fields.timestamp_or_null(time),
-    }
+    }
     valid = [(text == "") | typed[name].isNotNull() for name, text in (("item_price", price), ("qty", quantity), ("price_update_date", time))]
     row = F.struct(*[typed.get(c, F.nullif(piece(c), F.lit(""))).alias(c) for c in PRICE_COLUMNS])
     return F.when(piece("item_code").rlike(r"^[0-9]+\z") & valid[0] & valid[1] & valid[2], row)

@@ -49,7 +49,7 @@ def day_equations(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({
         "category": [rows["category"].iloc[0]], "days": [list(days)], "shared": [shared.ravel()],
         "n_items": [np.bincount(day)], "excess": [np.bincount(day, above_mean)],
-    })
+    })
 
 
 def day_effects(days: list, shared: np.ndarray, n_items: np.ndarray, excess: np.ndarray, base_day: datetime.date) -> dict[int, float]:
@@ -162,7 +162,7 @@ def chain_inflation(prices: DataFrame, days: int = 28) -> DataFrame:
     ratios = (
         now.unionByName(then).groupBy(*SERIES, "day").agg(F.max("now").alias("now"), F.max("then").alias("then"))
         .withColumn("ratio", ratio).withColumn("before", F.lag("ratio").over(so_far))
-    )
+    )
     changes = ratios.groupBy("chain_id", "day").agg(
         F.sum(F.coalesce("ratio", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))).alias("more"),
         F.sum(F.col("ratio").isNotNull().cast("long") - F.col("before").isNotNull().cast("long")).alias("joined"),

@@ -29,7 +29,7 @@ def price_rows(n, seed=0, chains="ab", stores=4, items=30, days=60):
         (maybe(rng.choice(chains)), "1", maybe(str(rng.randrange(stores))), "9", maybe(rng.choice([0.0, 1.5, 2.0, 2.5, 4.0, 8.0])), 1.0,
          f"i{rng.randrange(items)}", maybe(START + datetime.timedelta(hours=rng.randrange(24 * days))))
         for _ in range(n)
-    ]
+    ]
 
 
 def test_drilldown_from_summaries_of_single_days(spark, tmp_path):

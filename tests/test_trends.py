@@ -137,7 +137,7 @@ def test_broken_lines_are_repaired_where_one_reading_fits(spark):
         line(lambda p: p[:11]): ("repaired", 12.9), line(lambda p: p[:10]): ("lost", None), line(_11="16/11/2025 08:00", _5="1,5"): ("repaired", 12.9),
         line(_11="2025-11-16T08:00:00", _5="x"): ("lost", None), line(_11="31/02/2025 08:00", _4="1,5"): ("lost", None), "": ("lost", None),
         line(lambda p: [*p[:10], "11", "", "22", ""]): ("ambiguous", None),
-    }
+    }
     rejected = spark.createDataFrame(list(enumerate(cases)), "line_id long, line string")
     for row, (text, want) in zip(sorted(repaired_price_lines(rejected).collect()), cases.items(), strict=True):
         assert (row.status, row.item_price) == want, text
