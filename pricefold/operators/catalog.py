@@ -187,22 +187,43 @@ DASHBOARD_COLUMNS = [
 ]
 
 
-def dashboard_prices(prices: DataFrame, items: DataFrame, store: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every price row with the names of its product, store, chain and category.
+def dashboard_lookups(items: DataFrame, store: DataFrame, categories: DataFrame) -> dict[str, DataFrame]:
+    """What the dashboard table says about products, places and chains: one stored row for each key.
 
-    Each lookup has one row per key, so no price row is lost or multiplied.
     Product names and category are put together first: one join on the item code.
     """
     named = items.groupBy("item_code").agg(*[smallest_real(c) for c in ("item_name", "manufacture_name", "manufacture_country")])
     products = named.unionByName(item_category(categories), allowMissingColumns=True).groupBy("item_code").agg(
         *[F.max(c).alias(c) for c in ("item_name", "manufacture_name", "manufacture_country", "category")]
     )
-    chains = store.groupBy("chain_id").agg(smallest_real("chain_name"))
     places = store.groupBy("chain_id", "store_id").agg(smallest_real("store_name"), smallest_real("store_city"))
-    return (
-        prices.select("chain_id", "store_id", "item_code", "price_update_date", "item_price")
-        .join(stored(products, "products"), "item_code", "left")
-        .join(stored(places, "stores"), ["chain_id", "store_id"], "left")
-        .join(stored(chains, "chains"), "chain_id", "left")
-        .select(*DASHBOARD_COLUMNS)
-    )
+    chains = store.groupBy("chain_id").agg(smallest_real("chain_name"))
+    return {"products": stored(products, "products"), "places": stored(places, "stores"), "chains": stored(chains, "chains")}
+
+
+LOOKUP_KEYS = {"products": ["item_code"], "places": ["chain_id", "store_id"], "chains": ["chain_id"]}
+
+
+def dashboard_prices(prices: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Every price row with the names of its product, store, chain and category; no row is lost or multiplied."""
+    wide = prices.select("chain_id", "store_id", "item_code", "price_update_date", "item_price")
+    for name, keys in LOOKUP_KEYS.items():
+        wide = wide.join(lookups[name], keys, "left")
+    return wide.select(*DASHBOARD_COLUMNS)
+
+
+def with_renamed(wide: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Dashboard rows with ``renamed``: whether the lookups say something else about the row's product, place or chain now."""
+    renamed = F.lit(False)
+    for name, keys in LOOKUP_KEYS.items():
+        old, new = before[name], after[name].select(*before[name].columns)
+        changed = old.subtract(new).union(new.subtract(old)).select(*keys).distinct().withColumn(f"_{name}", F.lit(True))
+        wide = wide.join(changed, keys, "left")
+        renamed = renamed | F.col(f"_{name}").isNotNull()
+    return wide.select(*DASHBOARD_COLUMNS, renamed.alias("renamed"))
+
+
+def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that two tables of the same columns hold in different numbers, with ``copies``: the number after less that before."""
+    both = before.withColumn("copies", F.lit(-1)).unionByName(after.withColumn("copies", F.lit(1)))
+    return both.groupBy(*before.columns).agg(F.sum("copies").alias("copies")).where("copies <> 0")

@@ -120,6 +120,14 @@ def run_import(price_lines: DataFrame, store_lines: DataFrame, tables, tag: str,
     return import_stores(store_lines, tables, tag, report, after_step=after_step)
 
 
+def appended_rows(tables: ParquetTables, table: str, tag: str) -> DataFrame:
+    """The rows that the run of ``tag`` has appended to ``table``, read from its own files."""
+    others = set(tables.live_folders(table, exclude_tag=tag))
+    own = [folder for folder in tables.live_folders(table) if folder not in others]
+    reader = tables.spark.read.schema(tables.schemas[table])
+    return reader.parquet(*own) if own else tables.spark.createDataFrame([], tables.schemas[table])
+
+
 def target_tables(spark: SparkSession, data_dir: str, label: str) -> ParquetTables:
     """Target tables for a run over a data folder: its product_dim, price_facts
     and store_dim are attached as the tables before the run; writes go to a

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pricefold.operators import feeds, voting
 from pricefold.plans import inputs
 from pricefold.plans.history import history_rows, reload_history, seeded_history
+from pricefold.plans.importer import appended_rows
 from pricefold.sources.history import HistoryTable
 from pricefold.sources.tables import ParquetTables
 from pricefold.workspace import run_dir
@@ -60,10 +61,8 @@ def load_with_votes(price_lines: DataFrame, history: HistoryTable, tables: Parqu
     tables.append("name_votes", change, tag)
     if after_step:
         after_step("name_votes")
-    written = [f for f in tables.live_folders("name_votes") if f not in tables.live_folders("name_votes", exclude_tag=tag)]
-    if written:
-        own = tables.spark.read.schema(SCHEMAS["name_votes"]).parquet(*written)
-        tables.append("changed_winners", changed_winners(current_votes(tables, exclude_tag=tag), own), tag)
+    change = appended_rows(tables, "name_votes", tag)
+    tables.append("changed_winners", changed_winners(current_votes(tables, exclude_tag=tag), change), tag)
     if after_step:
         after_step("changed_winners")
     reload_history(price_lines, history)

@@ -263,8 +263,8 @@ def category_price_spread_by_chain(spark: SparkSession, data_dir: str) -> DataFr
 def publish_dashboard_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide price table that dashboards read, as written."""
     names = ("product_dim", "store_dim", "item_categories")
-    wide = catalog.dashboard_prices(_prices(spark, data_dir), *[inputs.table(spark, data_dir, n) for n in names])
-    return stored(wide, "dashboard-prices")
+    lookups = catalog.dashboard_lookups(*[inputs.table(spark, data_dir, n) for n in names])
+    return stored(catalog.dashboard_prices(_prices(spark, data_dir), lookups), "dashboard-prices")
 
 
 def drilldown_from_stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from builders import lines, price_line
 
-from pricefold.operators import rivalry, sketches, voting
+from pricefold.operators import catalog, rivalry, sketches, voting
 from pricefold.operators.trends import chain_inflation
+from pricefold.plans.dashboard import TABLE, update_dashboard
 from pricefold.plans.export import write_for_filters
 from pricefold.plans.history import history_rows
 from pricefold.plans.name_votes import SCHEMAS, current_votes, fold_votes, load_with_votes, with_winners
-from pricefold.schemas import PRICES_SCHEMA
+from pricefold.schemas import ITEMS_SCHEMA, PRICES_SCHEMA, STORES_SCHEMA
 from pricefold.sources.history import HistoryTable
 from pricefold.sources.tables import ParquetTables
 
@@ -169,3 +170,26 @@ def test_votes_follow_loads_reloads_and_stops(spark, tmp_path):
     load_with_votes(first, history, tables, "back")
     check()
     assert "Milk 3%" not in {r.value for r in current_votes(tables).collect()}
+
+
+def test_published_changes_lead_to_the_new_table(spark, tmp_path):
+    old = price_rows(400, seed=7, items=12) + price_rows(20, seed=7, items=12)
+    new = price_rows(50, seed=8, items=14)
+    items = [[(f"i{n}", f"name {n}" if n % 3 else "None", "maker", "IL", "d") for n in range(12)]]
+    items.append([(i, "better" if i in ("i1", "i3") else name, *rest) for i, name, *rest in items[0]] + [("i13", "late", "maker", None, "d")])
+    stores = [[("a", "Chain A", str(n), f"store {n}", "street", "town", "0") for n in range(3)]]
+    stores.append([*stores[0][:2], ("a", "Chain A", "2", "a store", "street", "city", "0"), ("b", "Chain B", "1", "", "street", "town", "0")])
+    categories = spark.createDataFrame([("i1", "c"), ("i2", "d")], "item_code string, category string")
+    before, after = (
+        catalog.dashboard_lookups(spark.createDataFrame(i, ITEMS_SCHEMA), spark.createDataFrame(s, STORES_SCHEMA), categories)
+        for i, s in zip(items, stores, strict=True)
+    )
+    wide = [catalog.dashboard_prices(spark.createDataFrame(rows, PRICES_SCHEMA), names) for rows, names in ((old, before), (old + new, after))]
+    published = ParquetTables(spark, str(tmp_path), {TABLE: wide[0].schema})
+    published.append(TABLE, wide[0], "start")
+    counts = [Counter(map(tuple, table.collect())) for table in wide]
+    want = {row: counts[1][row] - counts[0][row] for row in counts[0] | counts[1] if counts[1][row] != counts[0][row]}
+    for _ in range(2):  # the second time, as after a stop, changes nothing
+        changes = update_dashboard(published, spark.createDataFrame(new, PRICES_SCHEMA), before, after, "delivery")
+        assert {tuple(r)[:-1]: r.copies for r in changes.collect()} == want
+        assert Counter(map(tuple, published.read(TABLE).collect())) == counts[1]
