@@ -2,15 +2,17 @@
 
 Each rule is a regular expression. From it follow the trigrams that any match
 must hold, as a choice of sets: ``(secret|token)=`` needs ``sec ecr cre ret`` or
-``tok oke ken``. An inverted index over all those trigrams lists for each one
-the documents that hold it. It is partitioned by document, as search clusters
-keep theirs, so posting lists are intersected where the text is and no text moves.
-Rules run only on documents in the resulting list. A rule whose matches share no
-trigram, such as a run of hexadecimal digits, runs on all documents.
+``tok oke ken``. An inverted index lists for each of those trigrams the texts that
+hold it, by a hash of the text. The posting lists of a set are intersected, and the
+texts found go into a filter of bounded size, one for each rule. It is sent to where
+the texts are, so that no text moves, and the rule runs only on texts that may be
+in it. A rule whose matches share no trigram, such as a run of hexadecimal digits,
+runs on all texts.
 """
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,11 @@ from pricefold.llm.tables import read_table
 
 #: Ways to match one rule that are told apart; with more, a part of the rule counts as unknown text.
 MOST_WAYS = 64
+#: Trigrams whose posting lists are intersected in one number.
+MASK_BITS = 60
+#: Words of 64 bits in a rule's filter of texts. All filters together are sent to every executor,
+#: about 4 MB at most. A text that falls on another's bit is searched in vain, never missed.
+FILTER_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -76,19 +83,44 @@ def trigram_query(pattern: str) -> list[set[str]]:
     return [] if set() in least else [s for i, s in enumerate(least) if s not in least[:i]]
 
 
-def trigram_postings(text: Column, trigrams: list[str]) -> Column:
-    """The document's entries in the index: which of ``trigrams`` its text holds, in any case."""
+def trigram_postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
+    """The index: ``trigram, text_hash`` for each of ``trigrams`` that a text holds, in any case."""
     known = F.array(*map(F.lit, trigrams))
     # As the element of an array, the lower-case text is made once, not once for each trigram.
-    return F.transform(F.array(F.lower(text)), lambda folded: F.filter(known, lambda trigram: F.contains(folded, trigram)))[0]
+    held = F.transform(F.array(F.lower("text")), lambda folded: F.filter(known, lambda trigram: F.contains(folded, trigram)))[0]
+    return texts.select(F.xxhash64("text").alias("text_hash"), F.explode(held).alias("trigram"))
 
 
-def _listed(postings: Column, query: list[set[str]]) -> Column:
-    """Whether the document is in all posting lists of one of the query's sets."""
-    listed = F.lit(not query)
-    for needed in query:
-        listed = listed | (F.size(F.array_intersect(postings, F.array(*map(F.lit, sorted(needed))))) == len(needed))
-    return listed
+def listed_texts(postings: DataFrame, trigrams: list[str], queries: list[list[set[str]]]) -> DataFrame:
+    """``text_hash`` and for each query a boolean column ``rule<i>``: the text is in all posting lists of one of its sets."""
+    place = (F.array_position(F.array(*map(F.lit, trigrams)), F.col("trigram")) - 1).cast("int")
+    # Bit j of mask n says that the text is in the posting list of trigram n * MASK_BITS + j.
+    masks = [
+        F.expr(f"bit_or(IF(place DIV {MASK_BITS} = {n}, shiftleft(1L, place % {MASK_BITS}), 0L))").alias(f"mask{n}")
+        for n in range(-(-len(trigrams) // MASK_BITS))
+    ]
+    found = postings.select("text_hash", place.alias("place")).groupBy("text_hash").agg(*masks)
+
+    def in_all(needed: set[str]) -> Column:
+        held = F.lit(True)
+        for n in range(len(masks)):
+            bits = sum(1 << j for j, t in enumerate(trigrams[n * MASK_BITS : (n + 1) * MASK_BITS]) if t in needed)
+            held = held & (F.col(f"mask{n}").bitwiseAND(F.lit(bits)) == bits)
+        return held
+
+    rules = [reduce(Column.__or__, map(in_all, query), F.lit(False)).alias(f"rule{i}") for i, query in enumerate(queries)]
+    return found.select("text_hash", *rules)
+
+
+def text_filter(listed: DataFrame, rules: int) -> DataFrame:
+    """``word, rule0, rule1, ...``: at most FILTER_WORDS rows, whose bits stand for the texts listed for each rule."""
+    bits = [F.expr(f"bit_or(IF(rule{i}, shiftleft(1L, CAST(text_hash & 63 AS INT)), 0L))").alias(f"rule{i}") for i in range(rules)]
+    any_rule = reduce(Column.__or__, (F.col(f"rule{i}") for i in range(rules)))
+    return listed.where(any_rule).groupBy(_filter_word(F.col("text_hash")).alias("word")).agg(*bits)
+
+
+def _filter_word(text_hash: Column) -> Column:
+    return F.shiftrightunsigned(text_hash, 6) % FILTER_WORDS
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
@@ -120,14 +152,22 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + M
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     trigrams = sorted({t for query in queries for needed in query for t in needed})
-    indexed = docs.withColumn("secrets", trigram_postings(F.col("text"), trigrams))
-    nothing = F.expr("CAST(array() AS array<struct<start:int,order:int,kind:string,end:int>>)")
-    text = F.col("text")
-    found = [
-        F.when(_listed(F.col("secrets"), query) & text.rlike(rule.pattern), _spans(text, rule, i)).otherwise(nothing)
-        for i, (rule, query) in enumerate(zip(rules, queries, strict=True))
-    ]
-    return indexed.withColumn("secrets", F.array_sort(F.concat(*found)))
+    text, nothing = F.col("text"), F.expr("CAST(array() AS array<struct<start:int,order:int,kind:string,end:int>>)")
+    listed = "listed"
+    while listed in map(str.lower, docs.columns):
+        listed += "_"
+    if trigrams:
+        index = text_filter(listed_texts(trigram_postings(docs, trigrams), trigrams, queries), len(rules))
+        # Its size is bounded by FILTER_WORDS, however many texts there are.
+        index = F.broadcast(index.select(F.struct("*").alias(listed)))
+        docs = docs.withColumn("secrets", F.xxhash64("text"))
+        docs = docs.join(index, _filter_word(F.col("secrets")) == F.col(listed)["word"], "left")
+
+    def searched(i: int) -> Column:
+        return F.getbit(F.col(listed)[f"rule{i}"], F.col("secrets").bitwiseAND(F.lit(63)).cast("int")) == 1 if queries[i] else F.lit(True)
+
+    found = [F.when(searched(i) & text.rlike(rule.pattern), _spans(text, rule, i)).otherwise(nothing) for i, rule in enumerate(rules)]
+    return docs.withColumn("secrets", F.array_sort(F.concat(*found))).drop(listed)
 
 
 def document_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
