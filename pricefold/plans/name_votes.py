@@ -6,6 +6,7 @@ those they replace. It is appended before the history changes and carries the lo
 tag: a load that stops anywhere is run again with the same tag and counts once.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,19 +26,27 @@ SCHEMAS = {
 }
 
 
+def summed(changes: DataFrame, *sums: str) -> DataFrame:
+    """``changes`` added up for each value. Rows move once, to their item and attribute, so that
+    winners can be chosen from the result without moving them again."""
+    return changes.repartition("item_code", "attr").groupBy(*VALUE).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def current_votes(tables: ParquetTables, exclude_tag: str | None = None) -> DataFrame:
     """``item_code, attr, value, n``: all values with votes."""
-    return tables.read("name_votes", exclude_tag).groupBy(*VALUE).agg(F.sum("n").alias("n")).where("n > 0")
+    return summed(tables.read("name_votes", exclude_tag), "n").where("n > 0")
+
+
+def votes_before_and_after(before: DataFrame, change: DataFrame) -> DataFrame:
+    """Votes of each value as ``old`` and, once ``change`` is added, as ``n``. Both inputs may hold signed changes."""
+    return summed(before.withColumn("old", F.col("n")).unionByName(change.withColumn("old", F.lit(0).cast("long"))), "old", "n")
 
 
-def changed_winners(before: DataFrame, change: DataFrame) -> DataFrame:
-    """Items and attributes whose winning value differs once ``change`` is added to the votes ``before``.
+def changed_winners(counts: DataFrame) -> DataFrame:
+    """Items and attributes whose winning value by the votes ``n`` differs from that by the votes ``old``.
 
     An attribute that gains its first vote or loses its last one is listed too, with NULL for the missing winner.
     """
-    touched = change.select("item_code", "attr").distinct()
-    both = before.join(touched, ["item_code", "attr"], "left_semi").withColumn("old", F.col("n")).unionByName(change.withColumn("old", F.lit(0)))
-    counts = both.groupBy(*VALUE).agg(F.sum("old").alias("old"), F.sum("n").alias("n"))
 
     def winner(n: str):
         return F.min(F.when(F.col(n) > 0, voting.tie_break_order(F.col("value"), F.col(n))))
@@ -47,25 +56,32 @@ def changed_winners(before: DataFrame, change: DataFrame) -> DataFrame:
     return won.where(~same).select("item_code", "attr", F.col("was.value").alias("old_value"), F.col("now.value").alias("value"))
 
 
-def load_with_votes(price_lines: DataFrame, history: HistoryTable, tables: ParquetTables, tag: str, after_step=None) -> None:
+def load_with_votes(price_lines: DataFrame, history: HistoryTable, tables: ParquetTables, tag: str, after_step=None,
+                    fold: bool = False) -> None:
     """Load the lines' snapshots into the history, each replacing its earlier load, and bring the votes up to date.
 
     Lists the winners that changed in ``changed_winners``. ``tag`` names the load. Loading
-    the same snapshots again, under any tag, changes nothing.
+    the same snapshots again, under any tag, changes nothing. ``fold`` then replaces all changes
+    by their sums, as ``fold_votes`` does, but from the sums that the winners were chosen
+    from; use it when no other load has stopped part-way.
     """
     # A load brings a handful of deliveries, so their names fit on the driver.
     snapshots = [r.snapshot for r in feeds.price_file_lines(price_lines).select("snapshot").distinct().collect()]
     replaced = history.read().where(F.col("snapshot").isin(snapshots))
-    added, withdrawn = voting.value_frequency(history_rows(price_lines)), voting.value_frequency(replaced)
-    change = added.unionByName(withdrawn.withColumn("n", -F.col("n"))).groupBy(*VALUE).agg(F.sum("n").alias("n")).where("n <> 0")
-    tables.append("name_votes", change, tag)
+    signed = history_rows(price_lines).withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    tables.append("name_votes", voting.value_frequency(signed, weight="sign").where("n <> 0"), tag)
     if after_step:
         after_step("name_votes")
-    change = appended_rows(tables, "name_votes", tag)
-    tables.append("changed_winners", changed_winners(current_votes(tables, exclude_tag=tag), change), tag)
+    counts = votes_before_and_after(tables.read("name_votes", exclude_tag=tag), appended_rows(tables, "name_votes", tag))
+    if fold:
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    tables.append("changed_winners", changed_winners(counts), tag)
     if after_step:
         after_step("changed_winners")
     reload_history(price_lines, history)
+    if fold:
+        tables.replace("name_votes", counts.where("n > 0"), f"{tag}-folded")
+        counts.unpersist()
 
 
 def fold_votes(tables: ParquetTables, tag: str) -> None:
@@ -86,5 +102,5 @@ def maintain_name_votes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.append("name_votes", voting.value_frequency(history.read()), "start")
     lines = inputs.price_lines(spark, data_dir)
     for (snapshot,) in sorted(feeds.price_file_lines(lines).select("snapshot").distinct().collect()):
-        load_with_votes(lines.where(F.col("snapshot") == snapshot), history, tables, f"load-{snapshot}")
+        load_with_votes(lines.where(F.col("snapshot") == snapshot), history, tables, f"load-{snapshot}", fold=True)
     return with_winners(current_votes(tables))

@@ -172,6 +172,28 @@ def test_votes_follow_loads_reloads_and_stops(spark, tmp_path):
     assert "Milk 3%" not in {r.value for r in current_votes(tables).collect()}
 
 
+def test_folding_loads_keep_one_version_of_the_votes_and_move_them_once(spark, tmp_path):
+    history, tables = HistoryTable(spark, str(tmp_path / "history")), ParquetTables(spark, str(tmp_path / "votes"), SCHEMAS)
+    names = {"s1": ("Milk", "Milk", ""), "s2": ("milk", "milk", "milk")}
+
+    def stop(step):
+        if step == "changed_winners":
+            raise InterruptedError
+
+    for snapshot, given in names.items():
+        delivery = lines(spark, [(snapshot, "A.csv", price_line("k", name=n)) for n in given])
+        with pytest.raises(InterruptedError):
+            load_with_votes(delivery, history, tables, snapshot, after_step=stop, fold=True)
+        for tag in (snapshot, f"{snapshot} again"):
+            load_with_votes(delivery, history, tables, tag, fold=True)
+            assert len(tables.live_folders("name_votes")) == 1
+            assert Counter(current_votes(tables).collect()) == Counter(voting.value_frequency(history.read()).collect())
+    changed = [(r.old_value, r.value) for r in tables.read("changed_winners").collect() if r.attr == "item_name"]
+    assert Counter(changed) == Counter([(None, "Milk"), ("Milk", "milk")])
+    plan = with_winners(current_votes(tables))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_published_changes_lead_to_the_new_table(spark, tmp_path):
     old = price_rows(400, seed=7, items=12) + price_rows(20, seed=7, items=12)
     new = price_rows(50, seed=8, items=14)
