@@ -9,6 +9,8 @@ can open any block alone. Shards are ranges of ``doc_id``.
 
 import functools
 import os
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -32,22 +34,42 @@ SEGMENTS = (
 )
 
 
+# Lower-case letters that neither join with a neighbour nor change with it, and words made of them,
+# their capitals, digits and signs. An apostrophe can split letters, and "<" can begin a special token.
+LETTERS = "a-zß-öø-ÿ"
+LETTER_WORD = re.compile(f"[{LETTERS}]+")
+PLAIN_WORD = re.compile(f"[!-&(-;=-~À-ÖØ-Þ{LETTERS}]+")
+PLAIN_PARTS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+")
+
+
 class WordIds(dict):
     """Ids of words as little-endian bytes, encoded when first met.
 
-    Right for tokenizers that lower-case, drop white space and never join
-    letters with punctuation: a word's ids then don't depend on its neighbours,
-    its ASCII capitals or a full stop behind a letter. (In lower case some capitals
-    end in a mark, which joins with a full stop.) Remembers up to KNOWN_WORDS words;
-    forms that follow from a known word take at most half of the room.
+    Right for tokenizers that lower-case, drop white space, never join
+    letters with punctuation or digits and hand letters that follow each other to their
+    model together: a word's ids then don't depend on its neighbours, and those of a
+    plain word are those of its parts. Runs of plain letters go straight to the model,
+    written as the tokenizer writes them. (In lower case some capitals end in a mark, which
+    joins with a full stop.) Remembers up to KNOWN_WORDS words; forms that follow from
+    known words take at most half of the room.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        letters = filter(LETTER_WORD.match, map(chr, range(128, 256)))
+        self.written = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, word: str) -> bytes:
         room = KNOWN_WORDS // 2
-        if word[-1:] in (".", ",") and word[-2:-1].lower()[-1:].isalpha():
+        if LETTER_WORD.fullmatch(word):
+            written = word if word.isascii() else word.translate(self.written)
+            tokens = self.model.tokenize(written)
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            room = KNOWN_WORDS
+        elif PLAIN_WORD.fullmatch(word) and len(parts := PLAIN_PARTS.findall(lower := word.lower())) + (lower != word) > 1:
+            ids = b"".join([self[part] for part in parts])
+        elif word[-1:] in (".", ",") and word[-2:-1].lower()[-1:].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and not word.islower() and "<" not in word and word != word.lower():
             ids = self[word.lower()]
@@ -59,6 +81,11 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if "<" not in text:
+            try:  # without marks that join with letters, and so in lower case for A-Z at once
+                text = text.encode("latin-1").lower().decode("latin-1")
+            except UnicodeEncodeError:
+                pass
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -59,6 +59,21 @@ def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer):
     check()
 
 
+def test_plain_words_share_the_ids_of_their_parts(tokenizer):
+    by_word = token_files.WordIds(tokenizer)
+    by_word.encode("Tea, tea%% TEA. Été été7")
+    assert {w for w in by_word if len(token_files.PLAIN_PARTS.findall(w)) == 1} == {"tea", "été", ",", "%%", ".", "7"}
+
+    @settings(max_examples=1500, deadline=None)
+    @given(st.text(st.one_of(st.characters(max_codepoint=255), st.sampled_from("abstÉßéÿ'<|>.,&7 \n")), max_size=14))
+    def check(text):
+        assert by_word.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    check()
+    for text in ("<|ENDOFTEXT|> <|endoftext|>", "H\u0331A H\u0331", "IT'S it's 'Tis don'T", "a\xadb \xb5m \xaa1\xba"):
+        assert by_word.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_plain_encoding_and_empty_table(spark, tokenizer, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         plain = file.read()
