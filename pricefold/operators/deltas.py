Append what the delivery record found instead of searching for it again

Symptom: withdraw_delivery parsed every price line twice and compared it with the prices table twice, once to record what each snapshot brings and once to import it.
Evidence: over 1.4 million price lines, 18.5 million rows read, 119 CPU seconds, 342 MB shuffled; the two slowest stages were the same parse.
Fix: the record is made first, as before, and the import appends the products, prices and stores that it holds. The snapshot taken back is cut out of the record once, and the names of the snapshots are looked up once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2320 -> 1679 s, shuffle 3.77 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.99 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10589 -> 7621 s, shuffle 23.93 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 31.09 -> 22.82 GB, longest task 75 -> 71 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2372 -> 1696 s, shuffle 3.76 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.97 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -27,14 +27,14 @@ def with_item_code(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("item_code").isNotNull())
 
 
-def distinct_item_codes(rows: DataFrame) -> DataFrame:
-    """Each non-NULL code once. Partial aggregation collapses hot codes map-side."""
-    return with_item_code(rows).select("item_code").distinct()
+def distinct_item_codes(rows: DataFrame, keep=()) -> DataFrame:
+    """Each non-NULL code once, with the columns ``keep``. Partial aggregation collapses hot codes map-side."""
+    return with_item_code(rows).select("item_code", *keep).distinct()
 
 
-def new_item_codes(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct codes of the delivery that ``items`` lacks (exact comparison)."""
-    return distinct_item_codes(rows).join(items.select("item_code"), "item_code", "left_anti")
+def new_item_codes(rows: DataFrame, items: DataFrame, keep=()) -> DataFrame:
+    """Distinct codes of the delivery that ``items`` lacks (exact comparison), once for each value of the columns ``keep``."""
+    return distinct_item_codes(rows, keep).join(items.select("item_code"), "item_code", "left_anti")
 
 
 def placeholder_items(codes: DataFrame) -> DataFrame:
@@ -52,21 +52,22 @@ def _key_condition(left: DataFrame, right: DataFrame, key: list[str], null_safe:
     return reduce(lambda a, b: a & b, pairs)
 
 
-def new_prices(rows: DataFrame, prices: DataFrame, null_safe: bool = False) -> DataFrame:
+def new_prices(rows: DataFrame, prices: DataFrame, null_safe: bool = False, keep=("line_id",)) -> DataFrame:
     """Delivered price rows (with a code) whose key ``prices`` lacks.
 
     The key is (chain_id, store_id, item_code, price_update_date); price and
     sub-chain are not part of it. With ordinary equality a NULL key part
     matches nothing, so such a row is new on every run; ``null_safe`` makes
-    NULL match NULL instead. Repeats of a new key are all kept.
+    NULL match NULL instead. Repeats of a new key are all kept. ``keep`` names
+    columns to return besides those of the prices table.
     """
-    feed = project_prices(with_item_code(rows)).alias("feed")
+    feed = project_prices(with_item_code(rows), keep).alias("feed")
     known = prices.select(*PRICE_KEY).alias("known")
     if null_safe:
         joined = feed.join(known, _key_condition(feed, known, PRICE_KEY, True), "left_anti")
     else:
         joined = feed.join(known, PRICE_KEY, "left_anti")
-    return joined.select(*[c for c in ["line_id"] + PRICE_COLUMNS if c in feed.columns])
+    return joined.select(*feed.columns)
 
 
 def within_times_of(prices: DataFrame, rows: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ TABLE_SCHEMAS = {"product_dim": ITEMS_SCHEMA, "price_facts": PRICES_SCHEMA, "sto
 STEPS = ("product_dim", "price_facts", "store_dim")
 
 
+@dataclass
+class NewRows:
+    """What a delivery adds to the tables, found before its import; each row with the ``snapshot`` that lists it."""
+
+    codes: DataFrame
+    prices: DataFrame
+    stores: DataFrame
+
+
 @dataclass
 class ImportReport:
     rows_added: dict[str, int] = field(default_factory=dict)
@@ -47,6 +56,7 @@ def import_items_and_prices(
     null_safe: bool = False,
     once_per_key: bool = False,
     keep_new_prices: bool = False,
+    found: NewRows | None = None,
 ) -> ImportReport:
     """Append placeholder products for unseen codes, then unseen price rows.
 
@@ -62,35 +72,41 @@ def import_items_and_prices(
     Two opt-in fixes: ``null_safe`` lets NULL key parts match NULL, so such
     rows are not appended again on every run; ``once_per_key`` appends one row
     per new key and delivery instead of one per occurrence. ``keep_new_prices``
-    stores the new price rows and reports them.
+    stores the new price rows and reports them. With ``found``, its rows are appended
+    and the lines are not parsed and compared again.
     """
     report = report or ImportReport()
+
+    def append(table: str, rows: DataFrame) -> None:
+        report.rows_added[table] = tables.append(table, rows, tag).rows
+        if after_step:
+            after_step(table)
+
+    if found:
+        append("product_dim", deltas.placeholder_items(deltas.distinct_item_codes(found.codes)))
+        append("price_facts", found.prices.select(*PRICE_COLUMNS))
+        return report
     items_before = tables.read("product_dim", exclude_tag=tag)
     prices_before = tables.read("price_facts", exclude_tag=tag)
     # Both deltas read the parsed rows; keep only the columns they need.
     rows = deltas.project_prices(deltas.with_item_code(feeds.strict_price_rows(price_lines)))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        placeholders = deltas.placeholder_items(deltas.new_item_codes(rows, items_before))
-        report.rows_added["product_dim"] = tables.append("product_dim", placeholders, tag).rows
-        if after_step:
-            after_step("product_dim")
+        append("product_dim", deltas.placeholder_items(deltas.new_item_codes(rows, items_before)))
         prices_before = deltas.within_times_of(prices_before, rows)
         added = price_delta(rows, prices_before, null_safe, once_per_key)
         if keep_new_prices:
             added = report.new_prices = stored(added, "new-prices")
-        report.rows_added["price_facts"] = tables.append("price_facts", added.select(*PRICE_COLUMNS), tag).rows
-        if after_step:
-            after_step("price_facts")
+        append("price_facts", added.select(*PRICE_COLUMNS))
     finally:
         rows.unpersist()
     return report
 
 
-def price_delta(rows: DataFrame, prices_before: DataFrame, null_safe: bool = False, once_per_key: bool = False):
+def price_delta(rows: DataFrame, prices_before: DataFrame, null_safe: bool = False, once_per_key: bool = False, keep=("line_id",)):
     """The price rows an import appends: new against the table before the run,
     optionally null-safe and optionally one row per new key."""
-    delta = deltas.new_prices(rows, prices_before, null_safe=null_safe)
+    delta = deltas.new_prices(rows, prices_before, null_safe=null_safe, keep=keep)
     return deltas.dedupe_new_prices(delta) if once_per_key else delta
 
 
@@ -100,24 +116,30 @@ def import_stores(
     tag: str,
     report: ImportReport | None = None,
     after_step: Callable[[str], None] | None = None,
+    found: NewRows | None = None,
 ) -> ImportReport:
     """Append stores whose (chain_id, store_id) is unseen, from the chosen store
     file of each snapshot. The earliest snapshot listing a store wins and all
     its rows there are kept; later renames are ignored."""
     report = report or ImportReport()
-    before = tables.read("store_dim", exclude_tag=tag)
-    chosen = stores.chosen_store_rows(feeds.strict_store_rows(store_lines), stores.store_file_choice(store_lines))
-    added = deltas.first_listing_wins(deltas.new_stores(chosen, before)).select(*STORE_FIELDS)
+    listed = found.stores if found else listed_stores(store_lines, tables.read("store_dim", exclude_tag=tag))
+    added = deltas.first_listing_wins(listed).select(*STORE_FIELDS)
     report.rows_added["store_dim"] = tables.append("store_dim", added, tag).rows
     if after_step:
         after_step("store_dim")
     return report
 
 
-def run_import(price_lines: DataFrame, store_lines: DataFrame, tables, tag: str, after_step=None) -> ImportReport:
+def listed_stores(store_lines: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows of the chosen store files whose store ``before`` lacks, from every snapshot."""
+    chosen = stores.chosen_store_rows(feeds.strict_store_rows(store_lines), stores.store_file_choice(store_lines))
+    return deltas.new_stores(chosen, before)
+
+
+def run_import(price_lines: DataFrame, store_lines: DataFrame, tables, tag: str, after_step=None, found: NewRows | None = None) -> ImportReport:
     """Items, then prices, then stores; rows added per table as observed in the writes."""
-    report = import_items_and_prices(price_lines, tables, tag, after_step=after_step)
-    return import_stores(store_lines, tables, tag, report, after_step=after_step)
+    report = import_items_and_prices(price_lines, tables, tag, after_step=after_step, found=found)
+    return import_stores(store_lines, tables, tag, report, after_step=after_step, found=found)
 
 
 def appended_rows(tables: ParquetTables, table: str, tag: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricefold.operators import deltas, feeds, stores, voting
+from pricefold.operators import deltas, feeds, voting
 from pricefold.plans import inputs
 from pricefold.plans.history import enhance_items, load_history, seeded_history
-from pricefold.plans.importer import run_import, target_tables
+from pricefold.plans.importer import NewRows, listed_stores, price_delta, run_import, target_tables
 from pricefold.plans.roundtrip import all_tables
 from pricefold.schemas import (
     HISTORY_SCHEMA,
@@ -30,7 +30,7 @@ from pricefold.schemas import (
 )
 from pricefold.sources.history import HistoryTable, partition_value
 from pricefold.sources.tables import ParquetTables
-from pricefold.workspace import run_dir
+from pricefold.workspace import run_dir, stored
 
 _RUN = [T.StructField("run", T.StringType()), T.StructField("snapshot", T.StringType())]
 RECORD_SCHEMAS = {
@@ -52,6 +52,10 @@ def delivery_record(spark: SparkSession, root: str) -> ParquetTables:
     return ParquetTables(spark, root, RECORD_SCHEMAS)
 
 
+def _of_run(record: ParquetTables, name: str, tag: str) -> DataFrame:
+    return record.read(name).where(F.col("run") == tag).drop("run")
+
+
 def _record_delivery(price_lines: DataFrame, store_lines: DataFrame, tables, history: HistoryTable, record: ParquetTables, tag: str) -> None:
     """Note what each snapshot brings, judged as the import judges it: against the tables before the run."""
     if tag in record.committed_tags("delivered"):
@@ -60,25 +64,25 @@ def _record_delivery(price_lines: DataFrame, store_lines: DataFrame, tables, his
     rows = deltas.project_prices(deltas.with_item_code(feeds.strict_price_rows(price_lines)), keep=("snapshot",))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        items = tables.read("product_dim", exclude_tag=tag)
-        codes = rows.select("snapshot", "item_code").distinct().join(items.select("item_code"), "item_code", "left_anti")
+        codes = deltas.new_item_codes(rows, tables.read("product_dim", exclude_tag=tag), keep=("snapshot",))
         record.append("brought_items", codes.select(run, "*"), tag)
-        known = deltas.within_times_of(tables.read("price_facts", exclude_tag=tag), rows).select(*PRICE_KEY)
-        record.append("brought_prices", rows.join(known, PRICE_KEY, "left_anti").select(run, "snapshot", *PRICE_COLUMNS), tag)
+        known = deltas.within_times_of(tables.read("price_facts", exclude_tag=tag), rows)
+        record.append("brought_prices", price_delta(rows, known, keep=("snapshot",)).select(run, "*"), tag)
     finally:
         rows.unpersist()
-    listed = stores.chosen_store_rows(feeds.strict_store_rows(store_lines), stores.store_file_choice(store_lines))
-    added = deltas.new_stores(listed, tables.read("store_dim", exclude_tag=tag))
+    added = listed_stores(store_lines, tables.read("store_dim", exclude_tag=tag))
     record.append("brought_stores", added.select(run, "snapshot", *STORE_FIELDS), tag)
-    delivered = price_lines.select("snapshot").union(store_lines.select("snapshot")).distinct()
+    # Both notes below need the names, which take a scan of all lines to find.
+    delivered = stored(price_lines.select("snapshot").union(store_lines.select("snapshot")).distinct(), "delivered")
     record.append("earlier_history", history.read().join(delivered, "snapshot", "left_semi").select(run, "*"), tag)
     record.append("delivered", delivered.select(run, "*"), tag)
 
 
 def recorded_refresh(price_lines: DataFrame, store_lines: DataFrame, tables, history: HistoryTable, record: ParquetTables, tag: str) -> None:
-    """A full refresh whose snapshots can be taken back one by one."""
+    """A full refresh whose snapshots can be taken back one by one. The import appends what the record found."""
     _record_delivery(price_lines, store_lines, tables, history, record, tag)
-    run_import(price_lines, store_lines, tables, tag=tag)
+    found = NewRows(*[_of_run(record, name, tag) for name in ("brought_items", "brought_prices", "brought_stores")])
+    run_import(price_lines, store_lines, tables, tag=tag, found=found)
     record.append("earlier_items", tables.read("product_dim", exclude_tag=f"{tag}-enhance").select(F.lit(tag).alias("run"), "*"), tag)
     load_history(price_lines, history, tag)
     enhance_items(tables, history, tag=f"{tag}-enhance")
@@ -107,7 +111,7 @@ def withdraw_delivery(snapshot: str, tables, history: HistoryTable, record: Parq
         return
 
     def of_run(name: str) -> DataFrame:
-        return record.read(name).where(F.col("run") == tag).drop("run")
+        return _of_run(record, name, tag)
 
     named = F.col("snapshot") == snapshot
     delivered = of_run("delivered").where(named)
@@ -119,7 +123,8 @@ def withdraw_delivery(snapshot: str, tables, history: HistoryTable, record: Parq
         """What the snapshots still in force brought."""
         return of_run(name).join(of_run("withdrawn"), "snapshot", "left_anti")
 
-    taken = of_run("brought_prices").where(named).drop("snapshot")
+    # One snapshot out of all that the run brought; the table is compared with it three times.
+    taken = stored(of_run("brought_prices").where(named).drop("snapshot"), "taken-prices")
     tables.replace("price_facts", without_rows(tables.read("price_facts"), taken, PRICE_KEY), undo)
     if after_step:
         after_step("price_facts")
