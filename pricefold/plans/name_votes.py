@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 
 from pricefold.operators import feeds, voting
 from pricefold.plans import inputs
-from pricefold.plans.history import history_rows, reload_history, seeded_history
+from pricefold.plans.history import reload_history, seeded_history
 from pricefold.plans.importer import appended_rows
 from pricefold.sources.history import HistoryTable
+from pricefold.sources.lines import by_snapshot
 from pricefold.sources.tables import ParquetTables
 from pricefold.workspace import run_dir
 
@@ -65,20 +66,21 @@ def load_with_votes(price_lines: DataFrame, history: HistoryTable, tables: Parqu
     by their sums, as ``fold_votes`` does, but from the sums that the winners were chosen
     from; use it when no other load has stopped part-way.
     """
-    # A load brings a handful of deliveries, so their names fit on the driver.
-    snapshots = [r.snapshot for r in feeds.price_file_lines(price_lines).select("snapshot").distinct().collect()]
-    replaced = history.read().where(F.col("snapshot").isin(snapshots))
-    signed = history_rows(price_lines).withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-    tables.append("name_votes", voting.value_frequency(signed, weight="sign").where("n <> 0"), tag)
-    if after_step:
-        after_step("name_votes")
+
+    def count(new: DataFrame, replaced: DataFrame) -> None:
+        signed = new.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        tables.append("name_votes", voting.value_frequency(signed, weight="sign").where("n <> 0"), tag)
+        if after_step:
+            after_step("name_votes")
+
+    # Lines are parsed once, into the history's files; votes are counted from those.
+    reload_history(price_lines, history, before_switch=count)
     counts = votes_before_and_after(tables.read("name_votes", exclude_tag=tag), appended_rows(tables, "name_votes", tag))
     if fold:
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     tables.append("changed_winners", changed_winners(counts), tag)
     if after_step:
         after_step("changed_winners")
-    reload_history(price_lines, history)
     if fold:
         tables.replace("name_votes", counts.where("n > 0"), f"{tag}-folded")
         counts.unpersist()
@@ -100,7 +102,7 @@ def maintain_name_votes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     history = seeded_history(spark, data_dir, "name-votes")
     tables = ParquetTables(spark, run_dir(spark, "name-votes"), SCHEMAS)
     tables.append("name_votes", voting.value_frequency(history.read()), "start")
-    lines = inputs.price_lines(spark, data_dir)
-    for (snapshot,) in sorted(feeds.price_file_lines(lines).select("snapshot").distinct().collect()):
-        load_with_votes(lines.where(F.col("snapshot") == snapshot), history, tables, f"load-{snapshot}", fold=True)
+    lines = feeds.price_file_lines(inputs.price_lines(spark, data_dir))
+    for snapshot, delivered in by_snapshot(lines, run_dir(spark, "price-lines")).items():
+        load_with_votes(delivered, history, tables, f"load-{snapshot}", fold=True)
     return with_winners(current_votes(tables))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from builders import lines, price_line
 
-from pricefold.operators import catalog, rivalry, sketches, voting
+from pricefold.operators import catalog, feeds, rivalry, sketches, voting
 from pricefold.operators.trends import chain_inflation
 from pricefold.plans.dashboard import TABLE, update_dashboard
 from pricefold.plans.export import write_for_filters
@@ -172,6 +172,20 @@ def test_votes_follow_loads_reloads_and_stops(spark, tmp_path):
     assert "Milk 3%" not in {r.value for r in current_votes(tables).collect()}
 
 
+def test_load_with_votes_parses_its_lines_once(spark, tmp_path, monkeypatch):
+    parsed, parse = [], feeds.lenient_history_rows
+    monkeypatch.setattr(feeds, "lenient_history_rows", lambda rows: parsed.append(1) or parse(rows))
+    history, tables = HistoryTable(spark, str(tmp_path / "history")), ParquetTables(spark, str(tmp_path / "votes"), SCHEMAS)
+    # Made-up lines: repeats, a missing code, \\N for a missing name, and a snapshot that is all blank the second time.
+    rows = [("s1", "A.csv", price_line("k"))] * 2 + [("s1", "A.csv", price_line("")), ("s2", "A.csv", price_line("k", name="\\N"))]
+    for tag, delivery in (("first", rows), ("second", [*rows[1:3], ("s2", "A.csv", "")])):
+        load_with_votes(lines(spark, delivery), history, tables, tag)
+        assert len(parsed) == 1
+        parsed.clear()
+        assert Counter(current_votes(tables).collect()) == Counter(voting.value_frequency(history.read()).collect())
+    assert history.read().count() == 2
+
+
 def test_folding_loads_keep_one_version_of_the_votes_and_move_them_once(spark, tmp_path):
     history, tables = HistoryTable(spark, str(tmp_path / "history")), ParquetTables(spark, str(tmp_path / "votes"), SCHEMAS)
     names = {"s1": ("Milk", "Milk", ""), "s2": ("milk", "milk", "milk")}

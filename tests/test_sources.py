@@ -4,12 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from builders import price_line
+from builders import lines, price_line
 from pricefold.operators import deltas, feeds, voting
 from pricefold.plans.importer import TABLE_SCHEMAS
 from pricefold.schemas import HISTORY_SCHEMA, ITEMS_SCHEMA, PRICES_SCHEMA
 from pricefold.sources.history import HistoryTable
-from pricefold.sources.lines import PRICE_HEADER, STORE_HEADER, read_landing_tree
+from pricefold.sources.lines import PRICE_HEADER, STORE_HEADER, by_snapshot, read_landing_tree
 from pricefold.sources.tables import ParquetTables
 
 
@@ -124,3 +124,14 @@ def test_reload_empties_a_snapshot_without_rows(spark, tmp_path):
     assert sorted((r.snapshot, r.item_code) for r in h.read().collect()) == [("s1", "9")]
     assert partition_value("2025-11-16_06_00_00") == "2025-11-16_06_00_00"
     assert partition_value("a:b/c") == "a%3Ab%2Fc"
+
+
+def test_lines_by_snapshot_read_their_own_folder_only(spark, tmp_path):
+    # Made-up lines: a repeat, an empty line, and snapshots whose names are empty or hold signs that paths escape.
+    given = lines(spark, [("b/1=%", "A.csv", "x"), ("", "A.csv", ""), ("b/1=%", "A.csv", "x"), ("007", "B.csv", "y|z")])
+    parts = by_snapshot(given, str(tmp_path / "copy"))
+    assert list(parts) == ["", "007", "b/1=%"]
+    for name, part in parts.items():
+        assert sorted(part.collect()) == sorted(given.where(F.col("snapshot") == name).collect())
+        assert part.schema == given.schema
+        assert "PartitionFilters: [isnotnull(folder" in part._jdf.queryExecution().executedPlan().toString()
