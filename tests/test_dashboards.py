@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from builders import lines, price_line
+from pyspark.sql import functions as F
 
 from pricefold.operators import catalog, feeds, rivalry, sketches, voting
 from pricefold.operators.trends import chain_inflation
@@ -208,6 +209,26 @@ def test_folding_loads_keep_one_version_of_the_votes_and_move_them_once(spark, t
     assert plan.count("Exchange") == 1
 
 
+def test_renamed_rows_are_found_without_comparing_the_lookups_again(spark):
+    def lookups(products, chain):
+        return {
+            "products": spark.createDataFrame(products, "item_code string, item_name string"),
+            "places": spark.createDataFrame([("c", "1", "s")], "chain_id string, store_id string, store_name string"),
+            "chains": spark.createDataFrame([("c", "C"), ("d", chain)], "chain_id string, chain_name string"),
+        }
+
+    # Made-up names: one stays and comes twice, one stays missing, one goes missing, one is new.
+    before = lookups([("same", "n"), ("none", None), ("lost", "n")], "D")
+    after = lookups([("same", "n"), ("same", "n"), ("none", None), ("lost", None), ("new", "n")], "E")
+    keys = [("c", "1", i) for i in ("same", "same", "none", "lost", "new", None)] + [("d", None, "same"), (None, "1", "same")]
+    wide = spark.createDataFrame(keys, "chain_id string, store_id string, item_code string")
+    wide = wide.select("*", *[F.lit(None).cast("string").alias(c) for c in catalog.DASHBOARD_COLUMNS if c not in wide.columns])
+    found = catalog.with_renamed(wide, before, after)
+    want = [(*k, k[2] in ("lost", "new") or k[0] == "d") for k in keys]
+    assert Counter(map(tuple, found.select("chain_id", "store_id", "item_code", "renamed").collect())) == Counter(want)
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_published_changes_lead_to_the_new_table(spark, tmp_path):
     old = price_rows(400, seed=7, items=12) + price_rows(20, seed=7, items=12)
     new = price_rows(50, seed=8, items=14)
