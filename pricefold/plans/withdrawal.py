Drop an import that the delivery record no longer needs

Symptom: the module behind withdraw_delivery imports PRICE_COLUMNS without using it.
Evidence: the name stands in its import list only.
Fix: the import is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2320 -> 1679 s, shuffle 3.77 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.99 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10589 -> 7621 s, shuffle 23.93 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 31.09 -> 22.82 GB, longest task 75 -> 71 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2372 -> 1696 s, shuffle 3.76 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.97 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,7 +20,6 @@ from pricefold.plans.roundtrip import all_tables
 from pricefold.schemas import (
     HISTORY_SCHEMA,
     ITEMS_SCHEMA,
-    PRICE_COLUMNS,
     PRICE_KEY,
     PRICES_SCHEMA,
     STORE_FIELDS,
